@@ -41,8 +41,11 @@ class Store:
         except AnalysisException:
             return False
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        """Read a stored table; pass ``schema`` to keep partition columns' declared types
+        (partition values are otherwise re-inferred, turning ``'03'`` into ``3``)."""
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(name))
 
     def _write(self, df: DataFrame, name: str, mode: str, partition_by, codec: str,
                dynamic: bool) -> int:
@@ -77,4 +80,4 @@ class Store:
              codec: str = DEFAULT_CODEC) -> DataFrame:
         """Overwrite ``name`` with ``df`` and return the stored table."""
         self.overwrite(df, name, partition_by, codec)
-        return self.read(name)
+        return self.read(name, df.schema if partition_by else None).select(*df.columns)
