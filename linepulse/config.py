@@ -1,7 +1,7 @@
 """Job defaults and the places a job may write to.
 
 Stored tables live under a *store root*.  It is read from the session setting
-``linepulse.store.dir`` when present; otherwise it is a folder under the session's
+``spark.linepulse.store.dir`` when present; otherwise it is a folder under the session's
 warehouse (``spark.sql.warehouse.dir``) named after the source folder, so extracts built
 from different inputs never overwrite each other.
 
@@ -29,11 +29,11 @@ OUTGOING = "SORTANT"
 VOICE = "VOIX"
 
 # Secret mixed into key digests so surrogate order reveals nothing about the clear keys.
-# Deployments set ``linepulse.key.secret``; the fallback only keeps tests repeatable.
-KEY_SECRET_CONF = "linepulse.key.secret"
+# Deployments set ``spark.linepulse.key.secret``; the fallback only keeps tests repeatable.
+KEY_SECRET_CONF = "spark.linepulse.key.secret"
 DEFAULT_KEY_SECRET = "linepulse-default-secret"
 
-STORE_CONF = "linepulse.store.dir"
+STORE_CONF = "spark.linepulse.store.dir"
 
 
 def key_secret(spark: SparkSession, secret: str | None = None) -> str:

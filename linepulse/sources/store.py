@@ -1,17 +1,16 @@
 """Stored tables: the outputs that jobs write and that later jobs read back.
 
 A store is a folder of Parquet tables.  Writes replace a table in one job (no
-``repartition(1)``: every task writes its own compressed file), report the rows written
-through an ``Observation`` collected during the write itself, and are read back from
-storage so callers see exactly what was stored.
+``repartition(1)``: every task writes its own compressed file), report the rows the
+table holds afterwards (a count over the written files that decodes no column data),
+and are read back from storage so callers see exactly what was stored.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
 from linepulse.config import store_root
@@ -49,22 +48,20 @@ class Store:
 
     def _write(self, df: DataFrame, name: str, mode: str, partition_by, codec: str,
                dynamic: bool) -> int:
-        obs = Observation(f"rows_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode(mode).option("compression", codec)
+        writer = df.write.mode(mode).option("compression", codec)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        rows = int(obs.get.get("rows", 0))
+        rows = self.read(name).count()
         self.last_counts[name] = rows
-        log.info("wrote %d rows to %s", rows, self.path(name))
+        log.info("%s now holds %d rows", self.path(name), rows)
         return rows
 
     def overwrite(self, df: DataFrame, name: str, partition_by=None,
                   codec: str = DEFAULT_CODEC) -> int:
-        """Replace the whole table; returns the number of rows written."""
+        """Replace the whole table; returns the number of rows it now holds."""
         return self._write(df, name, "overwrite", partition_by, codec, dynamic=False)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by,
