@@ -47,13 +47,15 @@ class Store:
         return reader.parquet(self.path(name))
 
     def _write(self, df: DataFrame, name: str, mode: str, partition_by, codec: str,
-               dynamic: bool) -> int:
+               dynamic: bool, report: bool = True) -> int:
         writer = df.write.mode(mode).option("compression", codec)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        if not report:
+            return -1
         rows = self.read(name).count()
         self.last_counts[name] = rows
         log.info("%s now holds %d rows", self.path(name), rows)
@@ -65,9 +67,12 @@ class Store:
         return self._write(df, name, "overwrite", partition_by, codec, dynamic=False)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by,
-                             codec: str = DEFAULT_CODEC) -> int:
-        """Replace only the partitions present in ``df``; others stay untouched."""
-        return self._write(df, name, "overwrite", partition_by, codec, dynamic=True)
+                             codec: str = DEFAULT_CODEC, report: bool = True) -> int:
+        """Replace only the partitions present in ``df``; others stay untouched.
+
+        With ``report=False`` nothing is counted and -1 is returned.
+        """
+        return self._write(df, name, "overwrite", partition_by, codec, dynamic=True, report=report)
 
     def append(self, df: DataFrame, name: str, partition_by=None,
                codec: str = DEFAULT_CODEC) -> int:
