@@ -16,6 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint to the reliable folder, computing ``df`` once (the checkpoint write
+    would otherwise recompute the whole lineage a second time)."""
+    df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
+
+
 def _adjacency(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
@@ -54,9 +63,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     nodes = raw.select(F.col("a").alias("node")).unionByName(raw.select(F.col("b").alias("node"))).distinct()
     current = (raw.where(F.col("a") != F.col("b"))
                   .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                  .distinct().checkpoint())
+                  .distinct())
+    current = reliable_checkpoint(current)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = reliable_checkpoint(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     else:
@@ -69,37 +79,55 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str | None = None,
-             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
+             checkpoint_every: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph, ranks summing to 1.
 
     r(v) = (1 - d)/N + d * (sum over u->v of r(u) w(u,v)/W(u) + D/N), with D the rank held
     by nodes without out-edges.  Iterates until the L1 change is below ``tol``.
+
+    Every node also gets a zero-weight edge to itself, so one join of the edges with the
+    ranks carries both the contributions and each node's previous rank; an iteration is
+    then a single join and aggregate, and its plan references the previous ranks once.
+    Each iteration is one job (new ranks, their change, the next dangling mass); ranks
+    stay cached and are checkpointed every ``checkpoint_every`` iterations, so the plan
+    never grows beyond that many steps.
     Returns ``(node, rank)``.
     """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     e = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
               .groupBy(F.col(src).alias("s"), F.col(dst).alias("t")).agg(F.sum(w).alias("w")))
-    out_w = e.groupBy("s").agg(F.sum("w").alias("W"))
-    trans = e.join(out_w, "s").select("s", "t", (F.col("w") / F.col("W")).alias("p")).checkpoint()
+    out_w = e.groupBy("s").agg(F.sum("w").alias("out_weight"))
     nodes = (e.select(F.col("s").alias("node")).unionByName(e.select(F.col("t").alias("node"))).distinct()
               .join(out_w.select(F.col("s").alias("node"), F.lit(False).alias("dangling")), "node", "left")
               .select("node", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling")))
+    moves = e.join(out_w, "s").select("s", "t", (F.col("w") / F.col("out_weight")).alias("p"),
+                                      F.lit(False).alias("own"))
+    selves = nodes.select(F.col("node").alias("s"), F.col("node").alias("t"), F.lit(0.0).alias("p"),
+                          F.lit(True).alias("own"))
+    trans = reliable_checkpoint(moves.unionByName(selves).repartition("s"))
+    nodes = reliable_checkpoint(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = reliable_checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
-        contrib = (trans.join(ranks.select(F.col("node").alias("s"), "rank"), "s")
-                        .groupBy("t").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
+    previous = None
+    for step in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (ranks.join(contrib, ranks["node"] == contrib["t"], "left")
-                    .select("node", "dangling", F.col("rank").alias("old"),
-                            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"))
-                    .checkpoint())
+        new = (trans.join(ranks.select(F.col("node").alias("s"), "rank", "dangling"), "s")
+                    .groupBy(F.col("t").alias("node"))
+                    .agg(F.max(F.when(F.col("own"), F.col("dangling"))).alias("dangling"),
+                         F.max(F.when(F.col("own"), F.col("rank"))).alias("old"),
+                         (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank")))
+        due = step % checkpoint_every == 0
+        new = reliable_checkpoint(new) if due else new.persist()
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("diff"),
                         F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
-        ranks = new.drop("old")
+        if previous is not None:
+            previous.unpersist()
+        previous = None if due else new
+        ranks = new.select("node", "dangling", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["diff"] < tol:
             break
