@@ -29,10 +29,20 @@ BATCH = "batch_id"
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``path``: a folder that receives files, or one file.
+
+    A single file is streamed from its folder with a file-name filter, since a file
+    stream watches folders.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    location = path.rstrip("/")
+    files = spark.read.schema(schema).parquet(location).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(location) and "/" in location:
+        folder, name = location.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(location)
 
 
 def batch_writer(store: Store, name: str) -> Callable[[DataFrame, int], None]:
