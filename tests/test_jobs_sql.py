@@ -38,3 +38,18 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     source = request.getfixturevalue(folder)
     check_against_sql(job(spark, source), source, sql)
+
+
+def test_snapshot_history_upserts_new_days(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+    from linepulse.sources.store import Store
+    from tests.conftest import assert_same_rows, rows_of
+    store = Store(spark, scratch_dir)
+    snaps = spark.read.parquet(f"{sf001}/client_snapshots.parquet")
+    first_two = clients.build_snapshot_history(snaps.where(F.col("day") <= "20240430"))
+    store.overwrite(first_two, "snapshot_history/asof=20240430")
+    got = clients.snapshot_history(spark, sf001, store=store)
+    assert_same_rows(rows_of(got), rows_of(clients.build_snapshot_history(snaps)))
+    assert clients._history_versions(store) == ["20240430", "20240531", "20240630"]
+    again = clients.snapshot_history(spark, sf001, store=store)
+    assert_same_rows(rows_of(again), rows_of(got))
