@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linepulse.plans.export import SUBSCRIBER_COLUMNS, build_voice_features
+from linepulse.plans.export import SUBSCRIBER_COLUMNS, build_voice_features, call_pair_totals
 from linepulse.plans.locations import LOCATION_COLUMNS, build_day_night_areas
 from linepulse.plans.recharges import RECHARGE_COLUMNS, build_recharge_rfm
 from linepulse.plans.traffic import VOICE_COLUMNS, build_data_usage
@@ -48,7 +48,7 @@ def subscriber_features(spark: SparkSession, source_dir: str, debut: str = FEATU
     t = Tables(spark, source_dir)
     base = first_subscriber_rows(t.get("subscribers", *SUBSCRIBER_COLUMNS).where(F.col("msisdn").isNotNull()))
     voice = t.get("voice_traffic", *VOICE_COLUMNS)
-    per_network, _ = build_voice_features(voice, debut, fin)
+    per_network, _ = build_voice_features(call_pair_totals(voice, debut, fin))
     usage = build_data_usage(t.get("data_traffic", "msisdn", "data_volume", "day"), debut, fin)
     rfm = build_recharge_rfm(t.get("recharges", *RECHARGE_COLUMNS), debut, fin).select(
         "msisdn", "montant_recharge", "frequence_recharge")
