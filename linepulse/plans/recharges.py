@@ -195,3 +195,33 @@ g AS (SELECT msisdn, d, date_diff('day', lag(d) OVER (PARTITION BY msisdn ORDER
 SELECT msisdn, COUNT(*) AS topup_days, AVG(gap) AS mean_gap_days, CAST(MAX(gap) AS BIGINT) AS max_gap_days
 FROM g GROUP BY msisdn
 """
+
+
+def topup_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per line and calendar month: top-ups and amount, and the change from the month before.
+
+    The previous month is the calendar month before (no top-ups then gives 0 for the
+    change base and NULL previous figures).  Months come from valid ``yyyyMMdd`` days.
+    """
+    rows = (_recharges(spark, source_dir).where(F.col("msisdn").isNotNull())
+            .select("msisdn", "montant", F.date_trunc("month", day_to_date("day")).cast("date").alias("m"))
+            .where(F.col("m").isNotNull()))
+    monthly = rows.groupBy("msisdn", "m").agg(F.count(F.lit(1)).alias("topups"),
+                                              F.sum("montant").cast("bigint").alias("amount"))
+    before = monthly.select("msisdn", F.add_months("m", 1).alias("m"), F.col("topups").alias("prev_topups"),
+                            F.col("amount").alias("prev_amount"))
+    joined = monthly.join(before, ["msisdn", "m"], "left")
+    return joined.select("msisdn", F.date_format("m", "yyyyMM").alias("month"), "topups", "amount", "prev_topups",
+                         "prev_amount",
+                         (F.col("topups") - F.coalesce(F.col("prev_topups"), F.lit(0))).alias("topups_change"))
+
+
+TOPUP_TREND_SQL = """
+WITH m AS (SELECT msisdn, CAST(date_trunc('month', CAST(try_strptime(day, '%Y%m%d') AS DATE)) AS DATE) AS m,
+                  COUNT(*) AS topups, CAST(SUM(montant) AS BIGINT) AS amount
+           FROM recharges WHERE msisdn IS NOT NULL AND regexp_full_match(day, '[0-9]{8}')
+             AND try_strptime(day, '%Y%m%d') IS NOT NULL GROUP BY 1, 2)
+SELECT a.msisdn, strftime(a.m, '%Y%m') AS month, a.topups, a.amount, b.topups AS prev_topups,
+       b.amount AS prev_amount, a.topups - coalesce(b.topups, 0) AS topups_change
+FROM m a LEFT JOIN m b ON a.msisdn = b.msisdn AND b.m = a.m - INTERVAL 1 MONTH
+"""

@@ -285,3 +285,31 @@ SELECT equipment_identity, COUNT(DISTINCT caller) AS lines, MIN(event_time) AS f
 FROM r WHERE equipment_identity IS NOT NULL AND caller IS NOT NULL
 GROUP BY 1 HAVING COUNT(DISTINCT caller) >= 2
 """
+
+
+def handset_changes(spark: SparkSession, source_dir: str, debut: str = DEFAULT_DEBUT,
+                    fin: str = DEFAULT_FIN) -> DataFrame:
+    """Lines that called from two or more handsets in the period, a SIM-swap signal.
+
+    Per trimmed caller: distinct trimmed handset ids and the first and last call time.
+    Two-level aggregation keeps the distinct count exact without gathering a line's rows.
+    """
+    voice = Tables(spark, source_dir).get("voice_traffic", "caller_msisdn", "equipment_identity", "event_time", "day")
+    pairs = (voice.where(in_period("day", debut, fin))
+                  .select(trim_spaces("caller_msisdn").alias("msisdn"),
+                          trim_spaces("equipment_identity").alias("imei"), "event_time")
+                  .where(F.col("msisdn").isNotNull() & F.col("imei").isNotNull())
+                  .groupBy("msisdn", "imei")
+                  .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")))
+    return (pairs.groupBy("msisdn")
+                 .agg(F.count(F.lit(1)).alias("handsets"), F.min("first_seen").alias("first_seen"),
+                      F.max("last_seen").alias("last_seen"))
+                 .where(F.col("handsets") >= 2))
+
+
+HANDSET_CHANGES_SQL = """
+WITH r AS (SELECT trim(caller_msisdn, ' ') AS msisdn, trim(equipment_identity, ' ') AS imei, event_time
+           FROM voice_traffic WHERE day BETWEEN '20240401' AND '20240630')
+SELECT msisdn, COUNT(DISTINCT imei) AS handsets, MIN(event_time) AS first_seen, MAX(event_time) AS last_seen
+FROM r WHERE msisdn IS NOT NULL AND imei IS NOT NULL GROUP BY 1 HAVING COUNT(DISTINCT imei) >= 2
+"""

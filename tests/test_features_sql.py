@@ -27,6 +27,8 @@ CASES = [
     (recharges.recharge_summary, recharges.RECHARGE_SUMMARY_SQL),
     (recharges.recharge_daily_average, recharges.RECHARGE_DAILY_AVERAGE_SQL),
     (recharges.recharge_intervals, recharges.RECHARGE_INTERVALS_SQL),
+    (recharges.topup_trend, recharges.TOPUP_TREND_SQL),
+    (traffic.handset_changes, traffic.HANDSET_CHANGES_SQL),
 ]
 
 
