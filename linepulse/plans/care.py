@@ -438,3 +438,23 @@ h AS (SELECT phonenumber, CASE WHEN phonenumber = '' THEN 0 ELSE
 SELECT phonenumber, CAST(CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS VARCHAR) AS phonenumber_hash
 FROM h
 """
+
+# The enriched extract and the caller profile with the surrogate replaced by the raw caller
+# number it stands for (standard snapshot days 20240331 and 20240531).
+CARE_ENRICHED_BY_RAW_NUMBER_SQL = """
+SELECT P.phonenumber AS raw, I.kib_MotifName, P.kib_groupedetraitementdelagentname, P.kib_genesyscallduration,
+       P.kib_humeurname, s.commune_arrondissement_90j AS commune_arrondissement, s.ca_cr_commune_90j AS ca_cr_commune,
+       s.region_30j AS region, s.age, s.segment_recharge, s.segment_marche, c.date_debut_engagement
+FROM care_cases I JOIN case_links C ON I.IncidentId = C.Record1Id JOIN care_calls P ON C.Record2Id = P.activityid
+JOIN client_snapshots s ON replace(P.phonenumber, '.0', '') = s.msisdn AND s.day = '20240331'
+JOIN contracts c ON s.msisdn = c.nd
+"""
+
+CARE_CALLER_PROFILE_BY_RAW_NUMBER_SQL = """
+WITH k AS (SELECT DISTINCT P.phonenumber FROM care_cases I JOIN case_links C ON I.IncidentId = C.Record1Id
+           JOIN care_calls P ON C.Record2Id = P.activityid)
+SELECT k.phonenumber AS raw, s.commune_arrondissement_90j AS commune_arrondissement,
+       s.ca_cr_commune_90j AS ca_cr_commune, s.region_30j AS region, s.age, s.segment_recharge, s.segment_marche,
+       s.sex, s.formule_dmgp
+FROM client_snapshots s JOIN k ON s.msisdn = k.phonenumber WHERE s.day = '20240531'
+"""

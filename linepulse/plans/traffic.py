@@ -313,3 +313,19 @@ WITH r AS (SELECT trim(caller_msisdn, ' ') AS msisdn, trim(equipment_identity, '
 SELECT msisdn, COUNT(DISTINCT imei) AS handsets, MIN(event_time) AS first_seen, MAX(event_time) AS last_seen
 FROM r WHERE msisdn IS NOT NULL AND imei IS NOT NULL GROUP BY 1 HAVING COUNT(DISTINCT imei) >= 2
 """
+
+# Exact answers the approximate jobs are measured against.
+EXACT_DISTINCT_CALLERS_DAILY_SQL = f"""
+SELECT day, COUNT(DISTINCT trim(caller_msisdn, ' ')) AS callers FROM voice_traffic WHERE {_OUTGOING_WHERE} GROUP BY 1
+"""
+
+EXACT_DISTINCT_DESTINATIONS_PER_CALLER_SQL = f"""
+SELECT trim(caller_msisdn, ' ') AS msisdn, COUNT(DISTINCT trim(destination, ' ')) AS contacts
+FROM voice_traffic WHERE {_OUTGOING_WHERE} AND trim(caller_msisdn, ' ') IS NOT NULL GROUP BY 1
+"""
+
+EXACT_TOP_DESTINATIONS_SQL = f"""
+SELECT trim(destination, ' ') AS destination, SUM(TRY_CAST(trim(nombre, ' ') AS DOUBLE)) AS calls
+FROM voice_traffic WHERE {_OUTGOING_WHERE} AND trim(destination, ' ') IS NOT NULL GROUP BY 1
+ORDER BY calls DESC NULLS LAST, destination LIMIT 100
+"""

@@ -133,3 +133,22 @@ def daily_traffic_append(spark: SparkSession, source_dir: str, days=None, store:
         load_day(spark, voice, store, target, day)
     return store.read(target, VOICE_TRAFFIC).select(*VOICE_TRAFFIC.names)
 
+
+
+# Reference SQL (DuckDB): the accepted rows of the call-record load, typed and trimmed.
+INGEST_VOICE_TRAFFIC_SQL = """
+SELECT trim(caller_msisdn, ' ') AS caller_msisdn, equipment_identity, trim(op_called_msisdn, ' ') AS op_called_msisdn,
+       TRY_CAST(trim(nombre, ' ') AS DOUBLE) AS nombre, TRY_CAST(trim(dureeappel, ' ') AS DOUBLE) AS dureeappel,
+       trim(destination, ' ') AS destination, traffic_direction, traffic_type, event_time, day
+FROM voice_traffic
+WHERE coalesce(trim(caller_msisdn, ' '), '') <> '' AND TRY_CAST(trim(nombre, ' ') AS DOUBLE) IS NOT NULL
+  AND TRY_CAST(trim(dureeappel, ' ') AS DOUBLE) IS NOT NULL AND regexp_full_match(day, '[0-9]{8}')
+  AND try_strptime(day, '%Y%m%d') IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): the stored table after the standard daily loads.
+DAILY_TRAFFIC_APPEND_SQL = """
+SELECT caller_msisdn, equipment_identity, op_called_msisdn, nombre, dureeappel, destination, traffic_direction,
+       traffic_type, event_time, day
+FROM voice_traffic WHERE day BETWEEN '20240401' AND '20240410'
+"""

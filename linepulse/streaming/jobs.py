@@ -221,3 +221,51 @@ def stream_care_interactions(spark: SparkSession, source_dir: str, store: Store
     run_until_caught_up(interactions(calls, links, cases), store, name, mode="append")
     empty = interactions(spark.createDataFrame([], CARE_CALLS), spark.createDataFrame([], CASE_LINKS), cases)
     return read_batches(store, name, empty).select(*STREAM_INTERACTION_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the final state of each stream once every row has arrived.
+STREAM_CALLS_BY_NETWORK_SQL = """
+WITH o AS (SELECT trim(caller_msisdn, ' ') AS msisdn, trim(op_called_msisdn, ' ') AS op,
+                  TRY_CAST(trim(nombre, ' ') AS DOUBLE) AS n, TRY_CAST(trim(dureeappel, ' ') AS DOUBLE) AS s
+           FROM voice_traffic WHERE day BETWEEN '20240401' AND '20240630' AND traffic_direction = 'SORTANT'
+             AND traffic_type = 'VOIX' AND op_called_msisdn IN ('ORA', 'TIG', 'EXM'))
+SELECT msisdn, SUM(CASE WHEN op = 'ORA' THEN n ELSE 0 END) AS appel_orange_3_last_m,
+       SUM(CASE WHEN op = 'TIG' THEN n ELSE 0 END) AS appel_free_3_last_m,
+       SUM(CASE WHEN op = 'EXM' THEN n ELSE 0 END) AS appel_expresso_3_last_m,
+       SUM(CASE WHEN op = 'ORA' THEN s ELSE 0 END) / 60 AS min_appel_orange_3_last_m,
+       SUM(CASE WHEN op = 'TIG' THEN s ELSE 0 END) / 60 AS min_appel_free_3_last_m,
+       SUM(CASE WHEN op = 'EXM' THEN s ELSE 0 END) / 60 AS min_appel_expresso_3_last_m
+FROM o GROUP BY msisdn
+"""
+
+STREAM_DOMINANT_LOCATION_SQL = """
+WITH c AS (SELECT trim(msisdn, ' ') AS msisdn, trim(ca_cr_commune, ' ') AS area, COUNT(*) AS cnt
+           FROM locations WHERE slot = 'day' AND day BETWEEN '20240101' AND '20240630' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY msisdn ORDER BY cnt DESC, area ASC NULLS LAST) AS pos FROM c)
+SELECT msisdn, area AS ca_cr_commune_day, cnt AS count FROM r WHERE pos = 1
+"""
+
+STREAM_DAILY_RECHARGES_SQL = """
+SELECT day, marche, CAST(SUM(montant) AS BIGINT) AS amount, COUNT(*) AS topups, COUNT(DISTINCT msisdn) AS lines
+FROM recharges GROUP BY 1, 2
+"""
+
+STREAM_VOICE_WITH_WATERMARK_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, trim(op_called_msisdn, ' ') AS op_called_msisdn,
+       COUNT(*) AS records, SUM(TRY_CAST(trim(nombre, ' ') AS DOUBLE)) AS calls
+FROM voice_traffic
+WHERE traffic_direction = 'SORTANT' AND traffic_type = 'VOIX' AND regexp_full_match(day, '[0-9]{8}')
+  AND date_diff('day', CAST(event_time AS DATE), TRY_CAST(try_strptime(day, '%Y%m%d') AS DATE)) <= 2
+GROUP BY 1, 2
+"""
+
+STREAM_DEDUP_VOICE_SQL = """
+SELECT DISTINCT caller_msisdn, equipment_identity, op_called_msisdn, nombre, dureeappel, destination,
+       traffic_direction, traffic_type, event_time, day
+FROM voice_traffic
+"""
+
+STREAM_CARE_INTERACTIONS_SQL = """
+SELECT I.IncidentId, C.Record2Id, P.activityid, P.phonenumber, I.TicketNumber, C.createdon, P.actualstart
+FROM case_links C JOIN care_calls P ON C.Record2Id = P.activityid JOIN care_cases I ON C.Record1Id = I.IncidentId
+"""

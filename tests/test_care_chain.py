@@ -79,26 +79,10 @@ def test_care_enriched_and_profile_against_sql(spark, sf001, scratch_dir):
     # replace the surrogate by the raw number it stands for, then compare with SQL on raw numbers
     raw_enriched = enriched.join(km, enriched["phonenumber"] == km["phonenumber_h"], "left").select(
         "raw", *enriched.columns[1:])
-    check_against_sql(raw_enriched, sf001, """
-        SELECT a.phonenumber AS raw, a.kib_MotifName, P.kib_groupedetraitementdelagentname, P.kib_genesyscallduration,
-               P.kib_humeurname, s.commune_arrondissement_90j AS commune_arrondissement, s.ca_cr_commune_90j AS ca_cr_commune,
-               s.region_30j AS region, s.age,
-               s.segment_recharge, s.segment_marche, c.date_debut_engagement
-        FROM (SELECT I.kib_MotifName, P.phonenumber, P.activityid FROM care_cases I
-              JOIN case_links C ON I.IncidentId = C.Record1Id JOIN care_calls P ON C.Record2Id = P.activityid) a
-        JOIN care_calls P ON P.activityid = a.activityid
-        JOIN client_snapshots s ON replace(a.phonenumber, '.0', '') = s.msisdn AND s.day = '20240331'
-        JOIN contracts c ON s.msisdn = c.nd""")
+    check_against_sql(raw_enriched, sf001, care.CARE_ENRICHED_BY_RAW_NUMBER_SQL)
     profile = care.care_caller_profile(spark, sf001, store=store)
     raw_profile = profile.join(km, profile["phonenumber"] == km["phonenumber_h"]).select("raw", *profile.columns[1:])
-    check_against_sql(raw_profile, sf001, """
-        WITH k AS (SELECT DISTINCT P.phonenumber FROM care_cases I JOIN case_links C ON I.IncidentId = C.Record1Id
-                   JOIN care_calls P ON C.Record2Id = P.activityid)
-        SELECT k.phonenumber AS raw, s.commune_arrondissement_90j AS commune_arrondissement, s.ca_cr_commune_90j AS ca_cr_commune,
-               s.region_30j AS region, s.age,
-               s.segment_recharge, s.segment_marche, s.sex, s.formule_dmgp
-        FROM client_snapshots s JOIN k ON s.msisdn = k.phonenumber WHERE s.day = '20240531'""")
-
+    check_against_sql(raw_profile, sf001, care.CARE_CALLER_PROFILE_BY_RAW_NUMBER_SQL)
 
 class Stop(Exception):
     pass

@@ -127,16 +127,12 @@ def test_cohort_sample_is_independent_and_repeatable(spark, sf001, scratch_dir):
 
 def test_approx_distinct_within_bounds(spark, sf001):
     got = dict(rows_of(traffic.approx_distinct_callers_daily(spark, sf001)))
-    _, exact = duck(sf001, """SELECT day, COUNT(DISTINCT trim(caller_msisdn, ' ')) FROM voice_traffic
-        WHERE day BETWEEN '20240401' AND '20240630' AND traffic_direction = 'SORTANT' AND traffic_type = 'VOIX'
-        GROUP BY 1""")
+    _, exact = duck(sf001, traffic.EXACT_DISTINCT_CALLERS_DAILY_SQL)
     assert set(got) == {r[0] for r in exact}
     for day, n in exact:
         assert abs(got[day] - n) <= 0.05 * n
     per_caller = dict(rows_of(traffic.approx_distinct_destinations_per_caller(spark, sf001)))
-    _, exact = duck(sf001, """SELECT trim(caller_msisdn, ' '), COUNT(DISTINCT trim(destination, ' ')) FROM voice_traffic
-        WHERE day BETWEEN '20240401' AND '20240630' AND traffic_direction = 'SORTANT' AND traffic_type = 'VOIX'
-          AND trim(caller_msisdn, ' ') IS NOT NULL GROUP BY 1""")
+    _, exact = duck(sf001, traffic.EXACT_DISTINCT_DESTINATIONS_PER_CALLER_SQL)
     assert set(per_caller) == {r[0] for r in exact}
     for caller, n in exact:
         assert per_caller[caller] == n if n <= 100 else abs(per_caller[caller] - n) <= 0.1 * n
@@ -144,14 +140,12 @@ def test_approx_distinct_within_bounds(spark, sf001):
 
 def test_approx_top_destinations_and_quantiles(spark, sf001):
     top = rows_of(traffic.approx_top_destinations(spark, sf001))
-    _, exact = duck(sf001, """SELECT trim(destination, ' ') AS d, SUM(TRY_CAST(trim(nombre, ' ') AS DOUBLE)) AS c
-        FROM voice_traffic WHERE day BETWEEN '20240401' AND '20240630' AND traffic_direction = 'SORTANT'
-          AND traffic_type = 'VOIX' AND trim(destination, ' ') IS NOT NULL GROUP BY 1
-        ORDER BY c DESC NULLS LAST, d LIMIT 100""")
+    _, exact = duck(sf001, traffic.EXACT_TOP_DESTINATIONS_SQL)
     assert sorted(top, key=str) == sorted([tuple(r) for r in exact], key=str)
     q = {r[0]: r[1:] for r in rows_of(recharges.approx_recharge_quantiles(spark, sf001))}
     amounts = {}
-    for m, v in duck(sf001, "SELECT marche, montant FROM recharges WHERE montant IS NOT NULL")[1]:
+    for m, v in spark.read.parquet(f"{sf001}/recharges.parquet").where("montant IS NOT NULL").select(
+            "marche", "montant").collect():
         amounts.setdefault(m, []).append(v)
     for market, values in amounts.items():
         values.sort()

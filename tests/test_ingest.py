@@ -21,14 +21,7 @@ def test_ingest_voice_traffic_accounts_for_every_row(spark, odd, scratch_dir):
     total = spark.read.parquet(os.path.join(odd, "voice_traffic.parquet")).count()
     assert clean.count() + quarantine.count() == total
     assert quarantine.where(F.col("reason").isNull()).count() == 0
-    _, want = duck(odd, """
-        SELECT trim(caller_msisdn, ' '), equipment_identity, trim(op_called_msisdn, ' '),
-               TRY_CAST(trim(nombre, ' ') AS DOUBLE), TRY_CAST(trim(dureeappel, ' ') AS DOUBLE),
-               trim(destination, ' '), traffic_direction, traffic_type, event_time, day
-        FROM voice_traffic
-        WHERE coalesce(trim(caller_msisdn, ' '), '') <> '' AND TRY_CAST(trim(nombre, ' ') AS DOUBLE) IS NOT NULL
-          AND TRY_CAST(trim(dureeappel, ' ') AS DOUBLE) IS NOT NULL AND regexp_full_match(day, '[0-9]{8}')
-          AND try_strptime(day, '%Y%m%d') IS NOT NULL""")
+    _, want = duck(odd, ingest.INGEST_VOICE_TRAFFIC_SQL)
     assert_same_rows(rows_of(clean), want)
 
 

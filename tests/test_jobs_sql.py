@@ -30,6 +30,7 @@ CASES = [
     (cohorts.wallet_grade_transitions, cohorts.WALLET_GRADE_TRANSITIONS_SQL),
     (quality.duplicate_row_audit, quality.DUPLICATE_ROW_AUDIT_SQL),
     (export.subscriber_masked_preview, export.SUBSCRIBER_MASKED_PREVIEW_SQL),
+    (export.subscriber_profile_clear, export.SUBSCRIBER_PROFILE_CLEAR_SQL),
 ]
 
 

@@ -69,8 +69,7 @@ def test_stream_daily_recharges_matches_sql(spark, odd, scratch_dir):
     split_files(os.path.join(odd, "recharges.parquet"), src, 4)
     got = jobs.stream_daily_recharges(spark, odd, store=Store(spark, os.path.join(scratch_dir, "s")),
                                       source_path=src, max_files_per_trigger=1)
-    _, want = duck(odd, """SELECT day, marche, CAST(SUM(montant) AS BIGINT), COUNT(*), COUNT(DISTINCT msisdn)
-                           FROM recharges GROUP BY 1, 2""")
+    _, want = duck(odd, jobs.STREAM_DAILY_RECHARGES_SQL)
     assert_same_rows(rows_of(got), want)
 
 
@@ -79,12 +78,7 @@ def test_stream_voice_with_watermark_drops_late_rows(spark, sf001, scratch_dir):
     split_files(os.path.join(sf001, "voice_traffic.parquet"), src, 0, by_day=True)
     store = Store(spark, os.path.join(scratch_dir, "s"))
     got = jobs.stream_voice_with_watermark(spark, sf001, store=store, source_path=src, max_files_per_trigger=20)
-    _, want = duck(sf001, """
-        SELECT CAST(event_time AS DATE), trim(op_called_msisdn, ' '), COUNT(*), SUM(TRY_CAST(trim(nombre, ' ') AS DOUBLE))
-        FROM voice_traffic
-        WHERE traffic_direction = 'SORTANT' AND traffic_type = 'VOIX'
-          AND date_diff('day', CAST(event_time AS DATE), TRY_CAST(try_strptime(day, '%Y%m%d') AS DATE)) <= 2
-        GROUP BY 1, 2""")
+    _, want = duck(sf001, jobs.STREAM_VOICE_WITH_WATERMARK_SQL)
     assert_same_rows(rows_of(got), want)
     late = store.read("stream_voice_with_watermark_late")
     assert late.count() > 0
