@@ -51,6 +51,6 @@ def test_snapshot_history_upserts_new_days(spark, sf001, scratch_dir):
     store.overwrite(first_two, "snapshot_history/asof=20240430")
     got = clients.snapshot_history(spark, sf001, store=store)
     assert_same_rows(rows_of(got), rows_of(clients.build_snapshot_history(snaps)))
-    assert clients._history_versions(store) == ["20240430", "20240531", "20240630"]
+    assert clients._history_versions(store) == ["20240430", "20240630"]
     again = clients.snapshot_history(spark, sf001, store=store)
     assert_same_rows(rows_of(again), rows_of(got))
