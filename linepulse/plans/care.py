@@ -458,3 +458,12 @@ SELECT k.phonenumber AS raw, s.commune_arrondissement_90j AS commune_arrondissem
        s.sex, s.formule_dmgp
 FROM client_snapshots s JOIN k ON s.msisdn = k.phonenumber WHERE s.day = '20240531'
 """
+
+CARE_NIGHTLY_RUN_SQL = f"""
+WITH i AS ({CARE_INTERACTIONS_SQL})
+SELECT 'care_interactions' AS table_name, COUNT(*) AS row_count FROM i
+UNION ALL SELECT 'care_key_map', COUNT(*) FROM (SELECT DISTINCT phonenumber FROM i)
+UNION ALL SELECT 'care_masked', COUNT(*) FROM i
+UNION ALL SELECT 'care_enriched', COUNT(*) FROM ({CARE_ENRICHED_BY_RAW_NUMBER_SQL})
+UNION ALL SELECT 'care_caller_profile', COUNT(*) FROM ({CARE_CALLER_PROFILE_BY_RAW_NUMBER_SQL})
+"""

@@ -152,3 +152,16 @@ SELECT caller_msisdn, equipment_identity, op_called_msisdn, nombre, dureeappel,
        traffic_type, event_time, day
 FROM voice_traffic WHERE day BETWEEN '20240401' AND '20240410'
 """
+
+# Reference SQL (DuckDB): rows read, accepted and rejected per care export.
+INGEST_CARE_EXPORTS_SQL = """
+WITH c AS (SELECT IncidentId IS NULL OR IncidentId = '' OR COUNT(*) OVER (PARTITION BY IncidentId) > 1 AS bad
+           FROM care_cases),
+l AS (SELECT Record1Id IS NULL OR Record1Id = '' OR Record2Id IS NULL OR Record2Id = '' AS bad FROM case_links),
+p AS (SELECT activityid IS NULL OR activityid = '' OR COUNT(*) OVER (PARTITION BY activityid) > 1 AS bad
+      FROM care_calls)
+SELECT 'care_cases' AS table_name, COUNT(*) AS rows_read, COUNT(*) FILTER (WHERE NOT bad) AS rows_accepted,
+       COUNT(*) FILTER (WHERE bad) AS rows_rejected FROM c
+UNION ALL SELECT 'case_links', COUNT(*), COUNT(*) FILTER (WHERE NOT bad), COUNT(*) FILTER (WHERE bad) FROM l
+UNION ALL SELECT 'care_calls', COUNT(*), COUNT(*) FILTER (WHERE NOT bad), COUNT(*) FILTER (WHERE bad) FROM p
+"""

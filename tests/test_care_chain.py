@@ -91,6 +91,7 @@ class Stop(Exception):
 def test_nightly_run_resumes_after_a_stop(spark, sf001, scratch_dir):
     straight = care.care_nightly_run(spark, sf001, store=Store(spark, os.path.join(scratch_dir, "a")))
     expected = sorted(rows_of(straight))
+    check_against_sql(straight, sf001, care.CARE_NIGHTLY_RUN_SQL)
     assert [r[0] for r in expected] == sorted(care.NIGHTLY_STEPS)
 
     def stop_after_masked(step):

@@ -33,7 +33,10 @@ def test_ingest_fails_on_missing_column(spark, sf0001, scratch_dir):
 
 
 def test_ingest_care_exports_report(spark, odd, scratch_dir):
-    report = {r[0]: r[1:] for r in ingest.ingest_care_exports(spark, odd, store=Store(spark, scratch_dir)).collect()}
+    out = ingest.ingest_care_exports(spark, odd, store=Store(spark, scratch_dir))
+    _, want = duck(odd, ingest.INGEST_CARE_EXPORTS_SQL)
+    assert_same_rows(rows_of(out), want)
+    report = {r[0]: r[1:] for r in out.collect()}
     assert set(report) == {"care_cases", "case_links", "care_calls"}
     for read, accepted, rejected in report.values():
         assert accepted + rejected == read
