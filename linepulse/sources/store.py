@@ -47,7 +47,9 @@ class Store:
         return reader.parquet(self.path(name))
 
     def _write(self, df: DataFrame, name: str, mode: str, partition_by, codec: str,
-               dynamic: bool, report: bool = True) -> int:
+               dynamic: bool, report: bool = True, num_files: int | None = None) -> int:
+        if num_files:
+            df = df.repartition(int(num_files))
         writer = df.write.mode(mode).option("compression", codec)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -62,9 +64,13 @@ class Store:
         return rows
 
     def overwrite(self, df: DataFrame, name: str, partition_by=None,
-                  codec: str = DEFAULT_CODEC) -> int:
-        """Replace the whole table; returns the number of rows it now holds."""
-        return self._write(df, name, "overwrite", partition_by, codec, dynamic=False)
+                  codec: str = DEFAULT_CODEC, num_files: int | None = None) -> int:
+        """Replace the whole table; returns the number of rows it now holds.
+
+        ``num_files`` asks for that many output files (one shuffle); by default every
+        task writes its own file.
+        """
+        return self._write(df, name, "overwrite", partition_by, codec, dynamic=False, num_files=num_files)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by,
                              codec: str = DEFAULT_CODEC, report: bool = True) -> int:
