@@ -36,10 +36,15 @@ NUMERIC = ("anciennete", "age", "nb_sim_orange", "appel_orange_3_last_m", "appel
 
 
 def first_subscriber_rows(subscribers: DataFrame) -> DataFrame:
-    """One base row per line: the first in column order (a line has only a few rows)."""
+    """One base row per line: the first in column order.
+
+    Copies collapse in a partial aggregate first, so the ranking only sees a line's
+    distinct variants, however many copies of one row the export holds.
+    """
     order = [F.col(c).asc_nulls_first() for c in SUBSCRIBER_COLUMNS[1:]]
     w = Window.partitionBy("msisdn").orderBy(*order)
-    return subscribers.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") == 1).drop("__pos")
+    variants = subscribers.select(*SUBSCRIBER_COLUMNS).distinct()
+    return variants.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") == 1).drop("__pos")
 
 
 def subscriber_features(spark: SparkSession, source_dir: str, debut: str = FEATURE_DEBUT,
