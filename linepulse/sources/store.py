@@ -46,6 +46,18 @@ class Store:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(self.path(name))
 
+    def partition_values(self, name: str, column: str) -> list[str]:
+        """Values of a partition column present in a stored table, from its file paths."""
+        if not self.exists(name):
+            return []
+        found = set()
+        prefix = f"{column}="
+        for path in self.read(name).inputFiles():
+            for part in path.split("/"):
+                if part.startswith(prefix):
+                    found.add(part[len(prefix):])
+        return sorted(found)
+
     def _write(self, df: DataFrame, name: str, mode: str, partition_by, codec: str,
                dynamic: bool, report: bool = True, num_files: int | None = None) -> int:
         if num_files:

@@ -6,11 +6,14 @@ Spark's state store under a checkpoint folder on reliable storage, and writes th
 own partition, so a restart from the last checkpoint never loses or repeats a row.
 
 Aggregating jobs run in *update* mode: each batch writes the new value of every key it
-touched, and the current result is the latest value per key.
+touched, and the current result is the latest value per key.  After each run that result
+is compacted into ``<name>_current/upto=<batch>``, so the next read only merges that
+snapshot with the batches written since (partition pruning on ``batch_id``).
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +75,27 @@ def read_batches(store: Store, name: str, schema_df: DataFrame) -> DataFrame:
     return store.read(name)
 
 
+def current_state(store: Store, name: str, keys, values, empty: DataFrame) -> DataFrame:
+    """The latest value per key, compacted: snapshot ``upto=b`` plus batches after ``b``."""
+    current = f"{name}_current"
+    batches = [int(b) for b in store.partition_values(name, BATCH)]
+    snapshots = [int(u) for u in store.partition_values(current, "upto")]
+    upto = max(snapshots) if snapshots else -1
+    newer = [b for b in batches if b > upto]
+    columns = list(keys) + list(values)
+    if not newer:
+        if snapshots:
+            return store.read(f"{current}/upto={upto}").select(*columns)
+        return empty.select(*columns)
+    parts = [store.read(name).where(F.col(BATCH) > F.lit(upto)).select(*columns, BATCH)]
+    if snapshots:
+        parts.append(store.read(f"{current}/upto={upto}").select(*columns).withColumn(BATCH, F.lit(upto).cast("bigint")))
+    merged = latest_per_key(reduce(DataFrame.unionByName, parts), keys, values)
+    target = f"{current}/upto={max(newer)}"
+    store.overwrite(merged, target)
+    return store.read(target).select(*columns)
+
+
 def latest_per_key(updates: DataFrame, keys, values) -> DataFrame:
     """The value a key had in the last batch that touched it."""
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH))
@@ -94,7 +118,7 @@ def stream_calls_by_network(spark: SparkSession, source_dir: str, debut: str = D
     run_until_caught_up(aggregated, store, name)
     empty = build_calls_by_network(build_outgoing_voice(spark.createDataFrame([], VOICE_TRAFFIC), debut, fin))
     values = [c for c in empty.columns if c != "msisdn"]
-    return latest_per_key(read_batches(store, name, empty), ["msisdn"], values)
+    return current_state(store, name, ["msisdn"], values, empty)
 
 
 def stream_dominant_location(spark: SparkSession, source_dir: str, debut: str = "20240101", fin: str = DEFAULT_FIN,
@@ -116,7 +140,7 @@ def stream_dominant_location(spark: SparkSession, source_dir: str, debut: str =
     stream = read_stream(spark, source_path or table_path(source_dir, "locations"), LOCATIONS, max_files_per_trigger)
     run_until_caught_up(counts(stream), store, name)
     empty = counts(spark.createDataFrame([], LOCATIONS))
-    current = latest_per_key(read_batches(store, name, empty), ["msisdn", "area"], ["count"])
+    current = current_state(store, name, ["msisdn", "area"], ["count"], empty)
     best = top_k_per_key(current, "msisdn", "count", 1, tie_breakers=["area"])
     return best.select("msisdn", F.col("area").alias("ca_cr_commune_day"), "count")
 
@@ -138,7 +162,7 @@ def stream_daily_recharges(spark: SparkSession, source_dir: str, store: Store |
     stream = read_stream(spark, source_path or table_path(source_dir, "recharges"), RECHARGES, max_files_per_trigger)
     run_until_caught_up(per_line(stream), store, name)
     empty = per_line(spark.createDataFrame([], RECHARGES))
-    current = latest_per_key(read_batches(store, name, empty), ["day", "marche", "msisdn"], ["amount", "topups"])
+    current = current_state(store, name, ["day", "marche", "msisdn"], ["amount", "topups"], empty)
     return current.groupBy("day", "marche").agg(F.sum("amount").cast("bigint").alias("amount"),
                                                 F.sum("topups").cast("bigint").alias("topups"),
                                                 F.count("msisdn").alias("lines"))
@@ -175,7 +199,7 @@ def stream_voice_with_watermark(spark: SparkSession, source_dir: str, max_delay_
     run_until_caught_up(late.groupBy("day").agg(F.count(F.lit(1)).alias("late_rows")), store,
                         f"{name}_late", mode="update")
     empty = per_date(with_event_day(spark.createDataFrame([], VOICE_TRAFFIC)))
-    return latest_per_key(read_batches(store, name, empty), ["event_date", "op_called_msisdn"], ["records", "calls"])
+    return current_state(store, name, ["event_date", "op_called_msisdn"], ["records", "calls"], empty)
 
 
 def stream_dedup_voice(spark: SparkSession, source_dir: str, store: Store | None = None,

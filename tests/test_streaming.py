@@ -53,6 +53,13 @@ def test_stream_calls_by_network_matches_batch_with_restart(spark, sf001, scratc
         os.link(f, os.path.join(src, os.path.basename(f)))
     got = jobs.stream_calls_by_network(spark, sf001, store=store, source_path=src, max_files_per_trigger=2)
     assert_same_rows(rows_of(got), rows_of(traffic.calls_by_network(spark, sf001)))
+    # each run compacted the latest values; a run with nothing new reads the last snapshot
+    snapshots = store.partition_values("stream_calls_by_network_current", "upto")
+    batches = store.partition_values("stream_calls_by_network", "batch_id")
+    assert len(snapshots) == 2 and max(map(int, snapshots)) == max(map(int, batches))
+    idle = jobs.stream_calls_by_network(spark, sf001, store=store, source_path=src, max_files_per_trigger=2)
+    assert_same_rows(rows_of(idle), rows_of(got))
+    assert store.partition_values("stream_calls_by_network_current", "upto") == snapshots
 
 
 def test_stream_dominant_location_matches_batch(spark, sf001, scratch_dir):
