@@ -125,20 +125,22 @@ def _contracts(spark, source_dir):
     return Tables(spark, source_dir).get("contracts", "nd", "date_debut_engagement")
 
 
-def update_key_map(store: Store, interactions: DataFrame, secret: str) -> int:
-    """Create the stored key map, or add only numbers it lacks; returns rows it holds."""
+def update_key_map(store: Store, interactions: DataFrame, secret: str, report: bool = True) -> int:
+    """Create the stored key map, or add only numbers it lacks; returns rows it holds
+    (-1 with ``report=False``)."""
     if store.exists(KEY_MAP):
         current = store.read(KEY_MAP)
-        store.append(extend_key_map(current, interactions, "phonenumber", "phonenumber_h", secret), KEY_MAP)
+        store.append(extend_key_map(current, interactions, "phonenumber", "phonenumber_h", secret), KEY_MAP,
+                     report=report)
     else:
-        store.overwrite(build_key_map(interactions, "phonenumber", "phonenumber_h", secret), KEY_MAP)
-    return store.read(KEY_MAP).count()
+        store.overwrite(build_key_map(interactions, "phonenumber", "phonenumber_h", secret), KEY_MAP, report=report)
+    return store.read(KEY_MAP).count() if report else -1
 
 
 def stored_key_map(store: Store, interactions: DataFrame, secret: str) -> DataFrame:
     """The stored key map; built from ``interactions`` only when none is stored yet."""
     if not store.exists(KEY_MAP):
-        update_key_map(store, interactions, secret)
+        update_key_map(store, interactions, secret, report=False)
     return store.read(KEY_MAP)
 
 
@@ -153,7 +155,7 @@ def care_key_map(spark: SparkSession, source_dir: str, store: Store | None = Non
     """Surrogate per distinct raw caller number, stored once and only ever extended."""
     store = store or Store.for_source(spark, source_dir)
     interactions = build_care_interactions(*care_inputs(spark, source_dir))
-    update_key_map(store, interactions, key_secret(spark, secret))
+    update_key_map(store, interactions, key_secret(spark, secret), report=False)
     return store.read(KEY_MAP)
 
 
@@ -217,7 +219,7 @@ def care_nightly_run(spark: SparkSession, source_dir: str, enriched_day: str = "
             return
         rows = produce()
         entry = spark.createDataFrame([(run_id, name, int(rows))], "run_id string, table_name string, row_count bigint")
-        store.append(entry, log_name)
+        store.append(entry, log_name, report=False)
         done[name] = rows
         if after_step:
             after_step(name)
@@ -250,10 +252,11 @@ def key_map_incremental(spark: SparkSession, source_dir: str, cutoff: str = "202
     name = "care_key_map_incremental"
     cases, links, calls = care_inputs(spark, source_dir)
     early = build_care_interactions(cases.where(F.col("day") < F.lit(cutoff)), links, calls)
-    store.overwrite(build_key_map(early, "phonenumber", "phonenumber_h", secret), name)
+    store.overwrite(build_key_map(early, "phonenumber", "phonenumber_h", secret), name, report=False)
     everything = build_care_interactions(cases, links, calls)
     for _ in range(2):  # the second merge must find nothing new
-        store.append(extend_key_map(store.read(name), everything, "phonenumber", "phonenumber_h", secret), name)
+        store.append(extend_key_map(store.read(name), everything, "phonenumber", "phonenumber_h", secret), name,
+                     report=False)
     return store.read(name)
 
 

@@ -76,13 +76,14 @@ class Store:
         return rows
 
     def overwrite(self, df: DataFrame, name: str, partition_by=None,
-                  codec: str = DEFAULT_CODEC, num_files: int | None = None) -> int:
+                  codec: str = DEFAULT_CODEC, num_files: int | None = None, report: bool = True) -> int:
         """Replace the whole table; returns the number of rows it now holds.
 
         ``num_files`` asks for that many output files (one shuffle); by default every
         task writes its own file.
         """
-        return self._write(df, name, "overwrite", partition_by, codec, dynamic=False, num_files=num_files)
+        return self._write(df, name, "overwrite", partition_by, codec, dynamic=False, num_files=num_files,
+                           report=report)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by,
                              codec: str = DEFAULT_CODEC, report: bool = True) -> int:
@@ -93,11 +94,12 @@ class Store:
         return self._write(df, name, "overwrite", partition_by, codec, dynamic=True, report=report)
 
     def append(self, df: DataFrame, name: str, partition_by=None,
-               codec: str = DEFAULT_CODEC) -> int:
-        return self._write(df, name, "append", partition_by, codec, dynamic=False)
+               codec: str = DEFAULT_CODEC, report: bool = True) -> int:
+        """Add rows to a table; returns the rows it now holds (-1 with ``report=False``)."""
+        return self._write(df, name, "append", partition_by, codec, dynamic=False, report=report)
 
     def save(self, df: DataFrame, name: str, partition_by=None,
-             codec: str = DEFAULT_CODEC) -> DataFrame:
-        """Overwrite ``name`` with ``df`` and return the stored table."""
-        self.overwrite(df, name, partition_by, codec)
+             codec: str = DEFAULT_CODEC, report: bool = False) -> DataFrame:
+        """Overwrite ``name`` with ``df`` and return the stored table (counted only on request)."""
+        self._write(df, name, "overwrite", partition_by, codec, dynamic=False, report=report)
         return self.read(name, df.schema if partition_by else None).select(*df.columns)
