@@ -13,7 +13,8 @@ from linepulse.plans import care
 from linepulse.sources.store import Store
 from tests.conftest import check_against_sql, rows_of
 
-# Expected values worked out by hand from the masking rules.
+# Made-up inputs for the test (no real numbers, tickets or names); expected values worked
+# out by hand from the masking rules.
 MIDDLE = [("CAS-123-X9", "CAS-********-X9"), ("A-B-C-D", "A-********-C-D"), ("CAS-123", "CAS-********-123"),
           ("CAS123", "-********-CAS123"), ("", "-********-"), (None, None)]
 PREFIX = [("771234567", "*****4567"), ("1441", "*****"), ("", "*****"), (None, None)]
