@@ -1,9 +1,10 @@
 """Job defaults and the places a job may write to.
 
-Stored tables live under a *store root*.  It is read from the session setting
-``spark.linepulse.store.dir`` when present; otherwise it is a folder under the session's
-warehouse (``spark.sql.warehouse.dir``) named after the source folder, so extracts built
-from different inputs never overwrite each other.
+Stored tables live under a *store root*.  It is the session setting
+``spark.linepulse.store.dir`` when present, shared by every source folder, so key maps and
+histories carry over from one export to the next.  Otherwise it is a folder under the
+session's warehouse (``spark.sql.warehouse.dir``) named after the source folder, so ad-hoc
+runs over different inputs never overwrite each other.
 
 Lineage is cut with reliable checkpoints in the folder the cluster names in
 ``spark.checkpoint.dir``; only when that is unset (a local session, a test) do we pick a
@@ -50,12 +51,16 @@ def store_root(spark: SparkSession, source_dir: str | None = None) -> str:
     """Folder holding the stored tables of jobs that read ``source_dir``."""
     configured = spark.conf.get(STORE_CONF, None)
     if configured:
-        base = configured.rstrip("/")
-    else:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/linepulse"
+        return configured.rstrip("/")
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/linepulse"
     return f"{base}/{_slug(source_dir)}" if source_dir else base
 
 
+def source_tag(source_dir: str) -> str:
+    """A short name for a source folder, usable in run ids and folder names."""
+    return _slug(source_dir)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str) -> str:
     """Return the reliable checkpoint folder, setting one only if the session has none."""
     sc = spark.sparkContext

@@ -13,7 +13,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linepulse.config import key_secret
+from linepulse.config import key_secret, source_tag
 from linepulse.functions.cleaning import normalize_msisdn, strip_all_decimal_suffixes, trim_spaces
 from linepulse.functions.masking import (java_string_hash, mask_after_first_word, mask_middle_segment,
                                          mask_prefix, show_last_n)
@@ -203,11 +203,13 @@ def care_nightly_run(spark: SparkSession, source_dir: str, enriched_day: str = "
 
     After each step a row (run id, table, rows) is appended to the run log; a restarted
     run skips logged steps, and an existing key map is extended, never rebuilt, so ids
-    stay the same.  Returns ``table_name, row_count`` for the five tables.
+    stay the same.  The default run id names the source folder and the snapshot days, so
+    each night's export is its own run.  Returns ``table_name, row_count`` for the five
+    tables.
     """
     store = store or Store.for_source(spark, source_dir)
     secret = key_secret(spark, secret)
-    run_id = run_id or f"care-{enriched_day}-{profile_day}"
+    run_id = run_id or f"care-{source_tag(source_dir)}-{enriched_day}-{profile_day}"
     log_name = "care_nightly_run_log"
     done = {}
     if store.exists(log_name):
