@@ -472,3 +472,35 @@ UNION ALL SELECT 'care_masked', COUNT(*) FROM i
 UNION ALL SELECT 'care_enriched', COUNT(*) FROM ({CARE_ENRICHED_BY_RAW_NUMBER_SQL})
 UNION ALL SELECT 'care_caller_profile', COUNT(*) FROM ({CARE_CALLER_PROFILE_BY_RAW_NUMBER_SQL})
 """
+
+
+def care_motives_by_segment(spark: SparkSession, source_dir: str, snapshot_day: str = "20240630") -> DataFrame:
+    """Care case motives per market segment of the calling line on a snapshot day.
+
+    Callers are matched as in the enriched extract (every ``.0`` removed, exact snapshot
+    line).  Per segment and motive: distinct cases and distinct calling lines, counted
+    through two-level aggregates.
+    """
+    interactions = build_care_interactions(*care_inputs(spark, source_dir)).select(
+        "IncidentId", "kib_MotifName", strip_all_decimal_suffixes("phonenumber").alias("__line"))
+    snap = (_snapshots(spark, source_dir).where(F.col("day") == F.lit(snapshot_day))
+            .select(F.col("msisdn").alias("__line"), "segment_marche").distinct())
+    pairs = (interactions.join(snap, "__line")
+             .groupBy("segment_marche", "kib_MotifName", "IncidentId", "__line").agg(F.count(F.lit(1)).alias("n")))
+    per_case = pairs.groupBy("segment_marche", "kib_MotifName", "IncidentId").agg(F.count(F.lit(1)).alias("m"))
+    per_line = pairs.groupBy("segment_marche", "kib_MotifName", "__line").agg(F.count(F.lit(1)).alias("m"))
+    cases = per_case.groupBy("segment_marche", "kib_MotifName").agg(F.count(F.lit(1)).alias("cases"))
+    lines = per_line.groupBy("segment_marche", "kib_MotifName").agg(F.count(F.lit(1)).alias("callers"))
+    # both sides hold the same (segment, motive) groups, NULL ones included
+    same = (cases["segment_marche"].eqNullSafe(lines["segment_marche"])
+            & cases["kib_MotifName"].eqNullSafe(lines["kib_MotifName"]))
+    return cases.join(lines, same).select(cases["segment_marche"], cases["kib_MotifName"], "cases", "callers")
+
+
+CARE_MOTIVES_BY_SEGMENT_SQL = """
+WITH i AS (SELECT I.IncidentId, I.kib_MotifName, replace(P.phonenumber, '.0', '') AS line
+           FROM care_cases I JOIN case_links C ON I.IncidentId = C.Record1Id JOIN care_calls P ON C.Record2Id = P.activityid),
+s AS (SELECT DISTINCT msisdn, segment_marche FROM client_snapshots WHERE day = '20240630')
+SELECT s.segment_marche, i.kib_MotifName, COUNT(DISTINCT i.IncidentId) AS cases, COUNT(DISTINCT i.line) AS callers
+FROM i JOIN s ON i.line = s.msisdn GROUP BY 1, 2
+"""
