@@ -13,10 +13,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def seconds_between(start, end) -> F.Column:
+    """Whole seconds from ``start`` to ``end``, on the values as written (no time-zone shift,
+    so wall-clock times keep their spacing across daylight-saving changes)."""
+    return F.timestamp_diff("SECOND", start, end)
+
+
 def previous_time(df: DataFrame, key: str, ts: str, tiebreak: str, out: str = "previous_ts",
                   bucket_seconds: int = 3600) -> DataFrame:
     """Add ``out``: the ``ts`` of the key's previous event in (``ts``, ``tiebreak``) order."""
-    bucket = (F.col(ts).cast("timestamp").cast("long") / F.lit(bucket_seconds)).cast("long")
+    epoch = F.lit("1970-01-01 00:00:00").cast(df.schema[ts].dataType)
+    bucket = F.floor(seconds_between(epoch, F.col(ts)) / F.lit(bucket_seconds)).cast("long")
     staged = df.withColumn("__bucket", bucket)
     inner = Window.partitionBy(key, "__bucket").orderBy(F.col(ts), F.col(tiebreak))
     with_lag = staged.withColumn("__lag", F.lag(ts).over(inner))

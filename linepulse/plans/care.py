@@ -17,7 +17,7 @@ from linepulse.config import key_secret, source_tag
 from linepulse.functions.cleaning import normalize_msisdn, strip_all_decimal_suffixes, trim_spaces
 from linepulse.functions.masking import (java_string_hash, mask_after_first_word, mask_middle_segment,
                                          mask_prefix, show_last_n)
-from linepulse.operators.gaps import previous_time
+from linepulse.operators.gaps import previous_time, seconds_between
 from linepulse.operators.surrogate import build_key_map, extend_key_map
 from linepulse.sources.store import Store
 from linepulse.sources.tables import Tables, require_columns
@@ -302,8 +302,7 @@ def repeat_care_callers(spark: SparkSession, source_dir: str, window_hours: int
     rows = (calls.select(normalize_msisdn("phonenumber").alias("phonenumber"), "actualstart", "activityid")
                  .where(F.col("phonenumber").isNotNull() & F.col("actualstart").isNotNull()))
     with_prev = previous_time(rows, "phonenumber", "actualstart", "activityid", out="prev")
-    gap = F.col("actualstart").cast("timestamp").cast("long") - F.col("prev").cast("timestamp").cast("long")
-    repeat = F.col("prev").isNotNull() & (gap <= F.lit(window_hours * 3600))
+    repeat = F.col("prev").isNotNull() & (seconds_between("prev", "actualstart") <= F.lit(window_hours * 3600))
     return (with_prev.groupBy("phonenumber")
                      .agg(F.count(F.lit(1)).alias("n_calls"), F.count(F.when(repeat, F.lit(1))).alias("n_repeat"))
                      .where(F.col("n_repeat") >= 1))

@@ -55,3 +55,12 @@ def test_snapshot_history_upserts_new_days(spark, sf001, scratch_dir):
     assert clients._history_versions(store) == ["20240430", "20240630"]
     again = clients.snapshot_history(spark, sf001, store=store)
     assert_same_rows(rows_of(again), rows_of(got))
+
+
+def test_repeat_callers_count_wall_clock_hours_in_any_time_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        from tests.conftest import check_against_sql
+        check_against_sql(care.repeat_care_callers(spark, sf001), sf001, care.REPEAT_CARE_CALLERS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
