@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.cleaning import as_number, day_to_date, trim_spaces
-from linepulse.sources.schemas import CARE_CALLS, CARE_CASES, CASE_LINKS, DECLARED, VOICE_TRAFFIC
+from linepulse.sources.schemas import DECLARED, VOICE_TRAFFIC
 from linepulse.sources.store import Store
 from linepulse.sources.tables import require_columns, table_path
 
