@@ -17,7 +17,8 @@ def test_ingest_voice_traffic_accounts_for_every_row(spark, odd, scratch_dir):
     store = Store(spark, scratch_dir)
     clean = ingest.ingest_voice_traffic(spark, odd, store=store)
     assert [f.dataType.simpleString() for f in clean.schema.fields][3:5] == ["double", "double"]
-    quarantine = store.read("voice_traffic_quarantine")
+    quarantine = ingest.quarantined_voice_traffic(store)
+    assert quarantine.columns == ingest.VOICE_TRAFFIC.names + ["reason"]
     total = spark.read.parquet(os.path.join(odd, "voice_traffic.parquet")).count()
     assert clean.count() + quarantine.count() == total
     assert quarantine.where(F.col("reason").isNull()).count() == 0
