@@ -12,9 +12,13 @@ lineage stays short and a lost executor only costs the current round.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint to the reliable folder, computing ``df`` once (the checkpoint write
@@ -65,9 +69,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                   .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                   .distinct())
     current = reliable_checkpoint(current)
-    for _ in range(max_rounds):
+    for rounds in range(max_rounds):
         current = reliable_checkpoint(_small_star(_large_star(current)))
         if _is_star_forest(current):
+            log.info("connected components: %d rounds", rounds + 1)
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -80,7 +85,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str | None = None,
              damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
-             checkpoint_every: int = 10) -> DataFrame:
+             checkpoint_every: int = 1) -> DataFrame:
     """Stationary PageRank of a weighted directed graph, ranks summing to 1.
 
     r(v) = (1 - d)/N + d * (sum over u->v of r(u) w(u,v)/W(u) + D/N), with D the rank held
@@ -120,15 +125,21 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str |
                     .agg(F.max(F.when(F.col("own"), F.col("dangling"))).alias("dangling"),
                          F.max(F.when(F.col("own"), F.col("rank"))).alias("old"),
                          (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank")))
-        due = step % checkpoint_every == 0
-        new = reliable_checkpoint(new) if due else new.persist()
+        new = new.persist()
+        # one job computes the new ranks into the cache and returns their change
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("diff"),
                         F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
         if previous is not None:
             previous.unpersist()
-        previous = None if due else new
+        if step % checkpoint_every == 0:
+            saved = new.checkpoint(eager=True)  # written from the cache, lineage cut
+            new.unpersist()
+            new, previous = saved, None
+        else:
+            previous = new
         ranks = new.select("node", "dangling", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["diff"] < tol:
             break
+    log.info("pagerank: %d iterations, last L1 change %.3g", step, stats["diff"])
     return ranks.select("node", "rank")
