@@ -172,19 +172,20 @@ def approx_distinct_callers_daily(spark: SparkSession, source_dir: str, debut: s
 
 
 def approx_distinct_destinations_per_caller(spark: SparkSession, source_dir: str,
-                                            debut: str = DEFAULT_DEBUT, fin: str = DEFAULT_FIN,
-                                            lg_config_k: int = 12) -> DataFrame:
-    """Approximate number of distinct numbers each line called (contact breadth).
+                                            debut: str = DEFAULT_DEBUT, fin: str = DEFAULT_FIN) -> DataFrame:
+    """Number of distinct numbers each line called (contact breadth).
 
-    The HLL sketch keeps small sets as exact coupon lists, so breadths up to a few hundred
-    are exact; larger ones carry the sketch's relative error (about 1.6 % at k = 12).
+    Counted exactly, as a two-level aggregate: (line, number) pairs collapse map-side and
+    shuffle by the pair, then each line counts its pairs.  A sketch could not promise exact
+    answers for small breadths, and for the many lines with few contacts the pairs are no
+    larger than the sketches would be.
     """
     voice = Tables(spark, source_dir).get("voice_traffic", *VOICE_COLUMNS)
-    rows = outgoing_voice_rows(voice, debut, fin).select(
-        trim_spaces("caller_msisdn").alias("msisdn"), trim_spaces("destination").alias("destination"))
-    return (rows.where(F.col("msisdn").isNotNull())
-                .groupBy("msisdn")
-                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("destination", lg_config_k)).alias("contacts")))
+    pairs = (outgoing_voice_rows(voice, debut, fin)
+             .select(trim_spaces("caller_msisdn").alias("msisdn"), trim_spaces("destination").alias("destination"))
+             .where(F.col("msisdn").isNotNull())
+             .groupBy("msisdn", "destination").agg(F.count(F.lit(1)).alias("n")))
+    return pairs.groupBy("msisdn").agg(F.count("destination").alias("contacts"))
 
 
 def approx_top_destinations(spark: SparkSession, source_dir: str, debut: str = DEFAULT_DEBUT,
@@ -319,7 +320,7 @@ EXACT_DISTINCT_CALLERS_DAILY_SQL = f"""
 SELECT day, COUNT(DISTINCT trim(caller_msisdn, ' ')) AS callers FROM voice_traffic WHERE {_OUTGOING_WHERE} GROUP BY 1
 """
 
-EXACT_DISTINCT_DESTINATIONS_PER_CALLER_SQL = f"""
+APPROX_DISTINCT_DESTINATIONS_PER_CALLER_SQL = f"""
 SELECT trim(caller_msisdn, ' ') AS msisdn, COUNT(DISTINCT trim(destination, ' ')) AS contacts
 FROM voice_traffic WHERE {_OUTGOING_WHERE} AND trim(caller_msisdn, ' ') IS NOT NULL GROUP BY 1
 """

@@ -132,7 +132,7 @@ def test_approx_distinct_within_bounds(spark, sf001):
     for day, n in exact:
         assert abs(got[day] - n) <= 0.05 * n
     per_caller = dict(rows_of(traffic.approx_distinct_destinations_per_caller(spark, sf001)))
-    _, exact = duck(sf001, traffic.EXACT_DISTINCT_DESTINATIONS_PER_CALLER_SQL)
+    _, exact = duck(sf001, traffic.APPROX_DISTINCT_DESTINATIONS_PER_CALLER_SQL)
     assert set(per_caller) == {r[0] for r in exact}
     for caller, n in exact:
         assert per_caller[caller] == n if n <= 100 else abs(per_caller[caller] - n) <= 0.1 * n
