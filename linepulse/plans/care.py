@@ -503,3 +503,34 @@ s AS (SELECT DISTINCT msisdn, segment_marche FROM client_snapshots WHERE day = '
 SELECT s.segment_marche, i.kib_MotifName, COUNT(DISTINCT i.IncidentId) AS cases, COUNT(DISTINCT i.line) AS callers
 FROM i JOIN s ON i.line = s.msisdn GROUP BY 1, 2
 """
+
+
+def care_single_call_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of care cases with exactly one linked existing call, per motive and case month.
+
+    A first-contact resolution measure: calls per case are distinct linked calls found in
+    the call export, counted with two-level aggregates.
+    """
+    t = Tables(spark, source_dir)
+    cases = t.get("care_cases", "IncidentId", "kib_MotifName", "year", "month")
+    links = t.get("case_links", "Record1Id", "Record2Id")
+    calls = t.get("care_calls", "activityid")
+    per_pair = (links.join(calls, links["Record2Id"] == calls["activityid"])
+                     .groupBy(F.col("Record1Id").alias("IncidentId"), "activityid").agg(F.count(F.lit(1)).alias("n")))
+    per_case = per_pair.groupBy("IncidentId").agg(F.count(F.lit(1)).alias("calls"))
+    joined = cases.join(per_case, "IncidentId", "left").withColumn(
+        "case_month", F.concat(F.col("year"), F.col("month")))
+    return (joined.groupBy("kib_MotifName", "case_month")
+                  .agg(F.count(F.lit(1)).alias("cases"),
+                       F.count(F.when(F.col("calls") == 1, F.lit(1))).alias("single_call_cases"))
+                  .withColumn("single_call_share", F.col("single_call_cases") / F.col("cases")))
+
+
+CARE_SINGLE_CALL_CASES_SQL = """
+WITH pc AS (SELECT C.Record1Id AS IncidentId, COUNT(DISTINCT P.activityid) AS calls
+            FROM case_links C JOIN care_calls P ON C.Record2Id = P.activityid GROUP BY 1)
+SELECT I.kib_MotifName, I.year || I.month AS case_month, COUNT(*) AS cases,
+       COUNT(*) FILTER (WHERE pc.calls = 1) AS single_call_cases,
+       COUNT(*) FILTER (WHERE pc.calls = 1) / COUNT(*) AS single_call_share
+FROM care_cases I LEFT JOIN pc ON I.IncidentId = pc.IncidentId GROUP BY 1, 2
+"""

@@ -24,6 +24,7 @@ CASES = [
     (care.phone_number_audit, care.PHONE_NUMBER_AUDIT_SQL),
     (care.link_integrity_audit, care.LINK_INTEGRITY_AUDIT_SQL),
     (care.care_motives_by_segment, care.CARE_MOTIVES_BY_SEGMENT_SQL),
+    (care.care_single_call_cases, care.CARE_SINGLE_CALL_CASES_SQL),
     (cohorts.cohort_active_4g, cohorts.COHORT_ACTIVE_4G_SQL),
     (cohorts.cohort_wallet_grade, cohorts.COHORT_WALLET_GRADE_SQL),
     (cohorts.cohort_monthly_panel, cohorts.COHORT_MONTHLY_PANEL_SQL),
