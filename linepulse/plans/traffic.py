@@ -330,3 +330,27 @@ SELECT trim(destination, ' ') AS destination, SUM(TRY_CAST(trim(nombre, ' ') AS
 FROM voice_traffic WHERE {_OUTGOING_WHERE} AND trim(destination, ' ') IS NOT NULL GROUP BY 1
 ORDER BY calls DESC NULLS LAST, destination LIMIT 100
 """
+
+
+def data_usage_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per line and week (starting Monday): data volume and days with data sessions.
+
+    Rows with a valid load day and a known line count; volumes include negative
+    corrections and skip NULLs.  Two-level aggregation: per line and day, then per week.
+    """
+    data = Tables(spark, source_dir).get("data_traffic", "msisdn", "data_volume", "day")
+    per_day = (data.select(trim_spaces("msisdn").alias("msisdn"), "data_volume", day_to_date("day").alias("d"))
+                   .where(F.col("msisdn").isNotNull() & F.col("d").isNotNull())
+                   .groupBy("msisdn", "d").agg(F.sum("data_volume").alias("v")))
+    return (per_day.groupBy("msisdn", F.date_trunc("week", F.col("d")).cast("date").alias("week_start"))
+                   .agg(F.sum("v").cast("bigint").alias("data_volume"), F.count(F.lit(1)).alias("active_days")))
+
+
+DATA_USAGE_WEEKLY_SQL = """
+WITH r AS (SELECT trim(msisdn, ' ') AS msisdn, data_volume,
+                  CAST(try_strptime(CASE WHEN regexp_full_match(day, '[0-9]{8}') THEN day END, '%Y%m%d') AS DATE) AS d
+           FROM data_traffic)
+SELECT msisdn, CAST(date_trunc('week', d) AS DATE) AS week_start, CAST(SUM(data_volume) AS BIGINT) AS data_volume,
+       COUNT(DISTINCT d) AS active_days
+FROM r WHERE msisdn IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2
+"""
