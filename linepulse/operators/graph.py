@@ -29,58 +29,68 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return saved
 
 
-def _adjacency(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+def _joined_to_own_minimum(edges: DataFrame, mins: DataFrame) -> DataFrame:
+    """Join edges with a minimum for each node ``u``.
+
+    The minima are stored first: Spark splits the edges of a busy node over several tasks
+    when both sides are plain tables, but not when one side is an aggregate of the other.
+    """
+    return edges.join(reliable_checkpoint(mins), "u")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    adj = _adjacency(edges)
-    mins = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (adj.where(F.col("v") > F.col("u")).join(mins, "u")
-               .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+    """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
+    adjacent = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    mins = adjacent.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (_joined_to_own_minimum(adjacent.where(F.col("v") > F.col("u")), mins)
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    adj = _adjacency(edges).where(F.col("v") < F.col("u"))
-    mins = adj.groupBy("u").agg(F.min("v").alias("m"))
-    leaves = adj.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centers = mins.select("u", F.col("m").alias("v"))
-    return leaves.unionByName(centers).where(F.col("u") != F.col("v")).distinct()
+    """Link a node and its smaller neighbours to the smallest of them."""
+    mins = edges.groupBy("u").agg(F.min("v").alias("m"))
+    leaves = _joined_to_own_minimum(edges, mins).select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+    return leaves.where(F.col("u") != F.col("v")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no node is both the larger end of one edge and the smaller end of another."""
-    leaves = edges.select(F.col("u").alias("n")).distinct()
-    centers = edges.select(F.col("v").alias("n")).distinct()
-    return leaves.join(centers, "n", "left_semi").limit(1).count() == 0
+    """True when every node has one parent at most and no parent has one."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("parents"), F.lit(0).alias("children")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("parents"), F.lit(1).alias("children")))
+    roles = ends.groupBy("node").agg(F.sum("parents").alias("parents"), F.max("children").alias("children"))
+    return roles.where((F.col("parents") > 1) | ((F.col("parents") > 0) & (F.col("children") > 0))).isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 200) -> DataFrame:
     """Label every node on an edge with the smallest node of its connected group.
 
-    Returns ``(node, component, size)``.  Edges are undirected; self-loops only add the
+    Returns ``(node, component)``.  Edges are undirected; self-loops only add the
     node.  Needs a reliable checkpoint folder on the session.
     """
     raw = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
-    nodes = raw.select(F.col("a").alias("node")).unionByName(raw.select(F.col("b").alias("node"))).distinct()
-    current = (raw.where(F.col("a") != F.col("b"))
-                  .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                  .distinct())
-    current = reliable_checkpoint(current)
+    current = reliable_checkpoint(raw.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    alone = current.where(F.col("u") == F.col("v")).select(F.col("u").alias("node"))
+    current = current.where(F.col("u") != F.col("v"))
     for rounds in range(max_rounds):
-        current = reliable_checkpoint(_small_star(_large_star(current)))
         if _is_star_forest(current):
-            log.info("connected components: %d rounds", rounds + 1)
+            log.info("connected components: %d rounds", rounds)
             break
+        current = reliable_checkpoint(_small_star(reliable_checkpoint(_large_star(current))))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    labelled = (nodes.join(labels, "node", "left")
-                     .withColumn("component", F.coalesce(F.col("component"), F.col("node"))))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("node", "component", "size")
+    members = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    roots = current.select(F.col("v").alias("node")).unionByName(alone)
+    # a self-loop on a linked node gives it a second, larger label
+    return (members.unionByName(roots.withColumn("component", F.col("node")))
+                   .groupBy("node").agg(F.min("component").alias("component")))
+
+
+def component_sizes(labels: DataFrame) -> DataFrame:
+    """Add to ``(node, component)`` the number of nodes in the component, as ``size``."""
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(reliable_checkpoint(sizes), "component").select("node", "component", "size")
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str | None = None,

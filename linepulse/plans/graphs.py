@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linepulse.config import DEFAULT_DEBUT, DEFAULT_FIN, ensure_checkpoint_dir
 from linepulse.functions.cleaning import trim_spaces
-from linepulse.operators.graph import connected_components, pagerank
+from linepulse.operators.graph import component_sizes, connected_components, pagerank, reliable_checkpoint
 from linepulse.plans.traffic import VOICE_COLUMNS, outgoing_voice_rows
 from linepulse.sources.store import Store
 from linepulse.sources.tables import Tables
@@ -32,7 +32,7 @@ def call_graph_components(spark: SparkSession, source_dir: str, debut: str = DEF
     """Connected groups of numbers in the undirected call graph, named by their smallest number."""
     _prepare(spark, source_dir)
     edges = call_edges(spark, source_dir, debut, fin).distinct()
-    return connected_components(edges).select(F.col("node").alias("number"), "component", "size")
+    return component_sizes(connected_components(edges)).select(F.col("node").alias("number"), "component", "size")
 
 
 def call_graph_pagerank(spark: SparkSession, source_dir: str, debut: str = DEFAULT_DEBUT, fin: str = DEFAULT_FIN,
@@ -55,10 +55,10 @@ def shared_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     stars = []
     for attribute in ("numero_piece", "equipment_identity"):
         holders = subs.where(F.col(attribute).isNotNull() & F.col("msisdn").isNotNull()).select(attribute, "msisdn")
-        hubs = holders.groupBy(attribute).agg(F.min("msisdn").alias("hub"))
+        hubs = reliable_checkpoint(holders.groupBy(attribute).agg(F.min("msisdn").alias("hub")))
         stars.append(holders.join(hubs, attribute).select(F.col("msisdn").alias("src"), F.col("hub").alias("dst")))
     edges = reduce(DataFrame.unionByName, stars).distinct()
-    groups = connected_components(edges).select(F.col("node").alias("msisdn"), "component", "size")
+    groups = component_sizes(connected_components(edges)).select(F.col("node").alias("msisdn"), "component", "size")
     joined = lines.join(groups, "msisdn", "left")
     return joined.select("msisdn", F.coalesce(F.col("component"), F.col("msisdn")).alias("group_id"),
                          F.coalesce(F.col("size"), F.lit(1)).cast("bigint").alias("group_size"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from linepulse.operators.graph import connected_components, pagerank
+from linepulse.operators.graph import component_sizes, connected_components, pagerank
 from linepulse.plans import cohorts, graphs, learning, traffic, recharges
 from linepulse.sources.store import Store
 from tests.conftest import duck, rows_of
@@ -52,7 +52,7 @@ def test_components_small_graph(spark):
     pairs = [("a", "b"), ("b", "c"), ("c", "d"), ("x", "y"), ("h", "s1"), ("h", "s2"), ("h", "s3"), ("z", "z"),
              ("d", "a"), ("m", "n")]
     edges = spark.createDataFrame(pairs, "src string, dst string")
-    got = {r[0]: (r[1], r[2]) for r in connected_components(edges).collect()}
+    got = {r[0]: (r[1], r[2]) for r in component_sizes(connected_components(edges)).collect()}
     assert got == union_find_groups(pairs + [("z", "z")])
 
 
