@@ -52,7 +52,7 @@ def _templates(paths: DataFrame) -> DataFrame:
     """Add ``template`` to rows of ``host``, ``path``, ``pages``, ``labelled`` and ``blocked``."""
     totals = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
     parts = F.split(F.expr("ltrim('/', path)"), "/", MAX_DEPTH)
-    tree = paths.withColumn("parts", parts).withColumn("template", F.lit(""))
+    tree = saved(paths.withColumn("parts", parts).withColumn("template", F.lit("")), "paths")
     depth = tree.agg(F.max(F.size("parts"))).first()[0] or 0
     for level in range(depth):
         tree = tree.withColumn("part", F.get("parts", F.lit(level)))
