@@ -10,10 +10,12 @@ fragments, so every document falls into segments, one for each fragment.
   n-grams and a passage that many documents quote brings few of them together.
 * **Counting.** For a pair of candidates, each fragment counts the n-grams that both
   segments hold; the partial counts are summed by pair.
-* **Groups.** Documents with the same set form a class and are compared once.  In a bucket
-  of classes with a shared segment, a few pivots are compared with all others, and only
-  classes that are not yet connected go on to the next, larger set of pivots.  A large
-  group of near copies thus costs a few comparisons for each document, not one for each pair.
+* **Groups.** Documents with the same set form a class and are compared once.  Of the classes
+  that share a segment, the one with the commonest segments, often the original of many copies,
+  is compared with all others first.  Only classes that this leaves unconnected are compared
+  with the rest, so close copies cost one comparison each, not one for each pair.  Sketches of
+  the sets, in which each n-gram flips one bit, show at least how many n-grams differ; pairs
+  with too many are dropped before their n-grams are counted.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.scratch import join_ids, saved
@@ -34,8 +36,8 @@ from linepulse.operators.graph import connected_components
 LEVEL_RATIO = 1.5
 # Partial overlaps are counted in so many fragments.
 FRAGMENTS = 8
-# Pivots of each bucket grow by this factor from step to step.
-PIVOT_GROWTH = 8
+# 64-bit numbers in the sketch of a set.
+SKETCH = 8
 
 
 def _level_tops() -> list[int]:
@@ -109,66 +111,69 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, n_shingles long, key long, segments array<long>")
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits, each of which says whether an odd number of n-grams falls on it."""
+    places = np.bincount((mixed(grams) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH)
+    return np.packbits(places & 1).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether two sets can be similar enough, by their sizes and sketches."""
+    different = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH))
+    return different * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+
+
 def _fragments(docs: DataFrame, words: int) -> DataFrame:
-    """``(key, size, fragment, grams)``: the whole sets, cut by the global order."""
+    """``(key, size, sketch, fragments)``: the whole sets, cut by the global order."""
     bounds = np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 sets = [ngram_set(value.as_py(), words) for value in batch.column(1).slice(start, 256)]
-                parts = [part for grams in sets for part in np.split(grams.view(np.int64), np.searchsorted(grams, bounds))]
+                parts = [np.split(grams.view(np.int64), np.searchsorted(grams, bounds)) for grams in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_key(grams) for grams in sets for _ in range(FRAGMENTS)], pa.int64()),
-                     pa.array([grams.size for grams in sets for _ in range(FRAGMENTS)], pa.int64()),
-                     pa.array([*range(FRAGMENTS)] * len(sets), pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
-                    ["key", "size", "fragment", "grams"])
-    return docs.mapInArrow(cut, "key long, size long, fragment int, grams array<long>")
+                    [pa.array(map(_set_key, sets), pa.int64()), pa.array([grams.size for grams in sets], pa.int64()),
+                     pa.array(map(_sketch, sets), pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.list_(pa.int64())))], ["key", "size", "sketch", "fragments"])
+    return docs.mapInArrow(cut, "key long, size long, sketch array<long>, fragments array<array<long>>")
 
 
-def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar enough, by partial overlaps summed over the fragments."""
-    left = fragments.select(F.col("key").alias("a"), F.col("size").alias("size_a"), "fragment",
-                            F.col("grams").alias("grams_a"))
-    right = fragments.select(F.col("key").alias("b"), F.col("size").alias("size_b"), "fragment",
-                             F.col("grams").alias("grams_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
-        "a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"),
-        F.size(F.array_intersect("grams_a", "grams_b")).cast("long").alias("common"))
-    totals = partial.groupBy("a", "b").agg(F.first("sizes").alias("sizes"), F.sum("common").alias("common"))
-    return totals.where(F.col("common") * (100 + percent) >= F.col("sizes") * percent).select("a", "b")
-
-
-def _connected(members: DataFrame, fragments: DataFrame, percent: int) -> DataFrame | None:
+    left, right = (sets.select(F.col("key").alias(side), F.col("size").alias(f"size_{side}"),
+                               F.col("fragments").alias(f"fragments_{side}")) for side in "ab")
+    partial = F.zip_with("fragments_a", "fragments_b", lambda a, b: F.size(F.array_intersect(a, b)))
+    common = F.aggregate(partial, F.lit(0), lambda total, part: total + part)
+    return pairs.join(left, "a").join(right, "b").where(
+        common * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
+
+
+def _connected(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(key, root)`` for every class that is linked with another."""
-    largest = members.groupBy("segment").count().agg(F.max("count")).first()[0]
-    if largest is None:
-        return None
-    roots, links, pivots, before = None, None, 1, 0
-    in_bucket = Window.partitionBy("segment").orderBy("key")
-    while before < largest - 1:
-        first = saved(members.withColumn("place", F.row_number().over(in_bucket)).where(F.col("place") <= pivots)
-                             .where(F.col("place") > before).select("segment", F.col("key").alias("a")), "pivots")
-        pairs = first.join(members.withColumnRenamed("key", "b"), "segment").where("a < b").select("a", "b").distinct()
-        if roots is not None:  # classes that are connected already need no comparison
-            of = [roots.select(F.col("key").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"]
-            pairs = (pairs.join(of[0], "a", "left").join(of[1], "b", "left")
-                          .where(~F.coalesce(F.col("root_a") == F.col("root_b"), F.lit(False))).select("a", "b"))
-        found = saved(_links(saved(pairs, "pairs"), fragments, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        roots = saved(connected_components(links, "a", "b").select(F.col("node").alias("key"),
-                                                                   F.col("component").alias("root")), "roots")
-        # a bucket stays open while its classes lie in several components
-        labelled = members.join(roots, "key", "left").select(
-            "segment", "key", F.coalesce("root", "key").alias("root"))
-        open_buckets = saved(labelled.groupBy("segment").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("lo"),
-                                                             F.max("root").alias("hi"))
-                                     .where((F.col("lo") != F.col("hi")) & (F.col("size") > pivots + 1))
-                                     .select("segment", "size"), "open")
-        largest = open_buckets.agg(F.max("size")).first()[0] or 0
-        members = members.join(open_buckets.select("segment"), "segment")
-        before, pivots = pivots, pivots * PIVOT_GROWTH
-    return roots
+    sizes = saved(members.groupBy("segment").agg(F.count(F.lit(1)).alias("size")), "sizes")
+    common = saved(members.join(sizes, "segment").groupBy("key").agg(F.avg("size").alias("common")), "common")
+    first = F.max(F.struct("common", "key"))["key"]
+    hubs = saved(members.join(common, "key").groupBy("segment").agg(first.alias("hub")), "hubs")
+    pairs = members.join(hubs, "segment").where("key != hub").select(F.col("hub").alias("a"), F.col("key").alias("b"))
+    links = saved(_links(saved(pairs.distinct(), "pairs"), sets, percent), "links")
+    roots = saved(_roots(links), "roots")
+
+    labelled = members.join(roots, "key", "left").join(sets.select("key", "size", "sketch"), "key").withColumn(
+        "root", F.coalesce("root", "key"))
+    of_hubs = hubs.join(roots.withColumnRenamed("key", "hub"), "hub", "left").select(
+        "segment", "hub", F.coalesce("root", "hub").alias("hub_root"))
+    rest = saved(labelled.join(of_hubs, "segment").where("key != hub").select(
+        "segment", "key", "root", "size", "sketch", (F.col("root") != F.col("hub_root")).alias("apart")), "rest")
+    apart, others = (rows.select("segment", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "root", "size", "sketch", "apart")))
+                     for rows, side in ((rest.where("apart"), "a"), (rest, "b")))
+    pairs = apart.join(others, "segment").where("root_a != root_b and (key_a < key_b or not apart_b)").where(_may_link(percent))
+    pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    more = saved(_links(saved(pairs, "pairs"), sets, percent), "links")
+    return saved(_roots(links.unionByName(more)), "roots")
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links, "a", "b").select(F.col("node").alias("key"), F.col("component").alias("root"))
 
 
 def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -194,16 +199,11 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     members = saved(segments.join(shared, "segment").distinct(), "members")
     wanted = saved(members.select("key").distinct().join(classes, "key")
                           .select(F.col("class_id").alias("doc_id")), "wanted")
-    fragments = saved(_fragments(join_ids(docs, wanted, "left_semi"), words).dropDuplicates(["key", "fragment"]),
-                      "fragments")
-    roots = _connected(members, fragments, percent)
-    if roots is None:
-        labels = classes.withColumn("component_id", F.col("class_id"))
-    else:
-        labelled = classes.join(roots, "key", "left")
-        smallest = labelled.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("class_id").alias("component_id"))
-        labels = labelled.join(smallest, "root", "left").select(
-            "key", "class_id", F.coalesce("component_id", "class_id").alias("component_id"))
+    whole = saved(_fragments(join_ids(docs, wanted, "left_semi").dropDuplicates(["doc_id"]), words), "whole")
+    labelled = classes.join(_connected(members, whole, percent), "key", "left")
+    smallest = saved(labelled.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("class_id").alias("component_id")), "smallest")
+    labels = labelled.join(smallest, "root", "left").select(
+        "key", "class_id", F.coalesce("component_id", "class_id").alias("component_id"))
     return sets.join(saved(labels, "labels"), "key", "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("component_id", "doc_id").alias("component_id"))
