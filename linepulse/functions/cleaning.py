@@ -20,8 +20,12 @@ def trim_spaces(c) -> Column:
 
 
 def as_number(c) -> Column:
-    """Read a possibly padded text as a double; anything that is not a number gives NULL."""
-    return trim_spaces(c).try_cast("double")
+    """Read a possibly padded decimal number as a double; anything else gives NULL.
+
+    A bare cast also reads ``NaN``, ``Infinity``, ``2d`` and hexadecimal numbers.
+    """
+    text = trim_spaces(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def in_period(day_col, debut: str, fin: str) -> Column:

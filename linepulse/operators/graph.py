@@ -151,5 +151,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str |
         dangling_mass = stats["dm"] or 0.0
         if stats["diff"] < tol:
             break
+    else:
+        raise RuntimeError(f"pagerank did not converge in {max_iter} iterations")
     log.info("pagerank: %d iterations, last L1 change %.3g", step, stats["diff"])
     return ranks.select("node", "rank")

@@ -17,8 +17,8 @@ from linepulse.config import key_secret, source_tag
 from linepulse.functions.cleaning import normalize_msisdn, strip_all_decimal_suffixes, trim_spaces
 from linepulse.functions.masking import (java_string_hash, mask_after_first_word, mask_middle_segment,
                                          mask_prefix, show_last_n)
-from linepulse.operators.gaps import previous_time, seconds_between
-from linepulse.operators.surrogate import build_key_map, extend_key_map
+from linepulse.operators.gaps import previous_time
+from linepulse.operators.surrogate import build_key_map, extend_key_map, new_keys
 from linepulse.sources.store import Store
 from linepulse.sources.tables import Tables, require_columns
 
@@ -138,9 +138,14 @@ def update_key_map(store: Store, interactions: DataFrame, secret: str, report: b
 
 
 def stored_key_map(store: Store, interactions: DataFrame, secret: str) -> DataFrame:
-    """The stored key map; built from ``interactions`` only when none is stored yet."""
+    """The stored key map; built from ``interactions`` only when none is stored yet.
+
+    Extracts never add ids to a stored map, so callers that it lacks are an error.
+    """
     if not store.exists(KEY_MAP):
         update_key_map(store, interactions, secret, report=False)
+    elif not new_keys(store.read(KEY_MAP), interactions, "phonenumber").isEmpty():
+        raise RuntimeError("the stored care key map lacks some callers: run care_key_map first")
     return store.read(KEY_MAP)
 
 
@@ -203,18 +208,22 @@ def care_nightly_run(spark: SparkSession, source_dir: str, enriched_day: str = "
 
     After each step a row (run id, table, rows) is appended to the run log; a restarted
     run skips logged steps, and an existing key map is extended, never rebuilt, so ids
-    stay the same.  The default run id names the source folder and the snapshot days, so
-    each night's export is its own run.  Returns ``table_name, row_count`` for the five
+    stay the same.  A run with all steps logged is finished; the next call starts a new
+    one.  The default run id names the source folder and the snapshot days.  Returns ``table_name, row_count`` for the five
     tables.
     """
     store = store or Store.for_source(spark, source_dir)
     secret = key_secret(spark, secret)
     run_id = run_id or f"care-{source_tag(source_dir)}-{enriched_day}-{profile_day}"
     log_name = "care_nightly_run_log"
-    done = {}
+    done, base, number = {}, run_id, 1
     if store.exists(log_name):
-        for r in store.read(log_name).where(F.col("run_id") == run_id).collect():
-            done[r["table_name"]] = r["row_count"]
+        logged = store.read(log_name).where(F.substring_index("run_id", "#", 1) == base)
+        number = logged.agg(F.max(F.substring_index("run_id", "#", -1).cast("int"))).first()[0] or 1
+        done = {r["table_name"]: r["row_count"] for r in logged.where(F.col("run_id") == f"{base}#{number}").collect()}
+        if len(done) == len(NIGHTLY_STEPS):
+            done, number = {}, number + 1
+    run_id = f"{base}#{number}"
 
     def step(name: str, produce: Callable[[], int]) -> None:
         if name in done:
@@ -256,9 +265,8 @@ def key_map_incremental(spark: SparkSession, source_dir: str, cutoff: str = "202
     early = build_care_interactions(cases.where(F.col("day") < F.lit(cutoff)), links, calls)
     store.overwrite(build_key_map(early, "phonenumber", "phonenumber_h", secret), name, report=False)
     everything = build_care_interactions(cases, links, calls)
-    for _ in range(2):  # the second merge must find nothing new
-        store.append(extend_key_map(store.read(name), everything, "phonenumber", "phonenumber_h", secret), name,
-                     report=False)
+    store.append(extend_key_map(store.read(name), everything, "phonenumber", "phonenumber_h", secret), name,
+                 report=False)
     return store.read(name)
 
 
@@ -302,7 +310,7 @@ def repeat_care_callers(spark: SparkSession, source_dir: str, window_hours: int
     rows = (calls.select(normalize_msisdn("phonenumber").alias("phonenumber"), "actualstart", "activityid")
                  .where(F.col("phonenumber").isNotNull() & F.col("actualstart").isNotNull()))
     with_prev = previous_time(rows, "phonenumber", "actualstart", "activityid", out="prev")
-    repeat = F.col("prev").isNotNull() & (seconds_between("prev", "actualstart") <= F.lit(window_hours * 3600))
+    repeat = F.col("prev").isNotNull() & (F.timestamp_diff("MICROSECOND", F.col("prev"), F.col("actualstart")) <= F.lit(window_hours * 3_600_000_000))
     return (with_prev.groupBy("phonenumber")
                      .agg(F.count(F.lit(1)).alias("n_calls"), F.count(F.when(repeat, F.lit(1))).alias("n_repeat"))
                      .where(F.col("n_repeat") >= 1))
@@ -395,7 +403,7 @@ m AS (SELECT CASE WHEN regexp_full_match(b, '221[0-9]{9}') THEN substr(b, 4) ELS
 g AS (SELECT phonenumber, actualstart,
              lag(actualstart) OVER (PARTITION BY phonenumber ORDER BY actualstart, activityid) AS prev FROM m)
 SELECT phonenumber, COUNT(*) AS n_calls,
-       COUNT(*) FILTER (WHERE prev IS NOT NULL AND epoch(actualstart) - epoch(prev) <= 168 * 3600) AS n_repeat
+       COUNT(*) FILTER (WHERE prev IS NOT NULL AND epoch_us(actualstart) - epoch_us(prev) <= 168 * 3600000000) AS n_repeat
 FROM g GROUP BY 1 HAVING n_repeat >= 1
 """
 

@@ -30,18 +30,22 @@ def build_cohort_month(line_months: DataFrame, cohort: DataFrame, year: str, mon
     return rows.join(cohort, "msisdn").withColumn("msisdn", F.col("msisdn_h").cast("string"))
 
 
-def cohort_active_4g(spark: SparkSession, source_dir: str, year: str = "2024", month: str = "04") -> DataFrame:
-    """The cohort's 4G activity flag for one month, keyed by the cohort surrogate."""
+def cohort_active_4g(spark: SparkSession, source_dir: str, year: str = "2024", month: str = "04",
+                     store: Store | None = None) -> DataFrame:
+    """The cohort's 4G activity flag for one month, keyed by the cohort surrogate, as a stored table."""
+    store = store or Store.for_source(spark, source_dir)
     rows = _line_months(spark, source_dir, "msisdn", "year", "month", "parc_actif_4g")
-    return build_cohort_month(rows, _cohort(spark, source_dir), year, month).select(
-        "msisdn", "parc_actif_4g", "year", "month")
+    return store.save(build_cohort_month(rows, _cohort(spark, source_dir), year, month).select(
+        "msisdn", "parc_actif_4g", "year", "month"), "cohort_active_4g")
 
 
-def cohort_wallet_grade(spark: SparkSession, source_dir: str, year: str = "2024", month: str = "03") -> DataFrame:
-    """Wallet grade of the cohort's active or suspended accounts for one month."""
+def cohort_wallet_grade(spark: SparkSession, source_dir: str, year: str = "2024", month: str = "03",
+                        store: Store | None = None) -> DataFrame:
+    """Wallet grade of the cohort's active or suspended accounts for one month, as a stored table."""
+    store = store or Store.for_source(spark, source_dir)
     rows = _line_months(spark, source_dir, "msisdn", "year", "month", "user_grade_name", "account_status")
-    return build_cohort_month(rows, _cohort(spark, source_dir), year, month, ACTIVE_STATUSES).select(
-        "msisdn", "user_grade_name")
+    return store.save(build_cohort_month(rows, _cohort(spark, source_dir), year, month, ACTIVE_STATUSES).select(
+        "msisdn", "user_grade_name"), "cohort_wallet_grade")
 
 
 def build_cohort_monthly_panel(line_months: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -174,8 +174,10 @@ def stream_voice_with_watermark(spark: SparkSession, source_dir: str, max_delay_
     """Outgoing voice per event date and network, accepting records up to ``max_delay_days``
     after their call date; later arrivals are dropped and counted in a side table.
 
-    The event-time watermark lets Spark drop the state of finished dates.  With records
-    arriving in load-day order, an on-time record is never behind the watermark.
+    The watermark lets Spark drop the state of finished dates.  It follows the earlier of
+    call date and load day, so a call dated in the future doesn't push it ahead, and it is a
+    day wider than the limit, as Spark also drops what lies right on it.  With records
+    arriving in load-day order, an on-time record is never behind it.
     """
     store = _store(spark, source_dir, store)
     name = "stream_voice_with_watermark"
@@ -184,22 +186,22 @@ def stream_voice_with_watermark(spark: SparkSession, source_dir: str, max_delay_
 
     def per_date(df: DataFrame) -> DataFrame:
         kept = df.where(on_time & is_outgoing_voice())
-        return (kept.groupBy("event_day", trim_spaces("op_called_msisdn").alias("op_called_msisdn"))
-                    .agg(F.count(F.lit(1)).alias("records"), F.sum(as_number("nombre")).alias("calls"))
-                    .select(F.to_date("event_day").alias("event_date"), "op_called_msisdn", "records", "calls"))
+        return (kept.groupBy("seen_day", F.to_date("event_time").alias("event_date"),
+                             trim_spaces("op_called_msisdn").alias("op_called_msisdn"))
+                    .agg(F.count(F.lit(1)).alias("records"), F.sum(as_number("nombre")).alias("calls")))
 
-    def with_event_day(df: DataFrame) -> DataFrame:
-        # midnight of the call date: a TIMESTAMP the watermark can follow, one group per date
-        return df.withColumn("event_day", F.to_date("event_time").cast("timestamp"))
+    def with_seen_day(df: DataFrame) -> DataFrame:
+        return df.withColumn("seen_day", F.least(F.to_date("event_time"), day_to_date("day")).cast("timestamp"))
 
-    stream = with_event_day(read_stream(spark, path, VOICE_TRAFFIC, max_files_per_trigger))
-    watermarked = stream.withWatermark("event_day", f"{max_delay_days} days")
+    stream = with_seen_day(read_stream(spark, path, VOICE_TRAFFIC, max_files_per_trigger))
+    watermarked = stream.withWatermark("seen_day", f"{max_delay_days + 1} days")
     run_until_caught_up(per_date(watermarked), store, name)
     late = read_stream(spark, path, VOICE_TRAFFIC, max_files_per_trigger).where(~on_time | on_time.isNull())
     run_until_caught_up(late.groupBy("day").agg(F.count(F.lit(1)).alias("late_rows")), store,
                         f"{name}_late", mode="update")
-    empty = per_date(with_event_day(spark.createDataFrame([], VOICE_TRAFFIC)))
-    return current_state(store, name, ["event_date", "op_called_msisdn"], ["records", "calls"], empty)
+    empty = per_date(with_seen_day(spark.createDataFrame([], VOICE_TRAFFIC)))
+    current = current_state(store, name, ["seen_day", "event_date", "op_called_msisdn"], ["records", "calls"], empty)
+    return current.groupBy("event_date", "op_called_msisdn").agg(F.sum("records").alias("records"), F.sum("calls").alias("calls"))
 
 
 def stream_dedup_voice(spark: SparkSession, source_dir: str, store: Store | None = None,

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 INPUT_TABLES = ("subscribers", "voice_traffic", "data_traffic", "locations", "recharges", "contracts",
-                "client_snapshots", "cohort_keys", "line_months", "care_cases", "care_calls", "case_links")
+                "client_snapshots", "cohort_keys", "line_months", "care_cases", "care_calls", "case_links", "sim_profiles")
 
 
 def data_root() -> str:
