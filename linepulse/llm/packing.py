@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 # Padding that a piece may leave of its share before it is cut, as a part of the share.
 LOOSE = 1 / 64
 # Tokens of so many words are kept in memory.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
+ENDINGS = (".", ",", ";", ":", "!", "?")
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                    ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 PIECE_DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -38,8 +39,14 @@ class WordTokens(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = b"".join(i.to_bytes(4, "little") for i in ids)
+        if word[-1:] in ENDINGS and word[-2:-1].isalpha():  # a mark after a letter is a token of its own
+            found = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word != word.lower():  # the vocabulary has small letters only
+            found = self[word.lower()]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = b"".join(i.to_bytes(4, "little") for i in ids)
+        self[word] = found
         return found
 
     def of(self, text: str | None) -> bytes:
