@@ -1,7 +1,7 @@
 """Find toxic passages as the segments of a text that score highest.
 
 Words get a score from labelled documents: the log of how much more often toxic ones hold
-them, with a Dirichlet prior, less ``CAUTION`` standard errors.  Words without a positive score
+them, with a Dirichlet prior, less ``CAUTION`` standard errors.  Words without a clear score
 cost a little, repeated ones too.  One scan finds every maximal segment of a text, that is,
 passages whose total can't be raised by making them longer or shorter.  The best totals of clean
 texts follow an extreme-value distribution.  It says how likely such a total is by chance, and
@@ -27,6 +27,8 @@ FIT_DOCUMENTS = 20_000
 LEXICON_WORDS = 50_000
 PRIOR = 0.5
 CAUTION = 2.0
+# Lower scores are left out: words of a language or topic that is slightly more often toxic would add up.
+LEAST_SCORE = 1.0
 OTHER_WORD = -0.05
 # A text whose best passage this share of clean texts reaches by chance scores 0.5.
 CHANCE = 0.002
@@ -112,7 +114,7 @@ def _distinct_words(texts: pd.Series) -> pd.Series:
 def _word_scores(counts: DataFrame, toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> dict[str, float]:
     odds = F.log((toxic + PRIOR) / (n_toxic + 2 * PRIOR)) - F.log((clean + PRIOR) / (n_clean + 2 * PRIOR))
     error = F.sqrt(1 / (toxic + PRIOR) + 1 / (clean + PRIOR))
-    scored = counts.select("word", (odds - CAUTION * error).alias("score")).where("score > 0")
+    scored = counts.select("word", (odds - CAUTION * error).alias("score")).where(F.col("score") >= LEAST_SCORE)
     return {row.word: row.score for row in scored.orderBy(F.desc("score"), "word").limit(LEXICON_WORDS).collect()}
 
 
