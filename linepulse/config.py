@@ -30,7 +30,7 @@ OUTGOING = "SORTANT"
 VOICE = "VOIX"
 
 # Secret mixed into key digests so surrogate order reveals nothing about the clear keys.
-# Deployments set ``spark.linepulse.key.secret``; the fallback only keeps tests repeatable.
+# Clusters must set ``spark.linepulse.key.secret``; local sessions fall back to a fixed text.
 KEY_SECRET_CONF = "spark.linepulse.key.secret"
 DEFAULT_KEY_SECRET = "linepulse-default-secret"
 
@@ -40,7 +40,10 @@ STORE_CONF = "spark.linepulse.store.dir"
 def key_secret(spark: SparkSession, secret: str | None = None) -> str:
     if secret is not None:
         return secret
-    return spark.conf.get(KEY_SECRET_CONF, DEFAULT_KEY_SECRET)
+    configured = spark.conf.get(KEY_SECRET_CONF, None)
+    if configured is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {KEY_SECRET_CONF}: surrogate keys on a cluster need a secret of their own")
+    return configured or DEFAULT_KEY_SECRET
 
 
 def _slug(path: str) -> str:

@@ -88,7 +88,7 @@ def multisim_classifier(spark: SparkSession, source_dir: str, store: Store | Non
     stored with the model.  Returns ``msisdn, score, predicted``.
     """
     store = store or Store.for_source(spark, source_dir)
-    features = subscriber_features(spark, source_dir)
+    features = store.save(subscriber_features(spark, source_dir), "multisim_classifier_features")
     train = features.where(~is_held_out() & F.col("label").isNotNull())
     pipeline = Pipeline(stages=_feature_stages() + [GBTClassifier(labelCol="label", featuresCol="features",
                                                                    maxIter=40, maxDepth=4, seed=seed)])
@@ -122,6 +122,7 @@ def subscriber_segments(spark: SparkSession, source_dir: str, k: int = 6, seed:
     # heavy-tailed volumes on a log scale, so a few very busy lines do not form segments alone
     for c in SEGMENT_NUMERIC[:7]:
         data = data.withColumn(c, F.log1p(F.greatest(F.col(c), F.lit(0.0))))
+    data = store.save(data.select("msisdn", *SEGMENT_NUMERIC), "subscriber_segments_features")
     assembler = VectorAssembler(inputCols=list(SEGMENT_NUMERIC), outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")

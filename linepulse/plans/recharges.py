@@ -91,20 +91,13 @@ def build_recharge_summary(recharges: DataFrame, debut: str, fin: str) -> DataFr
         F.sum("amount").over(line).cast("bigint").alias("montant_recharge"),
         F.max("last_day").over(line).alias("last_recharge_day"),
         F.sum("all_rows").over(line).cast("bigint").alias("frequence_recharge"))
-    kept = rolled.where((F.col("top_rows") > 0) & (F.col("period_rows") == F.col("top_rows")))
-    return _null_key_single_row(kept, F.col("msisdn").isNotNull())
-
-
-def _null_key_single_row(kept: DataFrame, known) -> DataFrame:
-    """Lines keep one row per tied market; the NULL key keeps one row with the amount only."""
-    with_market = kept.where(known).select("msisdn", "montant_recharge", "marche", "last_recharge_day",
-                                           "frequence_recharge")
-    null_key = (kept.where(~known).groupBy("msisdn")
-                    .agg(F.first("montant_recharge").alias("montant_recharge"))
-                    .select("msisdn", "montant_recharge", F.lit(None).cast("string").alias("marche"),
-                            F.lit(None).cast("string").alias("last_recharge_day"),
-                            F.lit(None).cast("bigint").alias("frequence_recharge")))
-    return with_market.unionByName(null_key)
+    tied = rolled.where((F.col("top_rows") > 0) & (F.col("period_rows") == F.col("top_rows")))
+    # top-ups without a number are no line: they keep one row with the amount only
+    known = F.col("msisdn").isNotNull()
+    return (tied.withColumn("__pos", F.row_number().over(line.orderBy("marche")))
+                .where(known | (F.col("__pos") == 1))
+                .select("msisdn", "montant_recharge",
+                        *(F.when(known, F.col(c)).alias(c) for c in ("marche", "last_recharge_day", "frequence_recharge"))))
 
 
 def recharge_summary(spark: SparkSession, source_dir: str, debut: str = DEFAULT_DEBUT,
@@ -113,6 +106,29 @@ def recharge_summary(spark: SparkSession, source_dir: str, debut: str = DEFAULT_
     return build_recharge_summary(_recharges(spark, source_dir), debut, fin)
 
 
+def topup_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines by month of their first top-up: how many still top up in each month since, and how much.
+
+    Months without any top-up of a cohort are listed with zeros.  Top-ups without a number or a valid
+    day are left out.
+    """
+    month = F.substring("day", 1, 6)
+    per_line = (_recharges(spark, source_dir).where(F.col("msisdn").isNotNull() & day_to_date("day").isNotNull())
+                .groupBy("msisdn", month.alias("month")).agg(F.sum("montant").alias("amount")))
+    seen = (per_line.withColumn("first_month", F.min("month").over(Window.partitionBy("msisdn")))
+            .groupBy("first_month", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("amount").alias("amount")))
+    # one row per cohort from here on
+    cohorts = (seen.groupBy("first_month").agg(F.max("month").alias("last_month"),
+                                               F.max(F.when(F.col("month") == F.col("first_month"), F.col("active"))).alias("lines"))
+               .withColumn("last_month", F.max("last_month").over(Window.partitionBy())))
+    start, end = (F.to_date(F.concat(c, F.lit("01")), "yyyyMMdd") for c in ("first_month", "last_month"))
+    months = cohorts.select("first_month", "lines", F.explode(F.sequence(start, end, F.expr("interval 1 month"))).alias("month"))
+    active = F.coalesce("active", F.lit(0).cast("bigint"))
+    return (months.withColumn("month", F.date_format("month", "yyyyMM")).join(seen, ["first_month", "month"], "left")
+            .select("first_month", "month", "lines", active.alias("active"), (active / F.col("lines")).alias("rate"),
+                    F.coalesce("amount", F.lit(0).cast("bigint")).alias("amount")))
+
+
 def recharge_daily_average(spark: SparkSession, source_dir: str, debut: str = DEFAULT_DEBUT,
                            fin: str = DEFAULT_FIN) -> DataFrame:
     """Mean top-up amount and number of top-ups per line, market and day."""
@@ -225,3 +241,16 @@ SELECT a.msisdn, strftime(a.m, '%Y%m') AS month, a.topups, a.amount, b.topups AS
        b.amount AS prev_amount, a.topups - coalesce(b.topups, 0) AS topups_change
 FROM m a LEFT JOIN m b ON a.msisdn = b.msisdn AND b.m = a.m - INTERVAL 1 MONTH
 """
+
+TOPUP_RETENTION_SQL = """
+WITH r AS (SELECT msisdn, substr(day, 1, 6) AS month, montant FROM recharges
+           WHERE msisdn IS NOT NULL AND regexp_full_match(day, '[0-9]{8}') AND try_strptime(day, '%Y%m%d') IS NOT NULL),
+f AS (SELECT msisdn, MIN(month) AS first_month FROM r GROUP BY 1),
+c AS (SELECT first_month, COUNT(*) AS lines FROM f GROUP BY 1),
+m AS (SELECT strftime(unnest(generate_series(strptime((SELECT MIN(month) FROM r), '%Y%m'),
+                                             strptime((SELECT MAX(month) FROM r), '%Y%m'), INTERVAL 1 MONTH)), '%Y%m') AS month),
+x AS (SELECT first_month, month, COUNT(DISTINCT msisdn) AS active, SUM(montant) AS amount FROM r JOIN f USING (msisdn) GROUP BY 1, 2)
+SELECT c.first_month, m.month, c.lines, coalesce(x.active, 0) AS active, coalesce(x.active, 0) / c.lines AS rate,
+       CAST(coalesce(x.amount, 0) AS BIGINT) AS amount
+FROM c JOIN m ON m.month >= c.first_month LEFT JOIN x ON x.first_month = c.first_month AND x.month = m.month
+"""

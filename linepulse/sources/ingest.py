@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from linepulse.functions.cleaning import as_number, day_to_date, trim_spaces
 from linepulse.sources.schemas import DECLARED, VOICE_TRAFFIC
@@ -40,69 +39,34 @@ def voice_rejection_reason() -> F.Column:
     )
 
 
-VOICE_LOAD = "voice_traffic_load"
-
-
-def _load_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row unchanged, with its trimmed and typed values, its reason and status."""
-    reason = voice_rejection_reason()
-    return raw.select(
-        *raw.columns,
-        trim_spaces("caller_msisdn").alias("clean_caller_msisdn"),
-        trim_spaces("op_called_msisdn").alias("clean_op_called_msisdn"),
-        trim_spaces("destination").alias("clean_destination"),
-        as_number("nombre").alias("nombre_value"), as_number("dureeappel").alias("dureeappel_value"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"))
-
-
-def voice_load_schema() -> StructType:
-    """Columns of the call-record load table (partition values keep their text type)."""
-    extra = [StructField(n, StringType()) for n in ("clean_caller_msisdn", "clean_op_called_msisdn",
-                                                     "clean_destination")]
-    extra += [StructField(n, DoubleType()) for n in ("nombre_value", "dureeappel_value")]
-    extra += [StructField("reason", StringType()), StructField("status", StringType())]
-    return StructType(list(VOICE_TRAFFIC.fields) + extra)
-
-
-def clean_voice_traffic(store: Store, load_schema=None) -> DataFrame:
-    """Accepted call records: trimmed texts, numeric counts, partitioned by load day."""
-    rows = store.read(VOICE_LOAD, load_schema or voice_load_schema()).where(F.col("status") == "accepted")
-    return rows.select(
-        F.col("clean_caller_msisdn").alias("caller_msisdn"), "equipment_identity",
-        F.col("clean_op_called_msisdn").alias("op_called_msisdn"), F.col("nombre_value").alias("nombre"),
-        F.col("dureeappel_value").alias("dureeappel"), F.col("clean_destination").alias("destination"),
-        "traffic_direction", "traffic_type", "event_time", "day")
-
-
-def quarantined_voice_traffic(store: Store, load_schema=None) -> DataFrame:
-    """Rejected call records, unchanged, with the reason."""
-    rows = store.read(VOICE_LOAD, load_schema or voice_load_schema()).where(F.col("status") == "rejected")
-    return rows.select(*VOICE_TRAFFIC.names, "reason")
+VOICE_CLEAN = "voice_traffic_clean"
+VOICE_QUARANTINE = "voice_traffic_quarantine"
 
 
 def ingest_voice_traffic(spark: SparkSession, source_dir: str, store: Store | None = None,
                          source_path: str | None = None) -> DataFrame:
     """Load call records with typed counts; store accepted rows by load day, quarantine the rest.
 
-    One pass over the input writes one load table partitioned by ``status`` and ``day``:
-    accepted rows under ``status=accepted`` (read through ``clean_voice_traffic``), rejected
-    rows, unchanged and with their reason, under ``status=rejected`` (read through
-    ``quarantined_voice_traffic``).  Returns the accepted rows.  Raises if accepted plus
-    rejected differs from the rows read.
+    Accepted rows, trimmed and typed, go to ``voice_traffic_clean``, partitioned by day; the number
+    of files of a day follows its size.  Rejected rows go to ``voice_traffic_quarantine``, unchanged
+    and with their reason.  Returns the accepted rows.  Raises if accepted plus rejected differs
+    from the rows read.
     """
     store = store or Store.for_source(spark, source_dir)
     raw = read_declared(spark, source_path or table_path(source_dir, "voice_traffic"), VOICE_TRAFFIC,
                         "voice_traffic")
-    rows = _load_rows(raw)
-    store.overwrite(rows, VOICE_LOAD, partition_by=["status", "day"], report=False)
-    accepted_df = clean_voice_traffic(store, rows.schema)
-    accepted = accepted_df.count()
-    rejected = quarantined_voice_traffic(store, rows.schema).count()
+    checked = raw.withColumn("reason", voice_rejection_reason())
+    rejected = store.overwrite(checked.where(F.col("reason").isNotNull()), VOICE_QUARANTINE)
+    clean = checked.where(F.col("reason").isNull()).select(
+        trim_spaces("caller_msisdn").alias("caller_msisdn"), "equipment_identity",
+        trim_spaces("op_called_msisdn").alias("op_called_msisdn"), as_number("nombre").alias("nombre"),
+        as_number("dureeappel").alias("dureeappel"), trim_spaces("destination").alias("destination"),
+        "traffic_direction", "traffic_type", "event_time", "day")
+    accepted = store.overwrite(clean.hint("rebalance", "day"), VOICE_CLEAN, partition_by=["day"])
     read = raw.count()
     if accepted + rejected != read:
         raise RuntimeError(f"voice_traffic: {accepted} accepted + {rejected} rejected != {read} read")
-    return accepted_df
+    return store.read(VOICE_CLEAN, clean.schema).select(*clean.columns)
 
 
 def _id_checks(df: DataFrame, ids) -> DataFrame:
@@ -156,10 +120,11 @@ def standard_load_days() -> list[str]:
 def load_day(spark: SparkSession, voice: DataFrame, store: Store, name: str, day: str) -> int:
     """Replace the stored rows of one load day with that day's source rows.
 
-    Dynamic partition overwrite touches only ``day=<day>``; rerunning the same day, or
-    rerunning after a stop in the middle of it, leaves exactly one copy of its rows.
+    Only the partition ``day=<day>`` is written, also when the source has no rows for it; rerunning
+    the same day, or rerunning after a stop in the middle of it, leaves exactly one copy of its
+    rows.  Returns their number.
     """
-    return store.overwrite_partitions(voice.where(F.col("day") == F.lit(day)), name, partition_by=["day"])
+    return store.overwrite(voice.where(F.col("day") == F.lit(day)).drop("day"), f"{name}/day={day}")
 
 
 def daily_traffic_append(spark: SparkSession, source_dir: str, days=None, store: Store | None = None,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.errors import AnalysisException
 
 from linepulse.config import store_root
@@ -67,7 +67,7 @@ class Store:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self._put(writer, name, dynamic)
         if not report:
             return -1
         rows = self.read(name).count()
@@ -75,6 +75,9 @@ class Store:
         log.info("%s now holds %d rows", self.path(name), rows)
         return rows
 
+    def _put(self, writer: DataFrameWriter, name: str, dynamic: bool) -> None:
+        writer.parquet(self.path(name))
+
     def overwrite(self, df: DataFrame, name: str, partition_by=None,
                   codec: str = DEFAULT_CODEC, num_files: int | None = None, report: bool = True) -> int:
         """Replace the whole table; returns the number of rows it now holds.
@@ -103,3 +106,26 @@ class Store:
         """Overwrite ``name`` with ``df`` and return the stored table (counted only on request)."""
         self._write(df, name, "overwrite", partition_by, codec, dynamic=False, report=report)
         return self.read(name, df.schema if partition_by else None).select(*df.columns)
+
+
+class CatalogStore(Store):
+    """A store whose tables belong to a database of the session's catalog and go by their names there."""
+
+    def __init__(self, spark: SparkSession, root: str, database: str):
+        super().__init__(spark, root)
+        self.database = database
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+    def table_name(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.table_name(name))
+
+    def read(self, name: str, schema=None) -> DataFrame:
+        return self.spark.read.table(self.table_name(name))
+
+    def _put(self, writer: DataFrameWriter, name: str, dynamic: bool) -> None:
+        if dynamic:
+            raise ValueError("catalog tables are replaced as a whole or appended to")
+        writer.option("path", self.path(name)).format("parquet").saveAsTable(self.table_name(name))

@@ -1,6 +1,7 @@
 """Input tables.
 
-Each input is one Parquet table in a source folder, named ``<folder>/<table>.parquet``.
+Each input is one Parquet table in a source folder, named ``<folder>/<table>.parquet``.  With
+the source ``catalog:`` or ``catalog:<database>``, inputs are the catalog's tables and views of that name.
 Jobs ask for the columns they read; a missing column fails at once with the table and
 column named, before any Spark job runs.  Selecting only those columns lets Spark prune
 the scan to them.
@@ -11,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+CATALOG = "catalog:"
+
+
 class MissingColumnsError(ValueError):
     """An input table lacks columns a job reads."""
 
@@ -30,7 +34,10 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str, columns=None) -> DataFrame:
     """Read one input table, keeping only ``columns`` when given (after checking them)."""
-    df = spark.read.parquet(table_path(source_dir, name))
+    if source_dir.startswith(CATALOG):
+        df = spark.read.table(".".join(filter(None, (source_dir.removeprefix(CATALOG), name))))
+    else:
+        df = spark.read.parquet(table_path(source_dir, name))
     if columns:
         require_columns(df, columns, name)
         df = df.select(*columns)

@@ -205,26 +205,16 @@ def stream_voice_with_watermark(spark: SparkSession, source_dir: str, max_delay_
 
 
 def stream_dedup_voice(spark: SparkSession, source_dir: str, store: Store | None = None,
-                       source_path: str | None = None, max_files_per_trigger: int | None = None,
-                       state_horizon: str | None = None) -> DataFrame:
+                       source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct call record exactly once, appended as it first arrives.
 
-    By default the state keeps every record seen (use a RocksDB state store for large
-    histories).  With ``state_horizon`` (for example ``"7 days"``) the state forgets
-    records whose call time is that far behind the latest call seen; a copy arriving
-    later than that is then dropped as late instead of being checked.
+    The state keeps every record seen; use a RocksDB state store for large histories.
     """
     store = _store(spark, source_dir, store)
     name = "stream_dedup_voice"
     stream = read_stream(spark, source_path or table_path(source_dir, "voice_traffic"), VOICE_TRAFFIC,
                          max_files_per_trigger)
-    if state_horizon:
-        stream = (stream.withColumn("__event_ts", F.col("event_time").cast("timestamp"))
-                        .withWatermark("__event_ts", state_horizon)
-                        .dropDuplicates(VOICE_TRAFFIC.names + ["__event_ts"]).drop("__event_ts"))
-    else:
-        stream = stream.dropDuplicates()
-    run_until_caught_up(stream, store, name, mode="append")
+    run_until_caught_up(stream.dropDuplicates(), store, name, mode="append")
     empty = spark.createDataFrame([], VOICE_TRAFFIC)
     return read_batches(store, name, empty).select(*VOICE_TRAFFIC.names)
 
@@ -235,15 +225,11 @@ STREAM_INTERACTION_COLUMNS = ("IncidentId", "Record2Id", "activityid", "phonenum
 
 def stream_care_interactions(spark: SparkSession, source_dir: str, store: Store | None = None,
                              calls_path: str | None = None, links_path: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             state_horizon: str | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Care interactions appended as calls and links arrive, in either order.
 
     A stream-stream inner join keeps unmatched calls and links in state until their
-    partner arrives; cases are a static table joined to each new match.  By default
-    nothing is forgotten.  With ``state_horizon`` (for example ``"30 days"``) a link only
-    matches a call modified within that time of the link's creation, and both sides'
-    state is dropped once the event-time watermarks pass that bound.
+    partner arrives, however late; cases are a static table joined to each new match.
     """
     store = _store(spark, source_dir, store)
     name = "stream_care_interactions"
@@ -252,21 +238,14 @@ def stream_care_interactions(spark: SparkSession, source_dir: str, store: Store
     cases = spark.read.schema(CARE_CASES).parquet(table_path(source_dir, "care_cases")).select("IncidentId",
                                                                                                 "TicketNumber")
 
-    def interactions(c: DataFrame, l: DataFrame, k: DataFrame, horizon: str | None) -> DataFrame:
-        left = l.select("Record1Id", "Record2Id", "createdon", F.col("createdon").cast("timestamp").alias("__lt"))
-        right = c.select("activityid", "phonenumber", "actualstart",
-                         F.col("modifiedon").cast("timestamp").alias("__ct"))
-        condition = F.col("Record2Id") == F.col("activityid")
-        if horizon:
-            left, right = left.withWatermark("__lt", horizon), right.withWatermark("__ct", horizon)
-            bound = F.expr(f"INTERVAL {horizon}")
-            condition = condition & F.col("__ct").between(F.col("__lt") - bound, F.col("__lt") + bound)
-        matched = left.join(right, condition)
-        return (matched.join(k, F.col("Record1Id") == F.col("IncidentId"))
+    def interactions(c: DataFrame, l: DataFrame) -> DataFrame:
+        matched = (l.select("Record1Id", "Record2Id", "createdon")
+                    .join(c.select("activityid", "phonenumber", "actualstart"), F.col("Record2Id") == F.col("activityid")))
+        return (matched.join(cases, F.col("Record1Id") == F.col("IncidentId"))
                        .select(*STREAM_INTERACTION_COLUMNS))
 
-    run_until_caught_up(interactions(calls, links, cases, state_horizon), store, name, mode="append")
-    empty = interactions(spark.createDataFrame([], CARE_CALLS), spark.createDataFrame([], CASE_LINKS), cases, None)
+    run_until_caught_up(interactions(calls, links), store, name, mode="append")
+    empty = interactions(spark.createDataFrame([], CARE_CALLS), spark.createDataFrame([], CASE_LINKS))
     return read_batches(store, name, empty).select(*STREAM_INTERACTION_COLUMNS)
 
 

@@ -28,6 +28,7 @@ CASES = [
     (recharges.recharge_daily_average, recharges.RECHARGE_DAILY_AVERAGE_SQL),
     (recharges.recharge_intervals, recharges.RECHARGE_INTERVALS_SQL),
     (recharges.topup_trend, recharges.TOPUP_TREND_SQL),
+    (recharges.topup_retention, recharges.TOPUP_RETENTION_SQL),
     (traffic.handset_changes, traffic.HANDSET_CHANGES_SQL),
     (traffic.data_usage_weekly, traffic.DATA_USAGE_WEEKLY_SQL),
     (traffic.approx_distinct_destinations_per_caller, traffic.APPROX_DISTINCT_DESTINATIONS_PER_CALLER_SQL),

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from linepulse.plans import care, clients, cohorts, export, quality
-from tests.conftest import check_against_sql
+from linepulse.sources.store import Store
+from tests.conftest import assert_same_rows, check_against_sql, rows_of
 
 CASES = [
     (clients.client_demographics, clients.CLIENT_DEMOGRAPHICS_SQL),
@@ -43,25 +45,23 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
     check_against_sql(job(spark, source), source, sql)
 
 
-def test_snapshot_history_upserts_new_days(spark, sf001, scratch_dir):
-    from pyspark.sql import functions as F
-    from linepulse.sources.store import Store
-    from tests.conftest import assert_same_rows, rows_of
-    store = Store(spark, scratch_dir)
+def test_snapshot_history_follows_new_late_and_changed_days(spark, sf001, scratch_dir):
+    store = Store(spark, f"{scratch_dir}/store")
     snaps = spark.read.parquet(f"{sf001}/client_snapshots.parquet")
-    first_two = clients.build_snapshot_history(snaps.where(F.col("day") <= "20240430"))
-    store.overwrite(first_two, "snapshot_history/asof=20240430")
-    got = clients.snapshot_history(spark, sf001, store=store)
-    assert_same_rows(rows_of(got), rows_of(clients.build_snapshot_history(snaps)))
-    assert clients._history_versions(store) == ["20240430", "20240630"]
-    again = clients.snapshot_history(spark, sf001, store=store)
-    assert_same_rows(rows_of(again), rows_of(got))
+    arrivals = [["20240430"], ["20240430", "20240531"], ["20240331", "20240430", "20240531"]]
+    for i, days in enumerate(arrivals):
+        snaps.where(F.col("day").isin(days)).write.parquet(f"{scratch_dir}/{i}/client_snapshots.parquet")
+    changed = F.when(F.col("day") == "20240430", F.lit("PRO")).otherwise(F.col("segment_marche"))
+    snaps.withColumn("segment_marche", changed).write.parquet(f"{scratch_dir}/3/client_snapshots.parquet")
+    for i in (0, 1, 2, 3, 3):
+        source = f"{scratch_dir}/{i}"
+        fresh = clients.build_snapshot_history(spark.read.parquet(f"{source}/client_snapshots.parquet"))
+        assert_same_rows(rows_of(clients.snapshot_history(spark, source, store=store)), rows_of(fresh))
 
 
 def test_repeat_callers_count_wall_clock_hours_in_any_time_zone(spark, sf001):
     spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
     try:
-        from tests.conftest import check_against_sql
         check_against_sql(care.repeat_care_callers(spark, sf001), sf001, care.REPEAT_CARE_CALLERS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -109,20 +109,3 @@ def test_stream_care_interactions_any_arrival_order(spark, sf001, scratch_dir):
                                         calls_path=calls, links_path=links, max_files_per_trigger=1)
     want = care.build_care_interactions(*care.care_inputs(spark, sf001)).select(*jobs.STREAM_INTERACTION_COLUMNS)
     assert_same_rows(rows_of(got), rows_of(want))
-
-
-def test_stream_horizons_keep_results_when_data_is_timely(spark, sf001, scratch_dir):
-    calls = os.path.join(scratch_dir, "calls")
-    links = os.path.join(scratch_dir, "links")
-    split_files(os.path.join(sf001, "care_calls.parquet"), calls, 2, seed=3)
-    split_files(os.path.join(sf001, "case_links.parquet"), links, 2, seed=4)
-    got = jobs.stream_care_interactions(spark, sf001, store=Store(spark, os.path.join(scratch_dir, "s")),
-                                        calls_path=calls, links_path=links, max_files_per_trigger=1,
-                                        state_horizon="3650 days")
-    want = care.build_care_interactions(*care.care_inputs(spark, sf001)).select(*jobs.STREAM_INTERACTION_COLUMNS)
-    assert_same_rows(rows_of(got), rows_of(want))
-    voice = os.path.join(scratch_dir, "voice")
-    split_files(os.path.join(sf001, "voice_traffic.parquet"), voice, 3, seed=5)
-    dedup = jobs.stream_dedup_voice(spark, sf001, store=Store(spark, os.path.join(scratch_dir, "d")),
-                                    source_path=voice, max_files_per_trigger=1, state_horizon="3650 days")
-    assert_same_rows(rows_of(dedup), rows_of(spark.read.parquet(os.path.join(sf001, "voice_traffic.parquet")).distinct()))
