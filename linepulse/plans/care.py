@@ -8,9 +8,10 @@ keeps its id forever.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.config import key_secret, source_tag
@@ -542,3 +543,56 @@ SELECT I.kib_MotifName, I.year || I.month AS case_month, COUNT(*) AS cases,
        COUNT(*) FILTER (WHERE pc.calls = 1) / COUNT(*) AS single_call_share
 FROM care_cases I LEFT JOIN pc ON I.IncidentId = pc.IncidentId GROUP BY 1, 2
 """
+
+
+def care_case_context(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
+    """What was known of the customer on the day of each care case.
+
+    Everything is reduced to one row per customer and day first, so a number with very many
+    cases has a short history; the cases are then joined to that stored table.
+    """
+    store = store or Store.for_source(spark, source_dir)
+    t = Tables(spark, source_dir)
+    customer = lambda column: trim_spaces(column).alias("customer")
+    cases = t.get("care_cases", "IncidentId", "kib_numromobile", "day").select("IncidentId", customer("kib_numromobile"), "day")
+    client = F.struct("segment_marche", "region_30j", "formule_dmgp")
+    events = [
+        cases.groupBy("customer", "day").agg(F.count(F.lit(1)).alias("cases")),
+        t.get("client_snapshots", "msisdn", "day", "segment_marche", "region_30j", "formule_dmgp")
+         .groupBy(customer("msisdn"), "day").agg(F.min(client).alias("client")),
+        t.get("recharges", "msisdn", "day", "montant")
+         .groupBy(customer("msisdn"), "day").agg(F.struct(F.sum("montant").alias("amount")).alias("topup")),
+        t.get("contracts", "nd", "date_debut_engagement")
+         .select(customer("nd"), F.col("date_debut_engagement").alias("day"), F.lit(True).alias("contract")).distinct(),
+    ]
+    days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events).where("customer is not null and day is not null")
+    so_far = Window.partitionBy("customer").orderBy("day")  # up to and including all rows of the day
+    latest = lambda event, value: F.last(F.when(F.col(event).isNotNull(), value), ignorenulls=True).over(so_far)
+    known = store.save(days.select(
+        "customer", "day", "cases",
+        latest("client", F.struct("day", "client.segment_marche", "client.region_30j", "client.formule_dmgp")).alias("snapshot"),
+        latest("topup", F.struct("day", "topup.amount")).alias("topup"), latest("contract", F.col("day")).alias("contract_start"),
+        (F.sum("cases").over(so_far) - F.col("cases")).alias("earlier_cases")).where("cases is not null"), "care_customer_days")
+    return cases.join(known, ["customer", "day"], "left").select(
+        "IncidentId", F.col("snapshot.day").alias("snapshot_day"), "snapshot.segment_marche", "snapshot.region_30j",
+        "snapshot.formule_dmgp", F.col("topup.day").alias("last_topup_day"), F.col("topup.amount").alias("last_topup_amount"),
+        "contract_start", F.coalesce("earlier_cases", F.lit(0).cast("bigint")).alias("earlier_cases"))
+
+
+CARE_CASE_CONTEXT_SQL = """
+WITH c AS (SELECT IncidentId, trim(kib_numromobile, ' ') AS n, day FROM care_cases),
+s AS (SELECT c.IncidentId, x.day, x.segment_marche, x.region_30j, x.formule_dmgp,
+             row_number() OVER (PARTITION BY c.IncidentId ORDER BY x.day DESC, x.segment_marche NULLS FIRST,
+                                x.region_30j NULLS FIRST, x.formule_dmgp NULLS FIRST) AS pos
+      FROM c JOIN client_snapshots x ON trim(x.msisdn, ' ') = c.n AND x.day <= c.day),
+d AS (SELECT trim(msisdn, ' ') AS n, day, SUM(montant) AS amount FROM recharges GROUP BY 1, 2),
+r AS (SELECT c.IncidentId, d.day, d.amount, row_number() OVER (PARTITION BY c.IncidentId ORDER BY d.day DESC) AS pos
+      FROM c JOIN d ON d.n = c.n AND d.day <= c.day),
+k AS (SELECT c.IncidentId, MAX(x.date_debut_engagement) AS start
+      FROM c JOIN contracts x ON trim(x.nd, ' ') = c.n AND x.date_debut_engagement <= c.day GROUP BY 1),
+e AS (SELECT c.IncidentId, COUNT(*) AS earlier FROM c JOIN c AS o ON o.n = c.n AND o.day < c.day GROUP BY 1)
+SELECT c.IncidentId, s.day AS snapshot_day, s.segment_marche, s.region_30j, s.formule_dmgp, r.day AS last_topup_day,
+       CAST(r.amount AS BIGINT) AS last_topup_amount, k.start AS contract_start, coalesce(e.earlier, 0) AS earlier_cases
+FROM c LEFT JOIN s ON s.IncidentId = c.IncidentId AND s.pos = 1 LEFT JOIN r ON r.IncidentId = c.IncidentId AND r.pos = 1
+LEFT JOIN k ON k.IncidentId = c.IncidentId LEFT JOIN e ON e.IncidentId = c.IncidentId
+"""

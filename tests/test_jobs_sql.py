@@ -16,6 +16,8 @@ CASES = [
     (clients.snapshot_history, clients.SNAPSHOT_HISTORY_SQL),
     (clients.identity_line_counts, clients.IDENTITY_LINE_COUNTS_SQL),
     (clients.last_activity, clients.LAST_ACTIVITY_SQL),
+    (clients.client_counts_k_anonymous, clients.CLIENT_COUNTS_K_ANONYMOUS_SQL),
+    (care.care_case_context, care.CARE_CASE_CONTEXT_SQL),
     (care.care_interactions, care.CARE_INTERACTIONS_SQL),
     (care.mask_show_last_n, care.MASK_SHOW_LAST_N_SQL),
     (care.mask_hash, care.MASK_HASH_SQL),
