@@ -9,7 +9,10 @@ hardly shrinks is new and random, so it is reported as ``novel``.
 
 from __future__ import annotations
 
+import random
 import re
+from functools import lru_cache
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pandas as pd
 import zstandard
@@ -32,8 +35,10 @@ _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{5,}")
 REACH, AROUND = 48, 512
 # Common identifiers that prime the compressor.
 IDENTIFIERS = 4096
-# Compressed bytes for each character from which a string counts as random.
+# A string counts as random from this share of the compressed size of a random one with its length and alphabet.
 NOVELTY = 0.8
+_ALPHABETS = (digits, digits + "abcdef", digits + "ABCDEF", ascii_lowercase, ascii_uppercase, ascii_uppercase + "234567",
+              ascii_letters, ascii_letters + digits, ascii_letters + digits + "+/_=-")
 
 Span = tuple[str, int, int]
 
@@ -59,11 +64,27 @@ def _near_sensitive_words(text: str | None):
             yield m.end(), m.end() + REACH
 
 
+def _compressed_size(value: str, primer: bytes) -> int:
+    primed = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False, write_checksum=False)
+    return len(compressor.compress(value.encode())) - len(compressor.compress(b""))
+
+
+@lru_cache(maxsize=4096)
+def _random_size(alphabet: str, length: int) -> int:
+    return _compressed_size("".join(random.Random(length).choices(alphabet, k=length)), b"")
+
+
+def _is_random(value: str, primer: bytes) -> bool:
+    alphabet = next(a for a in _ALPHABETS if set(value) <= set(a))
+    return _compressed_size(value, primer) >= NOVELTY * _random_size(alphabet, len(value))
+
+
 def novel_spans(text: str | None, identifiers: bytes, taken: list[Span]) -> list[Span]:
     """Strings near sensitive words that hardly compress and don't overlap those already ``taken``."""
     found, after = [], 0
     for start, end in _near_sensitive_words(text):
-        for m in _CANDIDATE.finditer(text, max(start, after), end + AROUND):
+        for m in _CANDIDATE.finditer(text, max(start, after)):
             if m.start() > end:
                 break
             after = m.end()
@@ -71,11 +92,7 @@ def novel_spans(text: str | None, identifiers: bytes, taken: list[Span]) -> list
             if value.isalpha() or value.isdigit() or any(a < m.end() and m.start() < b for _, a, b in taken):
                 continue
             around = text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
-            primer = zstandard.ZstdCompressionDict(identifiers + around.encode("utf-8", "replace"),
-                                                   dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            compressor = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False, write_checksum=False)
-            cost = len(compressor.compress(value.encode())) - len(compressor.compress(b""))
-            if cost >= NOVELTY * len(value):
+            if _is_random(value, identifiers + around.encode("utf-8", "replace")):
                 found.append(("novel", m.start(), m.end()))
     return found
 

@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -17,7 +18,7 @@ from linepulse.llm import queries
 from linepulse.llm.lm_scoring import score_texts
 from linepulse.llm.ngram_join import ngram_components, shared_segments
 from linepulse.llm.personal_data import masked, personal_data
-from linepulse.llm.secret_spans import common_identifiers, secret_spans
+from linepulse.llm.secret_spans import common_identifiers, novel_spans, pattern_spans, secret_spans
 from linepulse.llm.toxic_passages import fit_lexicon, maximal_segments, toxicity
 from linepulse.sources.tables import read_table
 
@@ -65,6 +66,20 @@ def test_random_strings_near_sensitive_words_are_secrets(spark, odd_documents, n
     assert find(odd_documents).count() == odd_documents.count() and find(no_documents).count() == 0
 
 
+def random_string(letters, size):
+    """A made-up secret."""
+    return "".join(random.Random(size).choices(letters, k=size))
+
+
+def novel(text, identifiers=b""):
+    return [text[start:end] for _, start, end in novel_spans(text, identifiers, pattern_spans(text))]
+
+
+def test_long_secrets_are_found_to_their_end():
+    secret = random_string(string.ascii_letters + string.digits + "+/", 1600)
+    assert novel(f"private key {secret} and more") == [secret]
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
