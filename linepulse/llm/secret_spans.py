@@ -2,8 +2,8 @@
 
 Passwords after an assignment, access keys and long hexadecimal strings are found by
 pattern.  Other strings near a word such as ``key`` or ``auth`` are compressed with
-zstandard, primed with the text around them and the identifiers that are common near
-such words in all documents.  Names and paths shrink to a few bytes there; a string that
+zstandard, primed with the text around them and the identifiers and long words that
+are common in all documents with such words.  Names and paths shrink to a few bytes there; a string that
 hardly shrinks is new and random, so it is reported as ``novel``.
 """
 
@@ -89,7 +89,7 @@ def novel_spans(text: str | None, identifiers: bytes, taken: list[Span]) -> list
                 break
             after = m.end()
             value = m[0]
-            if value.isalpha() or value.isdigit() or any(a < m.end() and m.start() < b for _, a, b in taken):
+            if any(a < m.end() and m.start() < b for _, a, b in taken):
                 continue
             around = text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
             if _is_random(value, identifiers + around.encode("utf-8", "replace")):
@@ -98,15 +98,14 @@ def novel_spans(text: str | None, identifiers: bytes, taken: list[Span]) -> list
 
 
 @F.pandas_udf(ArrayType(StringType()))
-def _identifiers_near(texts: pd.Series) -> pd.Series:
-    return pd.Series([sorted({name for start, end in _near_sensitive_words(text)
-                              for name in _IDENTIFIER.findall(text, max(0, start - AROUND), end + AROUND)})
+def _identifiers(texts: pd.Series) -> pd.Series:
+    return pd.Series([sorted(set(_IDENTIFIER.findall(text))) if text and _SENSITIVE.search(text) else []
                       for text in texts], dtype=object)
 
 
 def common_identifiers(docs: DataFrame) -> bytes:
-    """The names found near sensitive words in most documents, the commonest last (nearest to what is compressed)."""
-    names = docs.select(F.explode(_identifiers_near("text")).alias("name")).groupBy("name").count()
+    """The names and long words in most documents with a sensitive word, the commonest last (nearest to what is compressed)."""
+    names = docs.select(F.explode(_identifiers("text")).alias("name")).groupBy("name").count()
     rows = names.where("count > 1").orderBy(F.desc("count"), "name").limit(IDENTIFIERS).collect()
     return " ".join(row.name for row in reversed(rows)).encode() + b" " if rows else b""
 

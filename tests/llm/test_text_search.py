@@ -80,6 +80,13 @@ def test_long_secrets_are_found_to_their_end():
     assert novel(f"private key {secret} and more") == [secret]
 
 
+def test_secrets_of_letters_or_digits_only():
+    letters, numbers = random_string(string.ascii_lowercase, 16), random_string(string.digits, 20)
+    assert novel(f"auth {letters} or key {numbers}") == [letters, numbers]
+    words = b"international organization telecom communications "
+    assert novel("auth by telecommunications, key ------------------------", words) == []
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
