@@ -31,8 +31,11 @@ SENSITIVE = ("key", "secret", "token", "passw", "auth", "credential", "bearer",
 _SENSITIVE = re.compile("|".join(SENSITIVE), re.A | re.I)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{5,}")
-# Characters after a sensitive word in which candidates start, and those around them that prime the compressor.
-REACH, AROUND = 48, 512
+# What may stand between the parts of a string over several lines, and a shorter last line.
+_JOINT = re.compile(r"""(?:[\s"'+,;>|#*]|\\[nr"'])*""")
+_LAST_LINE = re.compile(r"""["'+,\x20]*(?:\r?\n|\\n)[\x20\t"'>|#*]*([A-Za-z0-9+/_=-]{1,15})(?=["',;\x20]*(?:\r?\n|\\n|$))""")
+# Characters on both sides of a candidate that prime the compressor, and in which a sensitive word makes it worth a look.
+AROUND = 512
 # Common identifiers that prime the compressor.
 IDENTIFIERS = 4096
 # A string counts as random from this share of the compressed size of a random one with its length and alphabet.
@@ -56,12 +59,23 @@ def pattern_spans(text: str | None) -> list[Span]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def _near_sensitive_words(text: str | None):
-    """Places in a text from just after sensitive words to where candidates may start."""
+def _near_sensitive_words(text: str | None) -> list[tuple[int, int]]:
+    """Places of the strings with a sensitive word on either side, and of those that adjoin them, such as lines of a key."""
     lower = text.lower() if text else ""
-    if any(word in lower for word in SENSITIVE):
-        for m in _SENSITIVE.finditer(text):
-            yield m.end(), m.end() + REACH
+    words = [m.span() for m in _SENSITIVE.finditer(text)] if any(word in lower for word in SENSITIVE) else []
+    blocks, near, at = [], [], 0
+    for m in _CANDIDATE.finditer(text) if words else ():
+        if blocks and _JOINT.fullmatch(text, blocks[-1][-1][1], m.start()):
+            blocks[-1].append(m.span())
+        else:
+            blocks.append([m.span()])
+    for block in blocks:
+        while at < len(words) and words[at][1] < block[0][0] - AROUND:
+            at += 1
+        if at < len(words) and words[at][0] <= block[-1][1] + AROUND:
+            last = _LAST_LINE.match(text, block[-1][1]) if len(block) > 1 else None
+            near += [*block, last.span(1)] if last else block
+    return near
 
 
 def _compressed_size(value: str, primer: bytes) -> int:
@@ -82,18 +96,13 @@ def _is_random(value: str, primer: bytes) -> bool:
 
 def novel_spans(text: str | None, identifiers: bytes, taken: list[Span]) -> list[Span]:
     """Strings near sensitive words that hardly compress and don't overlap those already ``taken``."""
-    found, after = [], 0
+    found = []
     for start, end in _near_sensitive_words(text):
-        for m in _CANDIDATE.finditer(text, max(start, after)):
-            if m.start() > end:
-                break
-            after = m.end()
-            value = m[0]
-            if any(a < m.end() and m.start() < b for _, a, b in taken):
-                continue
-            around = text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
-            if _is_random(value, identifiers + around.encode("utf-8", "replace")):
-                found.append(("novel", m.start(), m.end()))
+        if any(a < end and start < b for _, a, b in taken):
+            continue
+        around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
+        if _is_random(text[start:end], identifiers + around.encode("utf-8", "replace")):
+            found.append(("novel", start, end))
     return found
 
 

@@ -87,6 +87,16 @@ def test_secrets_of_letters_or_digits_only():
     assert novel("auth by telecommunications, key ------------------------", words) == []
 
 
+def test_secrets_before_their_word_and_over_many_lines():
+    letters = string.ascii_letters + string.digits
+    secret = random_string(letters, 32)
+    assert novel(f'{{"value": "{secret}", "type": "auth"}}') == [secret]
+    assert novel(f"auth {'for the service ' * 10} {secret}") == [secret]
+    lines = [random_string(letters, 64 + i)[:64] for i in range(25)] + ["x9Qa7+w="]
+    key = "\n".join(lines)
+    assert novel(f"-----BEGIN PRIVATE KEY-----\n{key}\n-----END -----") == lines
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
