@@ -2,8 +2,9 @@
 
 Words get a score from labelled documents: the log of how much more often toxic ones hold
 them, with a Dirichlet prior, less ``CAUTION`` standard errors.  Words without a clear score
-cost a little, repeated ones too.  One scan finds every maximal segment of a text, that is,
-passages whose total can't be raised by making them longer or shorter.  The best totals of clean
+cost a little, and so do those that a passage already holds; a later passage scores them again.
+Scans find every maximal segment of a text, that is, passages whose total can't be raised by
+making them longer or shorter.  The best totals of clean
 texts follow an extreme-value distribution.  It says how likely such a total is by chance, and
 this makes the text's score.
 """
@@ -56,32 +57,58 @@ class Lexicon(NamedTuple):
         """About minus the log of the chance that a clean text has a passage with this total; 0 where it is even."""
         return self.scale * (total - self.location) + math.log(CHANCE)
 
-
-def maximal_segments(scored: list[tuple[int, float]], gap: float = OTHER_WORD) -> list[Passage]:
+    def least_total(self) -> float:
+        """The total with even evidence."""
+        return self.location - math.log(CHANCE) / self.scale
+
+
+def _best_segments(scored: list[tuple[int, float]], earlier: list[int], low: int, high: int, gap: float):
+    """Cut items ``low`` to ``high`` where no segment that goes on is worth it; yield each part and its best segment."""
+    # Items where the best segment may start, with its total so far.  A later start counts at least as much of what
+    # follows, so an earlier one stays only while its total is higher.
+    starts: list[tuple[int, float]] = []
+    begin, best = low, None
+    for at in range(low, high):
+        place, score = scored[at]
+        if starts:
+            cost = gap * (place - scored[at - 1][0] - 1)
+            starts = [(start, total + cost) for start, total in starts if total + cost > 0]
+        if not starts:
+            if best:
+                yield begin, at, best
+            begin, best = at, None
+        kept, least = [], 0.0
+        for start, total in ((at, 0.0), *reversed(starts)):
+            total += score if scored[start][0] > earlier[at] else gap
+            if total > least:
+                kept.append((start, total))
+                least = total
+        starts = kept[::-1]
+        if starts:
+            start, total = starts[0]
+            best = max(best or (0.0, 0, 0, 0), (total, scored[start][0] - place, -start, at))
+    if best:
+        yield begin, high, best
+
+
+def maximal_segments(scored: list[tuple[int, float]], gap: float = OTHER_WORD, names: list[str] | None = None,
+                     least: float = 0.0) -> list[Passage]:
     """All maximal segments of a sequence, given the places and scores of some items; others score ``gap``.
 
-    Takes time in proportion to the number of scored items.
+    Items with the same name score once in a segment, then ``gap``.  Segments below ``least`` may be left out, but
+    never the best one.
     """
-    # each open segment: first and last place, total before it and up to its end, last open one with less before it
-    opened: list[tuple[int, int, float, float, int]] = []
-    total, after = 0.0, 0
-    for place, score in scored:
-        total += gap * (place - after)
-        after = place + 1
-        before, total = total, total + score
-        if score <= 0:
-            continue
-        first, low = place, before
-        while True:
-            less = len(opened) - 1
-            while less >= 0 and opened[less][2] >= low:
-                less = opened[less][4]
-            if less < 0 or opened[less][3] >= total:
-                opened.append((first, place, low, total, less))
-                break
-            first, low = opened[less][0], opened[less][2]
-            del opened[less:]
-    return [Passage(first, last, high - low) for first, last, low, high, _ in opened]
+    earlier, last = [], {}
+    for (place, _), name in zip(scored, names or range(len(scored))):
+        earlier.append(last.get(name, -1))
+        last[name] = place
+    found, parts = [], [(0, len(scored))]
+    while parts:
+        for low, high, (total, _, start, end) in _best_segments(scored, earlier, *parts.pop(), gap):
+            found.append(Passage(scored[-start][0], scored[end][0], total))
+            if total >= least:
+                parts += [(low, -start), (end + 1, high)]
+    return sorted(found)
 
 
 def _lower(text: str) -> str:
@@ -94,16 +121,13 @@ def _words(text: str | None) -> list[str]:
     return _WORD.findall(_lower(text)) if text else []
 
 
-def _passages(words: list[str], scores: dict[str, float]) -> list[Passage]:
-    first = {}
-    for place, word in enumerate(words):
-        if word in scores:
-            first.setdefault(word, place)
-    return maximal_segments([(place, scores[word]) for word, place in first.items()])
+def _passages(words: list[str], scores: dict[str, float], least: float) -> list[Passage]:
+    places = [place for place, word in enumerate(words) if word in scores]
+    return maximal_segments([(place, scores[words[place]]) for place in places], names=[words[place] for place in places], least=least)
 
 
 def _best_total(words: list[str], scores: dict[str, float]) -> float:
-    return max((passage.total for passage in _passages(words, scores)), default=0.0)
+    return max((passage.total for passage in _passages(words, scores, math.inf)), default=0.0)
 
 
 @F.pandas_udf(ArrayType(StringType()))
@@ -162,7 +186,7 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
     def judge(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            found = _passages(_words(text), lexicon.scores)
+            found = _passages(_words(text), lexicon.scores, lexicon.least_total())
             evidence = lexicon.evidence(max((p.total for p in found), default=0.0)) if lexicon.scores else math.log(CHANCE)
             beyond = [(p, e) for p in found if (e := lexicon.evidence(p.total)) >= 0]
             spans = [m.span() for m in _WORD.finditer(_lower(text))] if beyond else []

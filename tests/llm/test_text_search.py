@@ -19,7 +19,7 @@ from linepulse.llm.lm_scoring import score_texts
 from linepulse.llm.ngram_join import ngram_components, shared_segments
 from linepulse.llm.personal_data import masked, personal_data
 from linepulse.llm.secret_spans import common_identifiers, novel_spans, pattern_spans, secret_spans
-from linepulse.llm.toxic_passages import fit_lexicon, maximal_segments, toxicity
+from linepulse.llm.toxic_passages import Lexicon, fit_lexicon, maximal_segments, toxicity
 from linepulse.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -159,6 +159,18 @@ def test_segments_are_maximal():
         assert got == split(0, len(full))
 
 
+def test_words_score_again_in_later_passages(spark):
+    from pyspark.sql import functions as F
+    # made-up insults: singly, then densely; twice densely; one of them many times
+    other, insults = " word" * 200, " blork snazzle grumf"
+    texts = [f"blork{other} snazzle{other} grumf{other}{insults}", f"{insults}{other}{insults}", "blork " * 100]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    lexicon = Lexicon(dict.fromkeys(insults.split(), 4.0), 1.0, 1.0)
+    judged = docs.select("doc_id", toxicity(F.col("text"), lexicon).alias("t")).collect()
+    found = {r.doc_id: [texts[r.doc_id][p.start:p.end] for p in r.t.passages] for r in judged}
+    assert found == {0: [insults.strip()], 1: [insults.strip()] * 2, 2: []}
+
+
 def test_toxicity_on_held_out_documents(spark, odd_documents, no_documents):
     # made-up texts: insults are rare words that only toxic texts hold
     draw = random.Random(3)
