@@ -1,8 +1,8 @@
 """Judge page addresses by rules and, where no rule fits, by a tree of path templates.
 
 For each host, the segments of its paths form a tree.  From the top down, a segment that
-few pages share (a number, a title) becomes a wildcard, and so does one whose labels don't
-tell it from its siblings: similar branches merge.  Every path ends in one template, such as
+few pages share (a number, a title) becomes a wildcard unless many of them have labels, and so does
+one whose labels don't tell it from its siblings: similar branches merge.  Every path ends in one template, such as
 ``/de/*``.  A template's share of blocked pages, among those with a label, is smoothed
 towards that of the same path's template over all hosts, and this towards the overall
 share; templates with half or more are rejected.
@@ -12,6 +12,7 @@ Paths are counted first, so a busy host or path costs one row for each task in a
 
 from __future__ import annotations
 
+import itertools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,8 @@ from pyspark.sql import functions as F
 
 from linepulse.llm.scratch import saved
 
-# Levels of a path that the tree tells apart; what lies below them belongs to the last one.
-MAX_DEPTH = 8
-# A segment keeps its name if it has this share of its parent's pages.
-LEAST_SHARE = 0.02
+# A segment can keep its name with so many labelled pages, or with this share of its parent's pages.
+LEAST_LABELLED, LEAST_SHARE = 20, 0.02
 # Branches merge when the labels' shares differ by less than so many standard errors.
 LEAST_DIFFERENCE = 1.96
 # Weight of the wider template, in pages.
@@ -51,26 +50,29 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
 def _templates(paths: DataFrame) -> DataFrame:
     """Add ``template`` to rows of ``host``, ``path``, ``pages``, ``labelled`` and ``blocked``."""
     totals = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
-    parts = F.split(F.expr("ltrim('/', path)"), "/", MAX_DEPTH)
+    parts = F.split(F.expr("ltrim('/', path)"), "/")
     tree = saved(paths.withColumn("parts", parts).withColumn("template", F.lit("")), "paths")
-    depth = tree.agg(F.max(F.size("parts"))).first()[0] or 0
-    for level in range(depth):
+    for level in itertools.count():
         tree = tree.withColumn("part", F.get("parts", F.lit(level)))
         here = tree.where(F.col("part").isNotNull())
-        branches = here.groupBy("host", "template", "part").agg(*totals)
+        branches = saved(here.groupBy("host", "template", "part").agg(*totals), "branches")
         parents = branches.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in
                                                              ("pages", "labelled", "blocked")))
+        if parents.where("all_blocked > 0 and all_blocked < all_labelled").isEmpty():
+            break  # where all labels agree, no segment further down differs from its siblings
         rate = F.col("all_blocked") / F.col("all_labelled")
         others = F.col("all_labelled") - F.col("labelled")
         error = F.sqrt(rate * (1 - rate) * (1 / F.col("labelled") + 1 / others))
         difference = F.abs(F.col("blocked") / F.col("labelled") - (F.col("all_blocked") - F.col("blocked")) / others)
         named = branches.join(parents, ["host", "template"]).where(
-            (F.col("pages") >= LEAST_SHARE * F.col("all_pages")) & (F.col("labelled") > 0) & (others > 0)
+            ((F.col("labelled") >= LEAST_LABELLED) | (F.col("pages") >= LEAST_SHARE * F.col("all_pages")))
+            & (F.col("labelled") > 0) & (others > 0)
             & (difference > LEAST_DIFFERENCE * error)).select("host", "template", "part", F.lit(True).alias("named"))
         step = F.when(F.col("part").isNull(), "").when(F.col("named"), F.concat(F.lit("/"), "part")).otherwise("/*")
-        tree = saved(tree.join(saved(named, "branches"), ["host", "template", "part"], "left")
+        tree = saved(tree.join(saved(named, "named"), ["host", "template", "part"], "left")
                          .withColumn("template", F.concat("template", step)).drop("part", "named"), "paths")
-    return tree.drop("parts")
+    rest = F.expr(f"repeat('/*', size(parts) - {level})")
+    return tree.withColumn("template", F.concat("template", rest)).drop("parts", "part")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -52,6 +52,18 @@ def test_templates_generalise_rules(spark):
     assert judge_urls(pages.limit(0), [Rule("com", "/de/", True)]).count() == 0
 
 
+def test_small_and_deep_sections_keep_their_names(spark):
+    rules = [Rule("wide.com", f"/s{i}/a", i == 7) for i in range(60)]
+    deep = "/1" * 9
+    rules += [Rule("deep.com", f"{deep}/de/a", True), Rule("deep.com", f"{deep}/en/a", False)]
+    urls = [f"http://wide.com/s{i}/a{n}" for i in range(60) for n in range(25)] + ["http://wide.com/s7/b", "http://wide.com/s8/b"]
+    urls += [f"http://deep.com{deep}/{lang}/a{n}" for lang in ("de", "en", "en") for n in range(25)]
+    urls += [f"http://deep.com{deep}/de/b", f"http://deep.com{deep}/en/b"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.host + r.path: r.verdict for r in judge_urls(pages, rules).where("rule is null").collect()}
+    assert got == {"wide.com/s7/b": "block", "wide.com/s8/b": "allow", f"deep.com{deep}/de/b": "block", f"deep.com{deep}/en/b": "allow"}
+
+
 def expected_measures(text):
     words = WORD.findall(text or "")
     runs = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
