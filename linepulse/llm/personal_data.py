@@ -7,8 +7,8 @@ instance.  Patterns and instances form a graph.  A pattern is as good as the sha
 of its occurrences that known instances follow; an instance is known as well as its patterns
 are good.  A few rounds of this let new instances support further patterns.
 
-Everything is a DataFrame expression.  Patterns are counted over all texts, and only those
-with enough seeds take part, so they are few.
+Everything is a DataFrame expression.  Patterns are counted over all texts and stay in a table;
+in every round, those before enough seeds and believed instances take part.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.llm.scratch import saved
+from linepulse.llm.scratch import BROADCAST_IDS, join_ids, saved
 
 SPACE = r"\x20\x09-\x0D"
-# Patterns: at most so many, each before this many different seeds at least, and before known instances
-# in this share of its occurrences.
-PATTERNS, LEAST_SEEDS, LEAST_SHARE = 4096, 10, 0.5
+# A pattern stands before this many different seeds and instances at least, each counted as far as it is believed,
+# and before known ones in this share of its occurrences.
+LEAST_SUPPORT, LEAST_SHARE = 10, 0.5
 ROUNDS = 3
 
 
@@ -102,32 +102,39 @@ def located_data(docs: DataFrame) -> DataFrame:
     return rows.withColumn(NUMBER.name, F.filter(NUMBER.name, apart)).drop("text", "matches")
 
 
-def learn_patterns(docs: DataFrame, located: DataFrame) -> list[str]:
-    """Words after which a number is personal data, learned from all texts."""
+def learn_patterns(docs: DataFrame, located: DataFrame) -> DataFrame:
+    """A table of each ``pattern``, a word after which a number is personal data, learned from all texts."""
     def edges(spans: Column, seed: bool) -> DataFrame:
         return located.select(F.explode(spans).alias("s")).select(
             F.col("s.before").alias("pattern"), F.col("s.value").alias("instance"), F.lit(seed).alias("seed"))
 
     graph = edges(F.concat(*(kind.name for kind in KINDS)), True).unionByName(edges(F.col(NUMBER.name), False))
     graph = saved(graph.where("pattern != ''").groupBy("pattern", "instance", "seed").agg(F.count(F.lit(1)).alias("times")), "graph")
-    seeds = graph.where("seed").groupBy("pattern").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    chosen = saved(seeds.orderBy(F.desc("seeds"), "pattern").limit(PATTERNS).select("pattern"), "patterns")
     words = docs.select(F.explode(F.split(F.lower("text"), f"[{SPACE}]+")).alias("pattern"))
-    occurrences = saved(words.join(F.broadcast(chosen), "pattern").groupBy("pattern").agg(F.count(F.lit(1)).alias("occurrences")), "occurrences")
-    graph = saved(graph.join(F.broadcast(occurrences), "pattern"), "edges")
+    occurrences = words.groupBy("pattern").agg(F.count(F.lit(1)).alias("occurrences"))
+    occurrences = saved(occurrences.join(graph.select("pattern").distinct(), "pattern"), "occurrences")
     known = graph.withColumn("known", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
-        quality = known.groupBy("pattern").agg((F.sum(F.col("times") * F.col("known")) / F.max("occurrences")).alias("quality"))
-        quality = saved(quality, "quality")
+        support = known.groupBy("pattern").agg(F.sum("known").alias("support"), F.sum(F.col("times") * F.col("known")).alias("followed"))
+        quality = saved(support.where(F.col("support") >= LEAST_SUPPORT).join(occurrences, "pattern").select(
+            "pattern", (F.col("followed") / F.col("occurrences")).alias("quality")), "quality")
         doubt = F.sum(F.log1p(-F.least("quality", F.lit(0.999))))
-        instances = graph.where("not seed").join(F.broadcast(quality), "pattern").groupBy("instance").agg((1 - F.exp(doubt)).alias("belief"))
+        instances = join_ids(graph.where("not seed"), quality, "inner", "pattern").groupBy("instance").agg((1 - F.exp(doubt)).alias("belief"))
         known = graph.join(saved(instances, "instances"), "instance", "left").withColumn(
-            "known", F.when(F.col("seed"), 1.0).otherwise(F.col("belief")))
-    return sorted(row.pattern for row in quality.where(F.col("quality") >= LEAST_SHARE).collect())
+            "known", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("belief", F.lit(0.0))))
+    return saved(quality.where(F.col("quality") >= LEAST_SHARE).select("pattern"), "patterns")
 
 
-def _follows(before: Column, patterns: list[str]) -> Column:
-    return before.isin(patterns) if patterns else F.lit(False)
+def _with_patterns(rows: DataFrame, located: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Add ``_patterns``, those that stand before numbers in the document, or null."""
+    before = located.select(F.col("doc_id").alias("_id"), F.explode(F.array_distinct(F.transform(NUMBER.name, lambda s: s["before"]))).alias("pattern"))
+    own = saved(join_ids(before, patterns, "left_semi", "pattern").groupBy("_id").agg(F.collect_set("pattern").alias("_patterns")), "own")
+    own = F.broadcast(own) if own.count() <= BROADCAST_IDS else own
+    return rows.join(own, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+
+
+def _follows(before: Column) -> Column:
+    return F.coalesce(F.array_contains("_patterns", before), F.lit(False))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -139,19 +146,19 @@ def personal_data(docs: DataFrame) -> DataFrame:
     Repeated rows give repeated results.
     """
     located = saved(located_data(docs), "located")
-    patterns = learn_patterns(docs, located)
-    return located.withColumn(NUMBER.name, F.filter(NUMBER.name, lambda s: _follows(s["before"], patterns)))
+    rows = _with_patterns(located, located, learn_patterns(docs, located))
+    return rows.withColumn(NUMBER.name, F.filter(NUMBER.name, lambda s: _follows(s["before"]))).drop("_patterns")
 
 
 def masked(docs: DataFrame) -> DataFrame:
     """The same rows with personal data in ``text`` replaced by its kind in brackets; null texts stay null."""
-    patterns = learn_patterns(docs, saved(located_data(docs), "located"))
-    columns = docs.columns
+    columns, located = docs.columns, saved(located_data(docs), "located")
+    docs = _with_patterns(docs, located, learn_patterns(docs, located))
     for kind in (*KINDS, NUMBER):
         matches, gaps = _parts(F.col("text"), kind)
         docs = docs.withColumn("_matches", matches)
         if kind is NUMBER:
-            personal = lambda match, gap: kind.valid(match) & _follows(_word_before(gap), patterns)
+            personal = lambda match, gap: kind.valid(match) & _follows(_word_before(gap))
         else:
             personal = lambda match, _, valid=kind.valid: valid(match)
         parts = F.zip_with(gaps, "_matches", lambda gap, match: F.concat(gap, F.when(match.isNull(), "").when(

@@ -142,6 +142,16 @@ def test_words_before_seeds_find_other_numbers(spark):
     assert clean[31] == texts[31] and clean[32] is None and masked(docs).columns == docs.columns
 
 
+def test_found_numbers_bring_in_further_words(spark):
+    # made-up phone numbers: "rufnummer" never stands before one with a country code
+    texts = [f"phone: +1 (555) 010-{1000 + i} now" for i in range(30)] + [f"{word} 0171555{100 + i} now" for i in range(20)
+             for word in ("phone:", "rufnummer")] + ["rufnummer 0999888777 now", "order 0999888111 now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.value for s in r.found] for r in personal_data(docs).collect()}
+    assert found[70] == ["0999888777"] and found[71] == []
+    assert {r.doc_id: r.text for r in masked(docs).collect()}[70] == "rufnummer [found] now"
+
+
 def test_segments_are_maximal():
     draw = random.Random(5)
     for _ in range(300):
