@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.llm.scratch import BROADCAST_IDS, join_ids, saved
+from linepulse.llm.scratch import join_ids, saved, sent_if_small
 
 SPACE = r"\x20\x09-\x0D"
 # A pattern stands before this many different seeds and instances at least, each counted as far as it is believed,
@@ -129,8 +129,8 @@ def _with_patterns(rows: DataFrame, located: DataFrame, patterns: DataFrame) ->
     """Add ``_patterns``, those that stand before numbers in the document, or null."""
     before = located.select(F.col("doc_id").alias("_id"), F.explode(F.array_distinct(F.transform(NUMBER.name, lambda s: s["before"]))).alias("pattern"))
     own = saved(join_ids(before, patterns, "left_semi", "pattern").groupBy("_id").agg(F.collect_set("pattern").alias("_patterns")), "own")
-    own = F.broadcast(own) if own.count() <= BROADCAST_IDS else own
-    return rows.join(own, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    words = F.aggregate("_patterns", F.lit(40), lambda total, word: total + F.octet_length(word) + 16)
+    return rows.join(sent_if_small(own, words), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
 
 
 def _follows(before: Column) -> Column:

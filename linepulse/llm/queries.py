@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepulse.llm.fill_in_middle import fill_in_middle, restored
 from linepulse.llm.lm_scoring import score_texts
 from linepulse.llm.ngram_join import ngram_components
 from linepulse.llm.packing import pack_documents
@@ -14,6 +15,8 @@ from linepulse.llm.personal_data import KINDS, NUMBER, personal_data
 from linepulse.llm.quality_rules import fails, quality_ledger
 from linepulse.llm.secret_spans import common_identifiers, secret_spans
 from linepulse.llm.source_mixing import mix_sources
+from linepulse.llm.suffix_dedup import without_repeats
+from linepulse.llm.token_alignment import align_tokens, count_links
 from linepulse.llm.toxic_passages import fit_lexicon, toxicity
 from linepulse.llm.url_templates import Rule, judge_urls
 from linepulse.llm.vector_search import top_inner_products, whole_vectors
@@ -28,8 +31,8 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")), F.lit(0)) % 5
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,3 +104,27 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents linked by nine tenths of their runs of three words."""
     return ngram_components(read_table(spark, source_dir, "documents", ["doc_id", "text"]), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur anywhere else."""
+    left = without_repeats(read_table(spark, source_dir, "documents", ["doc_id", "text"]))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenisers line up in every document, and how common their links are."""
+    docs = read_table(spark, source_dir, "documents", ["doc_id", "text"])
+    aligned = align_tokens(docs, tokenizer_path(name="byte_bpe_50k.json"), tokenizer_path(name="piece_bpe_32k.model"))
+    total = F.aggregate("times", F.lit(0).cast("long"), lambda a, b: a + b)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    n_groups = F.when(F.col("n_a") > 0, F.length("groups") - F.length(F.translate("groups", ";", "")) + 1).otherwise(0).cast("long")
+    rows = aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), total.alias("n_links"), digest.alias("groups_sha256"), "links", "times")
+    return count_links(rows, 32_000).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def middles_moved(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    moved = fill_in_middle(read_table(spark, source_dir, "documents", ["doc_id", "text"]))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2(restored("output", "form"), 256).alias("restored_sha256"))

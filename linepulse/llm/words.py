@@ -33,6 +33,7 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 _VALUES = {fold_case: _byte_values(fold_case) for fold_case in (True, False)}
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
 _powers = np.cumprod(np.full(256, _STEP))
+_inverses = np.ones(1, np.uint64)
 
 
 def _powers_up_to(n: int) -> np.ndarray:
@@ -42,6 +43,24 @@ def _powers_up_to(n: int) -> np.ndarray:
     return _powers
 
 
+def byte_values() -> np.ndarray:
+    """A random number for each byte, to hash exact bytes."""
+    return mixed(np.arange(256, dtype=np.uint64))
+
+
+def byte_powers(n: int) -> np.ndarray:
+    """What the first ``n`` bytes' values are multiplied with, so that order matters."""
+    return _powers_up_to(n)[:n]
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    """Factors that undo ``byte_powers``, so that equal bytes have equal sums wherever they stand."""
+    global _inverses
+    if n > _inverses.size:
+        _inverses = np.cumprod(np.full(2 * n, np.uint64(pow(int(_STEP), -1, 1 << 64))))
+    return _inverses[:n]
+
+
 def _pieces(data: np.ndarray):
     """Cut a text between words into pieces of about ``PIECE`` bytes."""
     start = 0
