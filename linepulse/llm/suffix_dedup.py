@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.llm.scratch import saved, sent_if_small
+from linepulse.llm.scratch import Sieve, saved
 from linepulse.llm.words import byte_powers, byte_values, inverse_powers, mixed
 
 LENGTH = 200
@@ -74,8 +74,8 @@ def places(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return stretches[at], mixed((sums[last + LENGTH] - sums[first]) * back[first] + shape), at, first, last
 
 
-def _find_places(docs: DataFrame) -> DataFrame:
-    """``(stretch, around, id, at, until, most, least)``.
+def _find_places(docs: DataFrame, wanted: Sieve | None = None) -> DataFrame:
+    """``(stretch, around, id, at, until, most, least)``, if given a sieve only for stretches that it may hold.
 
     Passages start ``least`` to ``most`` bytes before ``at``.  Neighbouring places with the same surroundings, as in a
     text that repeats itself, are one row that goes on to ``until``.
@@ -92,6 +92,9 @@ def _find_places(docs: DataFrame) -> DataFrame:
             new[1:] = (around[1:] != around[:-1]) | (piece[1:] != piece[:-1])
             begins = np.flatnonzero(new)
             finishes = np.append(begins[1:], at.size)[:begins.size] - 1
+            if wanted:
+                held = wanted.may_hold(stretch.view(np.int64)[begins])
+                begins, finishes = begins[held], finishes[held]
             columns = [stretch.view(np.int64)[begins], around.view(np.int64)[begins], ids[begins], (at + shift)[begins],
                        (at + shift)[finishes], (at - first)[begins].astype(np.int16), (at - last)[begins].astype(np.int16)]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["stretch", "around", "id", "at", "until", "most", "least"])
@@ -220,7 +223,7 @@ def repeated_passages(bucket: np.ndarray, before: list[bytes], after: list[bytes
 def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add to the ``wanted`` places the texts ``before`` and ``after`` them, as far as their passages reach."""
     lists = saved(wanted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "stretch", "around", "most", "least", "large"))).alias("places")), "wanted")
-    docs = docs.join(sent_if_small(lists, F.size("places") * 32 + 40), "id").select("text", "places")
+    docs = docs.where(Sieve(lists.select("id")).passes("id")).join(lists, "id").select("text", "places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,28 +271,27 @@ def _counted(surroundings: DataFrame) -> DataFrame:
     text = F.concat(F.expr("substring(before, octet_length(before) - distance + 1, distance)"), F.expr(f"substring(after, 1, {LENGTH - STRETCH} - distance)"))
     passages = saved(rows.select("around", "distance", F.xxhash64("stretch", "distance", text).alias("passage")), "passages")
     again = saved(passages.groupBy("passage").agg(F.min("around").alias("a"), F.max("around").alias("b")).where("a != b").select("passage"), "again")
-    found = passages.join(sent_if_small(again), "passage", "left_semi").groupBy("around")
+    found = passages.join(again, "passage", "left_semi").groupBy("around")
     return found.agg(F.max("distance").cast("short").alias("most"), F.min("distance").cast("short").alias("least"))
 
 
 def _removed(docs: DataFrame) -> DataFrame:
     """``(id, spans)``: the bytes of each text that repeated passages cover; spans may overlap."""
-    found = _find_places(docs)
-    again = found.groupBy("stretch").agg((F.count(F.lit(1)) > 1).alias("several"), (F.max("until") > F.min("at")).alias("apart"))
-    again = saved(again.where("several or apart").select("stretch"), "stretches")
-    members = saved(found.join(sent_if_small(again), "stretch", "left_semi"), "places")
+    found = _find_places(docs).select("stretch", F.when(F.col("until") > F.col("at"), 2).otherwise(1).cast("byte").alias("times"))
+    again = saved(found.groupBy("stretch").agg(F.sum("times").alias("times")).where("times > 1").select("stretch"), "stretches")
+    members = saved(_find_places(docs, Sieve(again)).join(again, "stretch", "left_semi"), "places")
     classes = saved(members.groupBy("around").agg(
         F.first("stretch").alias("stretch"), F.first("most").alias("most"), F.first("least").alias("least"), F.min(F.struct("id", "at")).alias("place"),
         ((F.count(F.lit(1)) > 1) | F.max(F.col("until") > F.col("at"))).alias("repeated")), "surroundings")
     buckets = saved(classes.groupBy("stretch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
                            .select("stretch", (F.col("size") > LARGE).alias("large")), "buckets")
-    wanted = classes.join(sent_if_small(buckets), "stretch").select("stretch", "around", "most", "least", "place.*", "large")
+    wanted = classes.join(buckets, "stretch").select("stretch", "around", "most", "least", "place.*", "large")
     surroundings = saved(_surroundings(docs, wanted), "texts")
     ranges = classes.where("repeated").select("around", "most", "least").unionByName(_sorted(surroundings))
     if not surroundings.where("large").isEmpty():
         ranges = ranges.unionByName(_counted(surroundings))
     ranges = saved(ranges.groupBy("around").agg(F.max("most").alias("most"), F.min("least").alias("least")), "ranges")
-    spans = members.drop("most", "least").join(sent_if_small(ranges), "around").select(
+    spans = members.drop("most", "least").join(ranges, "around").select(
         "id", F.struct((F.col("at") - F.col("most")).alias("start"), (F.col("until") - F.col("least") + LENGTH).alias("end")).alias("span"))
     return saved(spans.groupBy("id").agg(F.collect_list("span").alias("spans")), "spans")
 
@@ -326,5 +328,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "removed", "kept"])
-    rows = docs.join(sent_if_small(removed, F.size("spans") * 24 + 40), "id", "left").select(F.col("doc_id").cast("long"), "text", "spans")
-    return rows.mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    may_change = Sieve(removed.select("id")).passes("id")  # other texts stay where they are
+    rows = docs.where(may_change).join(removed, "id", "left").select("doc_id", "text", "spans")
+    rows = rows.unionByName(docs.where(~may_change).select("doc_id", "text", F.lit(None).cast(removed.schema["spans"].dataType).alias("spans")))
+    return rows.select(F.col("doc_id").cast("long"), "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")

@@ -11,30 +11,33 @@ such part is tokenised and aligned once while it is kept.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from linepulse.llm.scratch import saved, sent_if_small
+from linepulse.llm.scratch import saved
 
 # Aligned parts are kept up to about so many bytes, and only those of so many characters at most.
-KEPT_BYTES = 64_000_000
+KEPT_BYTES = 48_000_000
 KEPT_LENGTH = 48
 # Groups with more links than this are not listed link by link; equal ones are counted first.
 LISTED_LINKS = 4096
 # The links found in most documents, which every task knows; the others are joined.
 COMMON_LINKS = 1 << 20
 
-# A byte-level tokeniser cuts between these letters and marks, and before a blank after anything but white space.
+# How byte-level tokenisers cut texts into words before they merge bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# They cut between these letters and marks, and before a blank after anything but white space.
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 _MARK = r"\x00-@\[-`{-\x7F"
 _PARTS = re.compile(rf"\x20?[{_LETTER}]++(?=[{_MARK}]|\Z)|\x20?[^\s{_LETTER}]++(?=\x20)|(?:[^{_LETTER}]*+[{_LETTER}]++)+?(?=[{_MARK}]|\Z)|(?s:.+)")
@@ -42,15 +45,6 @@ _JOINED = re.compile(rf"[^▁]▁|[{_LETTER}][{_MARK}]")
 _WHOLE = re.compile("(?s:.+)")
 
 
-class Part(NamedTuple):
-    """Numbers of tokens, their groups as text, and the links of all but large groups as 64-bit numbers."""
-
-    n_a: int
-    n_b: int
-    groups: str
-    links: bytes
-
-
 class Alignment(NamedTuple):
     """All tokens of a text; each different link comes once, in order, with the number of its occurrences."""
 
@@ -64,13 +58,15 @@ class Alignment(NamedTuple):
 _NOTHING = Alignment(0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64))
 
 
-def common_cuts(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """Groups of tokens, given their sizes in bytes."""
-    a_places, b_places = (dict(zip(accumulate(sizes), range(1, len(sizes) + 1))) for sizes in (a_sizes, b_sizes))
-    a_start = b_start = 0
-    for end in sorted(a_places.keys() & b_places.keys()):
-        yield a[a_start:a_places[end]], b[b_start:b_places[end]]
-        a_start, b_start = a_places[end], b_places[end]
+def common_cuts(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[list[int], list[int], list[int]]:
+    """Where groups end, given the sizes of all tokens in bytes: in A's tokens, in B's, and in bytes."""
+    a_places, b_places = (dict(zip(np.cumsum(sizes).tolist(), range(1, sizes.size + 1))) for sizes in (a_sizes, b_sizes))
+    ends = sorted(a_places.keys() & b_places.keys())
+    return [*map(a_places.__getitem__, ends)], [*map(b_places.__getitem__, ends)], ends
+
+
+def _bytes_of(ids: Iterable[int], tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids))
 
 
 def _byte_signs() -> dict[str, int]:
@@ -84,40 +80,76 @@ class Aligner:
     """Two tokenisers, and the aligned parts of texts that are kept."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True
-        signs, vocabulary = _byte_signs(), self.a.get_vocab()
-        self.a_bytes = {number: bytes(map(signs.__getitem__, token)) for token, number in vocabulary.items() if signs.keys() >= set(token)}
+        self.b, model = SentencePieceProcessor(model_proto=pieces), json.loads(byte_level)["model"]
+        signs, self.a_bytes = _byte_signs(), [b""] * (1 + max(model["vocab"].values()))
+        for token, number in model["vocab"].items():
+            self.a_bytes[number] = bytes(map(signs.__getitem__, token)) if signs.keys() >= set(token) else b""
+        merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the byte-level tokeniser's ids must follow the order of its merges")
+        ranks = {token: number for number, token in enumerate(self.a_bytes) if len(token) == 1} | {self.a_bytes[number]: number for number in merged}
+        self.a = tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
         self.n_b = self.b.get_piece_size()
         plain = [i for i in range(self.n_b) if not (self.b.is_control(i) or self.b.is_unknown(i) or self.b.is_byte(i))]
-        self.b_bytes = {i: self.b.id_to_piece(i).replace("▁", " ").encode() for i in plain}
-        self.b_bytes |= {i: bytes([int(self.b.id_to_piece(i)[3:5], 16)]) for i in range(self.n_b) if self.b.is_byte(i)}
+        self.b_bytes = [b""] * self.n_b
+        for i in plain:
+            self.b_bytes[i] = self.b.id_to_piece(i).replace("▁", " ").encode()
+        for i in filter(self.b.is_byte, range(self.n_b)):
+            self.b_bytes[i] = bytes([int(self.b.id_to_piece(i)[3:5], 16)])
+        # Tokens as they are written before another of their side, and at the end of their side.
+        self.signs = [f"{i}{end}" for i in range(len(self.a_bytes)) for end in ",|"] + [f"{i}{end}" for i in range(self.n_b) for end in ",;"]
+        self.sign_sizes = np.array([*map(len, self.signs)])
+        self.a_sizes, self.b_sizes = (np.array([*map(len, tokens)]) for tokens in (self.a_bytes, self.b_bytes))
         self.cut = _WHOLE if any(_JOINED.search(self.b.id_to_piece(i)) for i in plain) else _PARTS
-        self.kept: dict[str, Part | None] = {}
+        # For each part the numbers of tokens, their groups as text and the links of all but large groups as 64-bit numbers; None where the tokens
+        # don't give the part's bytes.
+        self.kept: dict[str, tuple[int, int, str, bytes] | None] = {}
         self.large: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         self.size = 0
 
     def _learn(self, parts: list[str]) -> None:
+        """Tokenise and align new parts, all at once as one long text."""
+        a_lists = [*map(self.a.encode_ordinary, parts)]
         # A piece model puts a blank before its text; a line end keeps it apart from the part.
-        b_lists = self.b.encode(["\n" + part for part in parts], num_threads=1)
-        for part, a, b in zip(parts, self.a.encode_batch_fast(parts, add_special_tokens=False), b_lists):
-            found = self.kept[part] = self._aligned(part, a.ids, b[2:])
-            self.size += 400 + 4 * len(part) + (len(found.groups) + len(found.links) if found else 0)
-
-    def _aligned(self, part: str, a: list[int], b: list[int]) -> Part | None:
-        """None where the tokens don't give the part's bytes."""
-        a_bytes, b_bytes = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes.get(i, b"") for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == part.encode():
-            return None
-        groups, links = [], []
-        for own, other in common_cuts(a, [*map(len, a_bytes)], b, [*map(len, b_bytes)]):
-            groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            if len(own) * len(other) <= LISTED_LINKS:
-                links += [i * self.n_b + j for i in own for j in other]
-            else:
-                (i, i_times), (j, j_times) = (np.unique(ids, return_counts=True) for ids in (own, other))
-                self.large.setdefault(part, []).append((np.add.outer(i * self.n_b, j).ravel(), np.multiply.outer(i_times, j_times).ravel()))
-        return Part(len(a), len(b), ";".join(groups), np.array(links, np.int64).tobytes())
+        b_lists = [ids[2:] for ids in self.b.encode(["\n" + part for part in parts], num_threads=1)]
+        if any(_bytes_of(chain.from_iterable(lists), tokens) != "".join(parts).encode() for lists, tokens in ((a_lists, self.a_bytes), (b_lists, self.b_bytes))):
+            same = [_bytes_of(a, self.a_bytes) == _bytes_of(b, self.b_bytes) == part.encode() for part, a, b in zip(parts, a_lists, b_lists)]
+            self.kept.update((part, None) for part, is_same in zip(parts, same) if not is_same)
+            parts, a_lists, b_lists = ([*compress(lists, same)] for lists in (parts, a_lists, b_lists))
+        a, b = (np.fromiter(chain.from_iterable(lists), np.int64) for lists in (a_lists, b_lists))
+        a_cuts, b_cuts, ends = common_cuts(self.a_sizes[a], self.b_sizes[b])
+        a_starts, b_starts = (np.array([0, *cuts], np.int64)[:-1] for cuts in (a_cuts, b_cuts))
+        a_counts, b_counts = np.array(a_cuts, np.int64) - a_starts, np.array(b_cuts, np.int64) - b_starts
+        groups, group_text_ends = self._written(a, b, a_counts, b_counts)
+        numbers = a_counts * b_counts
+        large = np.flatnonzero(numbers > LISTED_LINKS)
+        numbers[large] = 0
+        link_ends = np.cumsum(numbers)
+        within = np.arange(numbers.sum()) - np.repeat(link_ends - numbers, numbers)
+        width = np.repeat(b_counts, numbers)
+        links = a[np.repeat(a_starts, numbers) + within // width] * self.n_b + b[np.repeat(b_starts, numbers) + within % width]
+        group_ends = np.searchsorted(ends, np.cumsum([len(part.encode()) for part in parts])) + 1
+        for group in large:
+            (i, i_times), (j, j_times) = (np.unique(ids[start:start + count], return_counts=True) for ids, start, count in (
+                (a, a_starts[group], a_counts[group]), (b, b_starts[group], b_counts[group])))
+            self.large.setdefault(parts[int(np.searchsorted(group_ends, group, "right"))], []).append(
+                (np.add.outer(i * self.n_b, j).ravel(), np.multiply.outer(i_times, j_times).ravel()))
+        text_start, start, listed = 0, 0, links.tobytes()
+        last = group_ends - 1
+        for part, own, other, text_end, end in zip(parts, a_lists, b_lists, group_text_ends[last].tolist(), (8 * link_ends[last]).tolist()):
+            self.kept[part] = (len(own), len(other), groups[text_start:text_end - 1], listed[start:end])
+            text_start, start = text_end, end
+        self.size += len(groups) + len(listed) + 4 * sum(map(len, parts)) + 450 * len(parts)
+
+    def _written(self, a: np.ndarray, b: np.ndarray, a_counts: np.ndarray, b_counts: np.ndarray) -> tuple[str, np.ndarray]:
+        """All groups as one text, and where each of them ends in it."""
+        signs = np.empty(a.size + b.size, np.int64)
+        a_ends, b_ends = np.cumsum(a_counts), np.cumsum(b_counts)
+        last_a, last_b = np.zeros(a.size, np.int64), np.zeros(b.size, np.int64)
+        last_a[a_ends - 1] = last_b[b_ends - 1] = 1
+        signs[np.arange(a.size) + np.repeat(b_ends - b_counts, a_counts)] = 2 * a + last_a
+        signs[np.arange(b.size) + np.repeat(a_ends, b_counts)] = 2 * (b + len(self.a_bytes)) + last_b
+        return "".join(map(self.signs.__getitem__, signs.tolist())), np.cumsum(self.sign_sizes[signs])[a_ends + b_ends - 1]
 
     def align(self, texts: list[str]) -> list[Alignment]:
         """Align whole texts with a blank before each; empty ones, and those whose tokens don't give their bytes, have no tokens."""
@@ -169,8 +201,8 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
             _in_this_worker.clear()
             aligner = _in_this_worker[files.value] = Aligner(*files.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 128):
+                part = batch.slice(start, 128)
                 n_a, n_b, groups, links, times = zip(*aligner.align([text or "" for text in part.column(1).to_pylist()]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups),
