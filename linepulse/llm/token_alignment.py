@@ -11,6 +11,7 @@ such part is tokenised and aligned once while it is kept.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from collections.abc import Iterable, Iterator
@@ -28,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 from linepulse.llm.scratch import saved
 
 # Aligned parts are kept up to about so many bytes, and only those of so many characters at most.
-KEPT_BYTES = 48_000_000
+KEPT_BYTES = 140_000_000
 KEPT_LENGTH = 48
 # Groups with more links than this are not listed link by link; equal ones are counted first.
 LISTED_LINKS = 4096
@@ -200,13 +201,17 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
         if aligner is None:
             _in_this_worker.clear()
             aligner = _in_this_worker[files.value] = Aligner(*files.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                part = batch.slice(start, 128)
-                n_a, n_b, groups, links, times = zip(*aligner.align([text or "" for text in part.column(1).to_pylist()]))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups),
-                     pa.array(links, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))], ["doc_id", "n_a", "n_b", "groups", "links", "times"])
+        gc.disable()  # millions of kept parts and no cycles
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, 128):
+                    part = batch.slice(start, 128)
+                    n_a, n_b, groups, links, times = zip(*aligner.align([text or "" for text in part.column(1).to_pylist()]))
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups),
+                         pa.array(links, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))], ["doc_id", "n_a", "n_b", "groups", "links", "times"])
+        finally:
+            gc.enable()
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_a long, n_b long, groups string, links array<long>, times array<long>")
 
