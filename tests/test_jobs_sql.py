@@ -61,6 +61,19 @@ def test_snapshot_history_follows_new_late_and_changed_days(spark, sf001, scratc
         assert_same_rows(rows_of(clients.snapshot_history(spark, source, store=store)), rows_of(fresh))
 
 
+def test_stored_history_outlives_its_source(spark, scratch_dir):
+    store = Store(spark, f"{scratch_dir}/store")
+    columns = "msisdn string, day string, segment_marche string, segment_recharge string, formule_dmgp string"
+    days = [[("a", "20240131", "x", "r", "f"), ("b", "20240131", "x", "r", "f"), ("a", "20240229", "y", "r", "f"), ("b", "20240229", "x", "r", "f"), ("c", "20240229", "z", None, "f")],
+            [("a", "20240229", "x", "r", "f"), ("b", "20240229", "x", "r", "f"), ("a", "20240331", "x", "r", "f")],  # February is corrected, without c
+            [("a", "20231231", "w", "r", "f")]]
+    for i, rows in enumerate(days):
+        spark.createDataFrame(rows, columns).write.parquet(f"{scratch_dir}/{i}/client_snapshots.parquet")
+        got = rows_of(clients.snapshot_history(spark, f"{scratch_dir}/{i}", store=store))
+    everything = spark.createDataFrame([*days[0][:2], *days[1], *days[2]], columns)
+    assert_same_rows(got, rows_of(clients.build_snapshot_history(everything)))
+
+
 def test_repeat_callers_count_wall_clock_hours_in_any_time_zone(spark, sf001):
     spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
     try:
