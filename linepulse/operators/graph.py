@@ -4,6 +4,7 @@
   Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).  It needs
   O(log n) rounds, and each round is one aggregate and one join over the edges, so a
   node of huge degree is handled by partial aggregation, never by a per-node list.
+* ``core_numbers`` repeats the h-index of each node's neighbours.
 * ``pagerank`` is the power iteration with dangling mass spread evenly.
 
 Every round's result is checkpointed to the session's reliable checkpoint folder so the
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -93,6 +94,31 @@ def component_sizes(labels: DataFrame) -> DataFrame:
     return labels.join(reliable_checkpoint(sizes), "component").select("node", "component", "size")
 
 
+def core_numbers(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+    """The largest *n* for which a node is in the *n*-core, where every node has *n* neighbours or more.
+
+    ``edges`` has distinct rows of ``u`` and ``v``, each edge in both directions.  A node's number starts as its degree and becomes the largest *n* such that *n*
+    of its neighbours have *n* or more, until nothing changes (Lü et al., "The H-index of a network node and its
+    relation to degree and coreness", 2016).  Neighbours are counted by their number before they are ranked, so a node of huge degree
+    is no large group.  Returns ``(node, core)``.
+    """
+    edges = reliable_checkpoint(edges)
+    cores = reliable_checkpoint(edges.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("core")))
+    for rounds in range(max_rounds):
+        known = cores.select(F.col("node").alias("v"), F.col("core").alias("other"))
+        own = cores.select(F.col("node").alias("u"), "core")
+        # a neighbour's number above the node's own counts like its own, as the number only falls
+        counts = edges.join(known, "v").join(own, "u").groupBy("u", "core", F.least("other", "core").alias("level")).agg(F.count(F.lit(1)).alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("u").orderBy(F.desc("level")))
+        ranked = counts.select("u", "core", F.least("level", at_least).alias("reached"))
+        new = reliable_checkpoint(ranked.groupBy(F.col("u").alias("node"), F.col("core").alias("before")).agg(F.max("reached").alias("core")))
+        cores = new.select("node", "core")
+        if new.where("core != before").isEmpty():
+            log.info("core numbers: %d rounds", rounds + 1)
+            return cores
+    raise RuntimeError(f"core numbers did not settle in {max_rounds} rounds")
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str | None = None,
              damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
              checkpoint_every: int = 1) -> DataFrame:

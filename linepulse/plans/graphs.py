@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.config import DEFAULT_DEBUT, DEFAULT_FIN, ensure_checkpoint_dir
-from linepulse.functions.cleaning import trim_spaces
-from linepulse.operators.graph import component_sizes, connected_components, pagerank, reliable_checkpoint
+from linepulse.functions.cleaning import in_period, is_outgoing_voice, trim_spaces
+from linepulse.operators.graph import component_sizes, connected_components, core_numbers, pagerank, reliable_checkpoint
 from linepulse.plans.traffic import VOICE_COLUMNS, outgoing_voice_rows
 from linepulse.sources.store import Store
 from linepulse.sources.tables import Tables
@@ -62,3 +62,20 @@ def shared_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = lines.join(groups, "msisdn", "left")
     return joined.select("msisdn", F.coalesce(F.col("component"), F.col("msisdn")).alias("group_id"),
                          F.coalesce(F.col("size"), F.lit(1)).cast("bigint").alias("group_size"))
+
+
+def close_calling_groups(spark: SparkSession, source_dir: str, debut: str = DEFAULT_DEBUT, fin: str = DEFAULT_FIN, k: int = 5) -> DataFrame:
+    """Tightly knit calling groups: numbers that each call with at least ``k`` others of the same group.
+
+    Every linked number comes with its ``core``; ``group_id`` and ``group_size`` are null if that is below ``k``.
+    """
+    _prepare(spark, source_dir)
+    calls = Tables(spark, source_dir).get("voice_traffic", "caller_msisdn", "destination", "traffic_direction", "traffic_type", "day")
+    pairs = calls.where(in_period("day", debut, fin) & is_outgoing_voice()).select(
+        trim_spaces("caller_msisdn").alias("u"), trim_spaces("destination").alias("v")).where("u != v").distinct()
+    edges = reliable_checkpoint(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    cores = core_numbers(edges)
+    close = reliable_checkpoint(cores.where(F.col("core") >= k).select("node"))
+    inner = edges.where("u < v").join(close.withColumnRenamed("node", "u"), "u", "left_semi").join(close.withColumnRenamed("node", "v"), "v", "left_semi")
+    groups = component_sizes(connected_components(inner, "u", "v"))
+    return cores.join(groups, "node", "left").select(F.col("node").alias("number"), "core", F.col("component").alias("group_id"), F.col("size").alias("group_size"))

@@ -7,9 +7,10 @@ Features are built with the same Spark jobs as the profile export, then fed to
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -17,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linepulse.functions.cleaning import as_number, day_to_date, in_period, trim_spaces
 from linepulse.plans.export import SUBSCRIBER_COLUMNS, build_voice_features, call_pair_totals
 from linepulse.plans.locations import LOCATION_COLUMNS, build_day_night_areas
 from linepulse.plans.recharges import RECHARGE_COLUMNS, build_recharge_rfm
@@ -129,3 +131,62 @@ def subscriber_segments(spark: SparkSession, source_dir: str, k: int = 6, seed:
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(data)
     model.write().overwrite().save(store.path("subscriber_segments_model"))
     return model.transform(data).select("msisdn", F.col("segment").cast("int").alias("segment"), *SEGMENT_NUMERIC)
+
+
+CHURN_DEBUT, CHURN_FIN = "20240201", "20240430"
+
+
+def daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``(msisdn, day, kind, events, volume)``: what each line did on each day, whatever the rows say otherwise."""
+    tables = Tables(spark, source_dir)
+    sources = [("call", tables.get("voice_traffic", "caller_msisdn", "day", "dureeappel"), trim_spaces("caller_msisdn"), as_number("dureeappel")),
+               ("data", tables.get("data_traffic", "msisdn", "day", "data_volume"), trim_spaces("msisdn"), F.col("data_volume").cast("double")),
+               ("topup", tables.get("recharges", "msisdn", "day", "montant"), F.col("msisdn"), F.col("montant").cast("double"))]
+    rows = [table.groupBy(line.alias("msisdn"), "day").agg(F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("events"), F.sum(volume).alias("volume"))
+            for kind, table, line, volume in sources]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def churn_features(activity: DataFrame, debut: str, fin: str) -> DataFrame:
+    """Per line active from ``debut`` to ``fin``: activity by kind over that time, its last month and its last two weeks, and how long ago it ended.
+
+    Rows after ``fin`` are never read, so no feature knows what came later.
+    """
+    age = F.datediff(day_to_date(F.lit(fin)), day_to_date("day"))
+    past = activity.where(in_period("day", debut, fin)).withColumn("age", age)
+    figures = [F.countDistinct("day").alias("days"), F.min("age").alias("silence"), F.max("age").alias("first_seen")]
+    for days in (14, 30, 90):
+        for kind in ("call", "data", "topup"):
+            now = (F.col("kind") == kind) & (F.col("age") < days)
+            figures += [F.count(F.when(now, 1)).alias(f"{kind}_days_{days}"), F.sum(F.when(now, F.col("events")).otherwise(0)).alias(f"{kind}_events_{days}"),
+                        F.coalesce(F.sum(F.when(now, F.col("volume"))), F.lit(0.0)).alias(f"{kind}_volume_{days}")]
+    grouped = past.groupBy("msisdn").agg(*figures)
+    return grouped.select("msisdn", *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in grouped.columns[1:]))
+
+
+def churn_risk(spark: SparkSession, source_dir: str, store: Store | None = None, seed: int = 7) -> DataFrame:
+    """Score how likely each line active by the end of April is to fall silent in May and June.
+
+    Features end where the labels begin.  Lines whose number ends in 0 or 1 are held out; the held-out ROC area is
+    stored with the model.  Returns ``msisdn``, ``silent`` and ``score``.
+    """
+    store = store or Store.for_source(spark, source_dir)
+    activity = daily_activity(spark, source_dir)
+    lines = Tables(spark, source_dir).get("subscribers", "msisdn").distinct()
+    later = activity.where(in_period("day", "20240501", "20240630")).select("msisdn").distinct().withColumn("later", F.lit(True))
+    rows = lines.join(churn_features(activity, CHURN_DEBUT, CHURN_FIN), "msisdn").join(later, "msisdn", "left")
+    rows = store.save(rows.withColumn("silent", F.when(F.col("later"), 0).otherwise(1)).drop("later"), "churn_risk_features")
+    features = [c for c in rows.columns if c not in ("msisdn", "silent")]
+    stages = [VectorAssembler(inputCols=features, outputCol="features"),
+              RandomForestClassifier(labelCol="silent", featuresCol="features", numTrees=100, maxDepth=6, minInstancesPerNode=5, seed=seed)]
+    train = rows.where(~is_held_out())
+    if train.select("silent").distinct().count() < 2:  # nothing to tell apart
+        return rows.select("msisdn", "silent", F.lit(0.5).alias("score"))
+    model = Pipeline(stages=stages).fit(train)
+    model.write().overwrite().save(store.path("churn_risk_model"))
+    scored = model.transform(rows)
+    held_out = scored.where(is_held_out())
+    area = BinaryClassificationEvaluator(labelCol="silent", rawPredictionCol="probability").evaluate(held_out)
+    store.overwrite(spark.createDataFrame([(area,)], "held_out_roc_area double"), "churn_risk_metrics")
+    log.info("churn risk: held-out ROC area %.3f", area)
+    return scored.select("msisdn", "silent", vector_to_array("probability")[1].alias("score"))

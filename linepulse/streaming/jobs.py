@@ -75,8 +75,12 @@ def read_batches(store: Store, name: str, schema_df: DataFrame) -> DataFrame:
     return store.read(name)
 
 
-def current_state(store: Store, name: str, keys, values, empty: DataFrame) -> DataFrame:
-    """The latest value per key, compacted: snapshot ``upto=b`` plus batches after ``b``."""
+def current_state(store: Store, name: str, keys, values, empty: DataFrame,
+                  merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The latest value per key, compacted: snapshot ``upto=b`` plus batches after ``b``.
+
+    Results that add up instead give a ``merge`` of the rows of the snapshot and the batches.
+    """
     current = f"{name}_current"
     batches = [int(b) for b in store.partition_values(name, BATCH)]
     snapshots = [int(u) for u in store.partition_values(current, "upto")]
@@ -90,7 +94,8 @@ def current_state(store: Store, name: str, keys, values, empty: DataFrame) -> Da
     parts = [store.read(name).where(F.col(BATCH) > F.lit(upto)).select(*columns, BATCH)]
     if snapshots:
         parts.append(store.read(f"{current}/upto={upto}").select(*columns).withColumn(BATCH, F.lit(upto).cast("bigint")))
-    merged = latest_per_key(reduce(DataFrame.unionByName, parts), keys, values)
+    rows = reduce(DataFrame.unionByName, parts)
+    merged = merge(rows) if merge else latest_per_key(rows, keys, values)
     target = f"{current}/upto={max(newer)}"
     store.overwrite(merged, target)
     return store.read(target).select(*columns)
