@@ -12,6 +12,8 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import normalize
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,8 +22,9 @@ from tokenizers import Tokenizer
 
 # Padding that a piece may leave of its share before it is cut, as a part of the share.
 LOOSE = 1 / 64
-# Tokens of so many words are kept in memory.
-KEPT_WORDS = 1_000_000
+# Tokens of words are kept in memory up to about so many bytes, and only those of so many characters at most.
+KEPT_BYTES = 150_000_000
+KEPT_LENGTH = 64
 ENDINGS = (".", ",", ";", ":", "!", "?")
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                    ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -29,24 +32,33 @@ PIECE_DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens l
              "sequence_id long, offset long")
 
 
+@lru_cache(maxsize=None)
+def _stays_letter(sign: str) -> bool:
+    """Whether a character is still one letter once it is normalised and in lower case; some end in a mark then."""
+    return normalize("NFC", sign).lower().isalpha()
+
+
 class WordTokens(dict):
     """Token ids of words, as little-endian 32-bit numbers; each word is tokenised once while it is kept."""
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer, self.size = Tokenizer.from_str(tokenizer), 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        if word[-1:] in ENDINGS and word[-2:-1].isalpha():  # a mark after a letter is a token of its own
+        if word[-1:] in ENDINGS and word[-2:-1].isalpha() and _stays_letter(word[-2]):  # a mark after a letter is a token of its own
             found = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word != word.lower():  # the vocabulary has small letters only
             found = self[word.lower()]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             found = b"".join(i.to_bytes(4, "little") for i in ids)
-        self[word] = found
+        if len(word) <= KEPT_LENGTH:
+            self.size += 200 + 2 * len(word) + len(found)
+            if self.size > KEPT_BYTES:
+                self.clear()
+                self.size = 0
+            self[word] = found
         return found
 
     def of(self, text: str | None) -> bytes:
