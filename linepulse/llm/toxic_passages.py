@@ -2,8 +2,8 @@
 
 Words get a score from labelled documents: the log of how much more often toxic ones hold
 them, with a Dirichlet prior, less ``CAUTION`` standard errors.  Words without a clear score
-cost a little, and so do those that a passage already holds; a later passage scores them again.
-Scans find every maximal segment of a text, that is, passages whose total can't be raised by
+cost a little, and so do those that occurred shortly before; a later passage scores them again.
+One scan finds every maximal segment of a text, that is, passages whose total can't be raised by
 making them longer or shorter.  The best totals of clean
 texts follow an extreme-value distribution.  It says how likely such a total is by chance, and
 this makes the text's score.
@@ -24,13 +24,13 @@ from linepulse.llm.scratch import join_ids, saved
 
 # The lexicon is fitted on so many labelled documents of each label at most, drawn by a hash of their ids.
 FIT_DOCUMENTS = 20_000
-# Words in the lexicon at most: those with the highest scores.
-LEXICON_WORDS = 50_000
 PRIOR = 0.5
 CAUTION = 2.0
 # Lower scores are left out: words of a language or topic that is slightly more often toxic would add up.
 LEAST_SCORE = 1.0
 OTHER_WORD = -0.05
+# A word that occurred at most so many words before counts like any other word, and no passage goes on over more words without a score.
+APART = 100
 # A text whose best passage this share of clean texts reaches by chance scores 0.5.
 CHANCE = 0.002
 # The distribution is fitted at these shares of clean texts; their totals count as this far apart at least.
@@ -57,58 +57,35 @@ class Lexicon(NamedTuple):
         """About minus the log of the chance that a clean text has a passage with this total; 0 where it is even."""
         return self.scale * (total - self.location) + math.log(CHANCE)
 
-    def least_total(self) -> float:
-        """The total with even evidence."""
-        return self.location - math.log(CHANCE) / self.scale
-
-
-def _best_segments(scored: list[tuple[int, float]], earlier: list[int], low: int, high: int, gap: float):
-    """Cut items ``low`` to ``high`` where no segment that goes on is worth it; yield each part and its best segment."""
-    # Items where the best segment may start, with its total so far.  A later start counts at least as much of what
-    # follows, so an earlier one stays only while its total is higher.
-    starts: list[tuple[int, float]] = []
-    begin, best = low, None
-    for at in range(low, high):
-        place, score = scored[at]
-        if starts:
-            cost = gap * (place - scored[at - 1][0] - 1)
-            starts = [(start, total + cost) for start, total in starts if total + cost > 0]
-        if not starts:
-            if best:
-                yield begin, at, best
-            begin, best = at, None
-        kept, least = [], 0.0
-        for start, total in ((at, 0.0), *reversed(starts)):
-            total += score if scored[start][0] > earlier[at] else gap
-            if total > least:
-                kept.append((start, total))
-                least = total
-        starts = kept[::-1]
-        if starts:
-            start, total = starts[0]
-            best = max(best or (0.0, 0, 0, 0), (total, scored[start][0] - place, -start, at))
-    if best:
-        yield begin, high, best
-
-
-def maximal_segments(scored: list[tuple[int, float]], gap: float = OTHER_WORD, names: list[str] | None = None,
-                     least: float = 0.0) -> list[Passage]:
+
+def maximal_segments(scored: list[tuple[int, float]], gap: float = OTHER_WORD) -> list[Passage]:
     """All maximal segments of a sequence, given the places and scores of some items; others score ``gap``.
 
-    Items with the same name score once in a segment, then ``gap``.  Segments below ``least`` may be left out, but
-    never the best one.
+    One scan in linear time (Ruzzo and Tompa, "A linear time algorithm for finding all maximal scoring subsequences", 1999).
+    Each segment knows the last one before it that starts from a lower total; with this one it merges as soon as the total is
+    higher than at its end.
     """
-    earlier, last = [], {}
-    for (place, _), name in zip(scored, names or range(len(scored))):
-        earlier.append(last.get(name, -1))
-        last[name] = place
-    found, parts = [], [(0, len(scored))]
-    while parts:
-        for low, high, (total, _, start, end) in _best_segments(scored, earlier, *parts.pop(), gap):
-            found.append(Passage(scored[-start][0], scored[end][0], total))
-            if total >= least:
-                parts += [(low, -start), (end + 1, high)]
-    return sorted(found)
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, totals before and after, the segment to merge with
+    total, previous = 0.0, -1
+    for place, score in scored:
+        total += gap * (place - previous - 1)
+        previous = place
+        if score <= 0:
+            total += score
+            continue
+        first, before = place, total
+        total += score
+        at = len(found) - 1
+        while True:
+            while at >= 0 and found[at][2] >= before:
+                at = found[at][4]
+            if at < 0 or found[at][3] >= total:
+                break
+            first, _, before, _, lower = found[at]
+            del found[at:]
+            at = lower
+        found.append((first, place, before, total, at))
+    return [Passage(first, last, after - before) for first, last, before, after, _ in found]
 
 
 def _lower(text: str) -> str:
@@ -121,13 +98,20 @@ def _words(text: str | None) -> list[str]:
     return _WORD.findall(_lower(text)) if text else []
 
 
-def _passages(words: list[str], scores: dict[str, float], least: float) -> list[Passage]:
-    places = [place for place, word in enumerate(words) if word in scores]
-    return maximal_segments([(place, scores[words[place]]) for place in places], names=[words[place] for place in places], least=least)
+def _passages(words: list[str], scores: dict[str, float]) -> list[Passage]:
+    parts, last = [[]], {}
+    for place, word in enumerate(words):
+        if word in scores:
+            again = place - last.get(word, -APART - 1) <= APART
+            if parts[-1] and place - parts[-1][-1][0] > APART:
+                parts.append([])
+            parts[-1].append((place, OTHER_WORD if again else scores[word]))
+            last[word] = place
+    return [passage for part in parts for passage in maximal_segments(part)]
 
 
 def _best_total(words: list[str], scores: dict[str, float]) -> float:
-    return max((passage.total for passage in _passages(words, scores, math.inf)), default=0.0)
+    return max((passage.total for passage in _passages(words, scores)), default=0.0)
 
 
 @F.pandas_udf(ArrayType(StringType()))
@@ -139,7 +123,7 @@ def _word_scores(counts: DataFrame, toxic: Column, clean: Column, n_toxic: int,
     odds = F.log((toxic + PRIOR) / (n_toxic + 2 * PRIOR)) - F.log((clean + PRIOR) / (n_clean + 2 * PRIOR))
     error = F.sqrt(1 / (toxic + PRIOR) + 1 / (clean + PRIOR))
     scored = counts.select("word", (odds - CAUTION * error).alias("score")).where(F.col("score") >= LEAST_SCORE)
-    return {row.word: row.score for row in scored.orderBy(F.desc("score"), "word").limit(LEXICON_WORDS).collect()}
+    return {row.word: row.score for row in scored.collect()}  # words of a bounded number of documents
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
@@ -186,7 +170,7 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
     def judge(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            found = _passages(_words(text), lexicon.scores, lexicon.least_total())
+            found = _passages(_words(text), lexicon.scores)
             evidence = lexicon.evidence(max((p.total for p in found), default=0.0)) if lexicon.scores else math.log(CHANCE)
             beyond = [(p, e) for p in found if (e := lexicon.evidence(p.total)) >= 0]
             spans = [m.span() for m in _WORD.finditer(_lower(text))] if beyond else []
