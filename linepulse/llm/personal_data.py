@@ -5,7 +5,7 @@ They are the seeds for finding other numbers that identify someone: words that o
 stand right before a seed ("phone:", "card") are patterns, and a number after a good pattern is an
 instance.  Patterns and instances form a graph.  A pattern is as good as the share
 of its occurrences that known instances follow; an instance is known as well as its patterns
-are good.  A few rounds of this let new instances support further patterns.
+are good.  Further rounds let new instances support further patterns, until no round brings any.
 
 Everything is a DataFrame expression.  Patterns are counted over all texts and stay in a table;
 in every round, those before enough seeds and believed instances take part.
@@ -24,7 +24,8 @@ SPACE = r"\x20\x09-\x0D"
 # A pattern stands before this many different seeds and instances at least, each counted as far as it is believed,
 # and before known ones in this share of its occurrences.
 LEAST_SUPPORT, LEAST_SHARE = 10, 0.5
-ROUNDS = 3
+# Matches whose places are worked out together.
+BLOCK = 128
 
 
 def _digits(value: Column) -> Column:
@@ -61,7 +62,8 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){15,}+", "", _is_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda v: F.length(_digits(v)).between(8, 15)),
 )
-NUMBER = Kind("found", r"(?<![0-9A-Za-z+])[0-9][0-9\x20()./-]*[0-9]", "", lambda v: F.length(_digits(v)) >= 6)
+# Other numbers may begin with a few capitals, as those of passports and bank accounts do.
+NUMBER = Kind("found", r"(?<![0-9A-Za-z+])[A-Z]{0,4}[0-9][0-9\x20()./-]*[0-9]", "", lambda v: F.length(_digits(v)) >= 6)
 
 _SPANS = "array<struct<start: long, end: long, value: string, before: string>>"
 
@@ -73,33 +75,58 @@ def _parts(text: Column, kind: Kind) -> tuple[Column, Column]:
 
 
 def _word_before(gap: Column) -> Column:
-    return F.lower(F.regexp_extract(F.substring(gap, -64, 64), rf"([^{SPACE}]+)[{SPACE}]*$", 1))
+    return F.lower(F.regexp_extract(gap, rf"(?<![^{SPACE}])([^{SPACE}]++)[{SPACE}]*+$", 1))
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(lengths: Column) -> Column:
+    """The sum of all lengths before each one."""
+    return F.aggregate(lengths, F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<long>").alias("before")), lambda state, length: F.struct(
+        (state["sum"] + length).alias("sum"), F.concat(state["before"], F.array(state["sum"])).alias("before")), lambda state: state["before"])
 
 
 def _located(matches: Column, gaps: Column, kind: Kind) -> Column:
-    """Valid matches with their places in the text."""
-    none = F.array().cast(_SPANS)
+    """Valid matches with their places in the text.
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("value"), _word_before(part["gap"]).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    Places are running sums of lengths, first over blocks of matches and then within each, since a
+    list that grows by one match at a time is copied every time.
+    """
+    def in_block(block: Column, begin: Column) -> Column:
+        before = _running(F.transform(block, lambda p: p["length"] + F.length(p["match"])))
+        return F.zip_with(block, before, lambda p, start: F.struct(
+            (begin + start + p["length"]).alias("start"), (begin + start + p["length"] + F.length(p["match"])).alias("end"),
+            p["match"].alias("value"), p["before"].alias("before")))
+
+    parts = F.zip_with(matches, F.slice(gaps, F.lit(1), F.size(matches)), lambda m, g: F.struct(
+        m.alias("match"), F.length(g).cast("long").alias("length"), _word_before(g).alias("before")))
+    blocks = _once(parts, lambda all_parts: F.transform(F.sequence(F.lit(1), F.size(all_parts), F.lit(BLOCK)), lambda at: F.slice(all_parts, at, BLOCK)))
+    length = lambda block: F.aggregate(block, F.lit(0).cast("long"), lambda total, p: total + p["length"] + F.length(p["match"]))
+    spans = _once(blocks, lambda cut: F.flatten(F.zip_with(cut, _running(F.transform(cut, length)), in_block)))
+    return F.when(F.size(matches) > 0, F.filter(spans, lambda s: kind.valid(s["value"]))).otherwise(F.array().cast(_SPANS))
 
-    parts = F.zip_with(matches, F.slice(gaps, F.lit(1), F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    spans = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(F.size(matches) > 0, F.filter(spans, lambda s: kind.valid(s["value"]))).otherwise(none)
+
+def _replaced(text: Column, matches: Column, gaps: Column, new) -> Column:
+    """The text with ``new(match, gap before it)`` for each match."""
+    parts = F.zip_with(gaps, matches, lambda gap, match: F.concat(gap, F.when(match.isNull(), "").otherwise(new(match, gap))))
+    return F.when(F.size(matches) > 0, F.array_join(parts, "")).otherwise(text)
 
 
 def located_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and, for each kind and for other numbers, an array of spans with the word before each."""
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    for kind in (*KINDS, NUMBER):
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("rest", F.col("text"))
+    for kind in KINDS:
         rows = rows.withColumn("matches", _parts(F.col("text"), kind)[0])
         rows = rows.withColumn(kind.name, _located(F.col("matches"), _parts(F.col("text"), kind)[1], kind))
-    known = F.concat(*(kind.name for kind in KINDS))
-    apart = lambda number: ~F.exists(known, lambda s: (s["start"] < number["end"]) & (number["start"] < s["end"]))
-    return rows.withColumn(NUMBER.name, F.filter(NUMBER.name, apart)).drop("text", "matches")
+        # other numbers are looked for in what is left
+        hidden = lambda match, _, valid=kind.valid: F.when(valid(match), F.repeat(F.lit("#"), F.length(match))).otherwise(match)
+        matches, gaps = _parts(F.col("rest"), kind)
+        rows = rows.withColumn("matches", matches).withColumn("rest", _replaced(F.col("rest"), F.col("matches"), gaps, hidden))
+    rows = rows.withColumn("matches", _parts(F.col("rest"), NUMBER)[0])
+    return rows.withColumn(NUMBER.name, _located(F.col("matches"), _parts(F.col("rest"), NUMBER)[1], NUMBER)).drop("text", "rest", "matches")
 
 
 def learn_patterns(docs: DataFrame, located: DataFrame) -> DataFrame:
@@ -114,10 +141,15 @@ def learn_patterns(docs: DataFrame, located: DataFrame) -> DataFrame:
     occurrences = words.groupBy("pattern").agg(F.count(F.lit(1)).alias("occurrences"))
     occurrences = saved(occurrences.join(graph.select("pattern").distinct(), "pattern"), "occurrences")
     known = graph.withColumn("known", F.col("seed").cast("double"))
-    for _ in range(ROUNDS):
+    considered = -1
+    while True:
         support = known.groupBy("pattern").agg(F.sum("known").alias("support"), F.sum(F.col("times") * F.col("known")).alias("followed"))
         quality = saved(support.where(F.col("support") >= LEAST_SUPPORT).join(occurrences, "pattern").select(
             "pattern", (F.col("followed") / F.col("occurrences")).alias("quality")), "quality")
+        accepted = quality.agg(F.count(F.lit(1)) + F.count(F.when(F.col("quality") >= LEAST_SHARE, 1))).first()[0]
+        if accepted == considered:  # both numbers only grow
+            break
+        considered = accepted
         doubt = F.sum(F.log1p(-F.least("quality", F.lit(0.999))))
         instances = join_ids(graph.where("not seed"), quality, "inner", "pattern").groupBy("instance").agg((1 - F.exp(doubt)).alias("belief"))
         known = graph.join(saved(instances, "instances"), "instance", "left").withColumn(
@@ -161,7 +193,6 @@ def masked(docs: DataFrame) -> DataFrame:
             personal = lambda match, gap: kind.valid(match) & _follows(_word_before(gap))
         else:
             personal = lambda match, _, valid=kind.valid: valid(match)
-        parts = F.zip_with(gaps, "_matches", lambda gap, match: F.concat(gap, F.when(match.isNull(), "").when(
-            personal(match, gap), f"[{kind.name}]").otherwise(match)))
-        docs = docs.withColumn("text", F.when(F.size("_matches") > 0, F.array_join(parts, "")).otherwise(F.col("text")))
+        mask = lambda match, gap: F.when(personal(match, gap), f"[{kind.name}]").otherwise(match)
+        docs = docs.withColumn("text", _replaced(F.col("text"), F.col("_matches"), gaps, mask))
     return docs.select(*columns)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from linepulse.llm import queries
+from linepulse.llm import packing, queries
 from linepulse.llm.packing import cut, pack_documents
 from linepulse.llm.source_mixing import mix_sources
 from linepulse.llm.vector_search import top_inner_products, whole_vectors
@@ -89,6 +90,18 @@ def check_packing(spark, docs, capacity=2048):
     return ids, pieces, sequences
 
 
+def test_words_give_the_tokens_of_whole_texts(monkeypatch):
+    # made-up texts with letters that end in a mark when in lower case, combining marks and odd blanks
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path())
+    monkeypatch.setattr(packing, "KEPT_BYTES", 5000)
+    tokens, draw = packing.WordTokens(tokenizer.to_str()), random.Random(6)
+    texts = ["BELEDİYESİ. Ünlü", "\u0958. \u212b!"] + ["".join(draw.choices("aZéİıß\u0307\u0301\u0958\u212b文9.,;!?'\" \n\t\u00a0\u3000", k=draw.randrange(30))) for _ in range(20_000)]
+    for text in texts:
+        assert np.frombuffer(tokens.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    tokens.of(" ".join("x" * 2000 + str(i) for i in range(50)))
+    assert tokens.size <= 5000 and max(map(len, tokens)) <= packing.KEPT_LENGTH
+
+
 def test_packing_is_a_round_trip_with_little_padding(spark, sf001, odd_documents, no_documents):
     ids, pieces, sequences = check_packing(spark, read_table(spark, sf001, "documents"))
     for doc_id, parts in pieces.items():

@@ -8,6 +8,7 @@ import math
 import random
 import re
 import string
+import time
 import zlib
 from collections import Counter
 
@@ -19,7 +20,7 @@ from linepulse.llm.lm_scoring import score_texts
 from linepulse.llm.ngram_join import ngram_components, shared_segments
 from linepulse.llm.personal_data import masked, personal_data
 from linepulse.llm.secret_spans import common_identifiers, novel_spans, pattern_spans, secret_spans
-from linepulse.llm.toxic_passages import Lexicon, fit_lexicon, maximal_segments, toxicity
+from linepulse.llm.toxic_passages import Lexicon, _best_total, fit_lexicon, maximal_segments, toxicity
 from linepulse.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -152,6 +153,25 @@ def test_found_numbers_bring_in_further_words(spark):
     assert {r.doc_id: r.text for r in masked(docs).collect()}[70] == "rufnummer [found] now"
 
 
+def test_personal_data_in_very_long_texts(spark):
+    # made-up addresses and numbers
+    text = " ".join(f"10.{i % 256}.{i // 256 % 256}.7 x" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text), (2, "y" * 3_000_000), (3, "1 " * 300_000)], "doc_id long, text string")
+    start = time.time()
+    spans = {r.doc_id: r.ip for r in personal_data(docs).collect()}
+    assert time.time() - start < 120
+    assert [text[s.start:s.end] for s in spans[1]] == [s.value for s in spans[1]] == text.split(" ")[::2] and not spans[2]
+    assert masked(docs.where("doc_id = 1")).first().text == " ".join(["[ip] x"] * 100_000)
+
+
+def test_identifiers_with_letters_follow_learned_words(spark):
+    # made-up numbers; "ref" stands before seeds as often as before other numbers
+    texts = [f"ref +33 6{i:08} ok" for i in range(40)] + ["ref AB123456 ok", "ref DE89 3704 0044 0532 0130 00 ok", "model AB123456 ok"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in masked(docs).collect()}
+    assert (found[40], found[41], found[42]) == ("ref [found] ok", "ref [found] ok", "model AB123456 ok")
+
+
 def test_segments_are_maximal():
     draw = random.Random(5)
     for _ in range(300):
@@ -181,6 +201,15 @@ def test_words_score_again_in_later_passages(spark):
     assert found == {0: [insults.strip()], 1: [insults.strip()] * 2, 2: []}
 
 
+def test_long_toxic_texts_take_linear_time():
+    draw = random.Random(4)
+    lexicon = {f"w{i}": draw.choice((1.5, 4.0)) for i in range(150_000)}  # made-up words
+    start = time.process_time()
+    for words in (list(lexicon)[:100_000], draw.choices(list(lexicon)[:1000], k=100_000), draw.choices([*lexicon, *["other"] * 9_000_000], k=300_000)):
+        assert _best_total(words, lexicon) > 0
+    assert time.process_time() - start < 10
+
+
 def test_toxicity_on_held_out_documents(spark, odd_documents, no_documents):
     # made-up texts: insults are rare words that only toxic texts hold
     draw = random.Random(3)
