@@ -34,20 +34,18 @@ CALL_COLUMNS = ("activityid", "phonenumber", "subject", "kib_groupedetraitementd
                 "actualstart", "actualend", "modifiedon", "description", "actualdurationminutes",
                 "kib_clientobjetdeappel", "kib_dureeattenteclient", "kib_humeur", "isbilled", "kib_languename")
 
-# Output layout of the interactions extract: (source, column, output name).
-# I = case, C = link, P = call.
-INTERACTION_LAYOUT = (
-    [("I", c, c) for c in CASE_COLUMNS[:19]]
-    + [("P", "kib_dureedetraitement", "kib_dureedetraitement"), ("P", "kib_ClientappelantName", "kib_ClientappelantName"),
-       ("C", "Name", "Name"), ("C", "Record2Id", "Record2Id"), ("C", "createdon", "createdon"),
-       ("C", "Record1Id", "record1id")]
-    + [("P", c, c) for c in ("kib_groupedetraitementdelagentname", "subject", "actualend", "activityid",
-                             "phonenumber", "modifiedon", "description", "actualdurationminutes",
-                             "kib_clientobjetdeappel", "kib_dureeattenteclient", "kib_humeur", "isbilled",
-                             "kib_genesyscallduration", "kib_languename", "actualstart", "kib_humeurname")]
-    + [("I", c, c) for c in ("year", "month", "day")]
+# Columns of the interactions extract, in output order.
+INTERACTION_COLUMNS = (
+    "TicketNumber", "kib_MotifName", "SubjectIdName", "kib_TypeOffreName", "kib_CategorieName",
+    "kib_verbatimclientName", "kib_solutionapporteeName", "ProductIdName", "IncidentId", "Title",
+    "kib_numromobile", "kib_Univers", "kib_numappelant", "kib_fragilite", "kib_categorieclient",
+    "kib_motiffragilite", "kib_Commentairedelasolutionapporte", "kib_nombrederetiration",
+    "kib_caseorigineName", "kib_dureedetraitement", "kib_ClientappelantName", "Name", "Record2Id", "createdon",
+    "record1id", "kib_groupedetraitementdelagentname", "subject", "actualend", "activityid", "phonenumber",
+    "modifiedon", "description", "actualdurationminutes", "kib_clientobjetdeappel", "kib_dureeattenteclient",
+    "kib_humeur", "isbilled", "kib_genesyscallduration", "kib_languename", "actualstart", "kib_humeurname",
+    "year", "month", "day",
 )
-INTERACTION_COLUMNS = tuple(out for _, _, out in INTERACTION_LAYOUT)
 MASKED_DROPPED = ("kib_ClientappelantName", "description")
 CLIENT_COLUMNS = (("commune_arrondissement_90j", "commune_arrondissement"), ("ca_cr_commune_90j", "ca_cr_commune"),
                   ("region_30j", "region"), ("age", "age"), ("segment_recharge", "segment_recharge"),
@@ -67,10 +65,9 @@ def build_care_interactions(cases: DataFrame, links: DataFrame, calls: DataFrame
     require_columns(cases, CASE_COLUMNS, "care_cases")
     require_columns(links, LINK_COLUMNS, "case_links")
     require_columns(calls, CALL_COLUMNS, "care_calls")
-    frames = {"I": cases.alias("I"), "C": links.alias("C"), "P": calls.alias("P")}
-    joined = (frames["I"].join(frames["C"], F.col("I.IncidentId") == F.col("C.Record1Id"))
-                         .join(frames["P"], F.col("C.Record2Id") == F.col("P.activityid")))
-    return joined.select(*[F.col(f"{src}.{c}").alias(out) for src, c, out in INTERACTION_LAYOUT])
+    linked = cases.join(links, cases["IncidentId"] == links["Record1Id"])
+    joined = linked.join(calls, links["Record2Id"] == calls["activityid"])
+    return joined.select(*[F.col(c).alias(c) for c in INTERACTION_COLUMNS])
 
 
 def build_care_masked(interactions: DataFrame, key_map: DataFrame) -> DataFrame:
@@ -169,7 +166,7 @@ def care_masked(spark: SparkSession, source_dir: str, store: Store | None = None
                 secret: str | None = None) -> DataFrame:
     """Masked interactions keyed by the stored caller surrogate."""
     store = store or Store.for_source(spark, source_dir)
-    interactions = build_care_interactions(*care_inputs(spark, source_dir))
+    interactions = care_interactions(spark, source_dir, store)  # stored, as it is read twice
     key_map = stored_key_map(store, interactions, key_secret(spark, secret))
     return store.save(build_care_masked(interactions, key_map), "care_masked")
 
@@ -178,7 +175,7 @@ def care_enriched(spark: SparkSession, source_dir: str, snapshot_day: str = "202
                   store: Store | None = None, secret: str | None = None) -> DataFrame:
     """Care calls with the caller's area, segments and contract start on a snapshot day."""
     store = store or Store.for_source(spark, source_dir)
-    interactions = build_care_interactions(*care_inputs(spark, source_dir))
+    interactions = care_interactions(spark, source_dir, store)  # stored, as it is read twice
     key_map = stored_key_map(store, interactions, key_secret(spark, secret))
     out = build_care_enriched(interactions, _snapshots(spark, source_dir), _contracts(spark, source_dir),
                               key_map, snapshot_day)
@@ -374,11 +371,10 @@ def link_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-_INTERACTIONS_FROM = """FROM care_cases I JOIN case_links C ON I.IncidentId = C.Record1Id
-JOIN care_calls P ON C.Record2Id = P.activityid"""
-
-CARE_INTERACTIONS_SQL = ("SELECT " + ", ".join(f"{s}.{c} AS {o}" for s, c, o in INTERACTION_LAYOUT)
-                         + "\n" + _INTERACTIONS_FROM)
+CARE_INTERACTIONS_SQL = f"""
+SELECT {', '.join(f'{c} AS {c}' for c in INTERACTION_COLUMNS)}
+FROM care_cases JOIN case_links ON IncidentId = Record1Id JOIN care_calls ON Record2Id = activityid
+"""
 
 MASK_SHOW_LAST_N_SQL = """
 SELECT IncidentId, CASE WHEN length(kib_numromobile) > 3
@@ -388,12 +384,12 @@ FROM care_cases
 """
 
 CARE_CALLS_PER_CASE_SQL = """
-WITH l AS (SELECT DISTINCT C.Record1Id AS IncidentId, P.activityid, P.actualstart
-           FROM case_links C JOIN care_calls P ON C.Record2Id = P.activityid),
+WITH l AS (SELECT DISTINCT link.Record1Id AS IncidentId, phone_call.activityid, phone_call.actualstart
+           FROM case_links link JOIN care_calls phone_call ON link.Record2Id = phone_call.activityid),
 a AS (SELECT IncidentId, COUNT(DISTINCT activityid) AS calls, MIN(actualstart) AS first_call,
              MAX(actualstart) AS last_call FROM l GROUP BY 1)
-SELECT I.IncidentId, coalesce(a.calls, 0) AS calls, a.first_call, a.last_call
-FROM care_cases I LEFT JOIN a ON I.IncidentId = a.IncidentId
+SELECT incident.IncidentId, coalesce(a.calls, 0) AS calls, a.first_call, a.last_call
+FROM care_cases incident LEFT JOIN a ON incident.IncidentId = a.IncidentId
 """
 
 REPEAT_CARE_CALLERS_SQL = """
@@ -455,17 +451,17 @@ FROM h
 # The enriched extract and the caller profile with the surrogate replaced by the raw caller
 # number it stands for (standard snapshot days 20240331 and 20240531).
 CARE_ENRICHED_BY_RAW_NUMBER_SQL = """
-SELECT P.phonenumber AS raw, I.kib_MotifName, P.kib_groupedetraitementdelagentname, P.kib_genesyscallduration,
-       P.kib_humeurname, s.commune_arrondissement_90j AS commune_arrondissement, s.ca_cr_commune_90j AS ca_cr_commune,
+SELECT phone_call.phonenumber AS raw, incident.kib_MotifName, phone_call.kib_groupedetraitementdelagentname, phone_call.kib_genesyscallduration,
+       phone_call.kib_humeurname, s.commune_arrondissement_90j AS commune_arrondissement, s.ca_cr_commune_90j AS ca_cr_commune,
        s.region_30j AS region, s.age, s.segment_recharge, s.segment_marche, c.date_debut_engagement
-FROM care_cases I JOIN case_links C ON I.IncidentId = C.Record1Id JOIN care_calls P ON C.Record2Id = P.activityid
-JOIN client_snapshots s ON replace(P.phonenumber, '.0', '') = s.msisdn AND s.day = '20240331'
+FROM care_cases incident JOIN case_links link ON incident.IncidentId = link.Record1Id JOIN care_calls phone_call ON link.Record2Id = phone_call.activityid
+JOIN client_snapshots s ON replace(phone_call.phonenumber, '.0', '') = s.msisdn AND s.day = '20240331'
 JOIN contracts c ON s.msisdn = c.nd
 """
 
 CARE_CALLER_PROFILE_BY_RAW_NUMBER_SQL = """
-WITH k AS (SELECT DISTINCT P.phonenumber FROM care_cases I JOIN case_links C ON I.IncidentId = C.Record1Id
-           JOIN care_calls P ON C.Record2Id = P.activityid)
+WITH k AS (SELECT DISTINCT phone_call.phonenumber FROM care_cases incident JOIN case_links link ON incident.IncidentId = link.Record1Id
+           JOIN care_calls phone_call ON link.Record2Id = phone_call.activityid)
 SELECT k.phonenumber AS raw, s.commune_arrondissement_90j AS commune_arrondissement,
        s.ca_cr_commune_90j AS ca_cr_commune, s.region_30j AS region, s.age, s.segment_recharge, s.segment_marche,
        s.sex, s.formule_dmgp
@@ -506,8 +502,8 @@ def care_motives_by_segment(spark: SparkSession, source_dir: str, snapshot_day:
 
 
 CARE_MOTIVES_BY_SEGMENT_SQL = """
-WITH i AS (SELECT I.IncidentId, I.kib_MotifName, replace(P.phonenumber, '.0', '') AS line
-           FROM care_cases I JOIN case_links C ON I.IncidentId = C.Record1Id JOIN care_calls P ON C.Record2Id = P.activityid),
+WITH i AS (SELECT incident.IncidentId, incident.kib_MotifName, replace(phone_call.phonenumber, '.0', '') AS line
+           FROM care_cases incident JOIN case_links link ON incident.IncidentId = link.Record1Id JOIN care_calls phone_call ON link.Record2Id = phone_call.activityid),
 s AS (SELECT DISTINCT msisdn, segment_marche FROM client_snapshots WHERE day = '20240630')
 SELECT s.segment_marche, i.kib_MotifName, COUNT(DISTINCT i.IncidentId) AS cases, COUNT(DISTINCT i.line) AS callers
 FROM i JOIN s ON i.line = s.msisdn GROUP BY 1, 2
@@ -536,12 +532,12 @@ def care_single_call_cases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 CARE_SINGLE_CALL_CASES_SQL = """
-WITH pc AS (SELECT C.Record1Id AS IncidentId, COUNT(DISTINCT P.activityid) AS calls
-            FROM case_links C JOIN care_calls P ON C.Record2Id = P.activityid GROUP BY 1)
-SELECT I.kib_MotifName, I.year || I.month AS case_month, COUNT(*) AS cases,
+WITH pc AS (SELECT link.Record1Id AS IncidentId, COUNT(DISTINCT phone_call.activityid) AS calls
+            FROM case_links link JOIN care_calls phone_call ON link.Record2Id = phone_call.activityid GROUP BY 1)
+SELECT incident.kib_MotifName, incident.year || incident.month AS case_month, COUNT(*) AS cases,
        COUNT(*) FILTER (WHERE pc.calls = 1) AS single_call_cases,
        COUNT(*) FILTER (WHERE pc.calls = 1) / COUNT(*) AS single_call_share
-FROM care_cases I LEFT JOIN pc ON I.IncidentId = pc.IncidentId GROUP BY 1, 2
+FROM care_cases incident LEFT JOIN pc ON incident.IncidentId = pc.IncidentId GROUP BY 1, 2
 """
 
 
