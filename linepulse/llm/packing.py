@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 # Padding that a piece may leave of its share before it is cut, as a part of the share.
 LOOSE = 1 / 64
 # Tokens of words are kept in memory up to about so many bytes, and only those of so many characters at most.
-KEPT_BYTES = 150_000_000
+KEPT_BYTES = 230_000_000
 KEPT_LENGTH = 64
 ENDINGS = (".", ",", ";", ":", "!", "?")
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
@@ -46,7 +46,7 @@ class WordTokens(dict):
         self.tokenizer, self.size = Tokenizer.from_str(tokenizer), 0
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in ENDINGS and word[-2:-1].isalpha() and _stays_letter(word[-2]):  # a mark after a letter is a token of its own
+        if word[-1:] in ENDINGS and word[-2:-1].isalpha() and (word[-2].isascii() or _stays_letter(word[-2])):  # a mark after a letter is a token of its own
             found = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word != word.lower():  # the vocabulary has small letters only
             found = self[word.lower()]

@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.llm.scratch import Sieve, saved
+from linepulse.llm.scratch import saved
+from linepulse.llm.sieve import Sieve
 from linepulse.llm.words import byte_powers, byte_values, inverse_powers, mixed
 
 LENGTH = 200
