@@ -13,17 +13,18 @@ import heapq
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import normalize
+from unicodedata import is_normalized, normalize
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Padding that a piece may leave of its share before it is cut, as a part of the share.
 LOOSE = 1 / 64
 # Tokens of words are kept in memory up to about so many bytes, and only those of so many characters at most.
-KEPT_BYTES = 230_000_000
+KEPT_BYTES = 100_000_000
 KEPT_LENGTH = 64
 ENDINGS = (".", ",", ";", ":", "!", "?")
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
@@ -33,9 +34,18 @@ PIECE_DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens l
 
 
 @lru_cache(maxsize=None)
-def _stays_letter(sign: str) -> bool:
-    """Whether a character is still one letter once it is normalised and in lower case; some end in a mark then."""
-    return normalize("NFC", sign).lower().isalpha()
+def _as_small_letter(sign: str) -> str | None:
+    """A letter as the vocabulary spells it; none for signs that aren't one letter in lower case, such as those that end in a mark then."""
+    small = normalize("NFC", sign).lower()
+    return ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(small)[0][0] if small.isalpha() else None
+
+
+def _spelling(word: str) -> str | None:
+    """How the vocabulary spells a word of letters; none for other words."""
+    if word.isascii():
+        return word.lower() if word.isalpha() else None
+    letters = list(map(_as_small_letter, word)) if word.isalpha() and is_normalized("NFC", word) else [None]
+    return None if None in letters else "".join(letters)
 
 
 class WordTokens(dict):
@@ -44,15 +54,16 @@ class WordTokens(dict):
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer, self.size = Tokenizer.from_str(tokenizer), 0
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in ENDINGS and word[-2:-1].isalpha() and (word[-2].isascii() or _stays_letter(word[-2])):  # a mark after a letter is a token of its own
+        if word[-1:] in ENDINGS and word[-2:-1].isalpha() and _as_small_letter(word[-2]):  # a mark after a letter is a token of its own
             found = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word != word.lower():  # the vocabulary has small letters only
-            found = self[word.lower()]
+        elif spelling := _spelling(word):  # words of letters aren't split any further before the vocabulary is applied
+            found = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelling)])
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            found = b"".join(i.to_bytes(4, "little") for i in ids)
+            found = b"".join([i.to_bytes(4, "little") for i in ids])
         if len(word) <= KEPT_LENGTH:
             self.size += 200 + 2 * len(word) + len(found)
             if self.size > KEPT_BYTES:
