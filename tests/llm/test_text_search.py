@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 
 from linepulse.llm import queries
-from linepulse.llm.lm_scoring import score_texts
+from linepulse.llm.lm_scoring import CLASSES, DIMENSIONS, Model, Vocabulary, WordVectors, score_texts
 from linepulse.llm.ngram_join import ngram_components, shared_segments
 from linepulse.llm.personal_data import masked, personal_data
 from linepulse.llm.secret_spans import common_identifiers, novel_spans, pattern_spans, secret_spans
@@ -252,6 +252,22 @@ def test_language_scores(spark, sf001, odd_documents, no_documents):
     assert score_texts(odd_documents, queries.fold() > 9).where("score is not null").count() == 0
 
 
+def test_language_model_probabilities_add_up_to_one():
+    draw = np.random.default_rng(3)
+    weights = np.array([5.5, 2.5, 1.5, 9.5, 0.5])
+    groups, bounds = np.array([0, 0, 0, 4, 4]), np.r_[0, np.cumsum(weights)]
+    vocabulary = Vocabulary(*[np.empty(0)] * 5, groups=groups, bounds=bounds)
+    vectors = WordVectors(draw.normal(size=(5, DIMENSIONS)).astype(np.float32), np.zeros((6, DIMENSIONS), np.float32))
+    prediction = np.repeat(draw.normal(size=(1, DIMENSIONS)), 6, axis=0)
+    gains = np.exp(vectors.log_gains(prediction, np.array([4, 0, -1, 2, 1, 3]), vocabulary))
+    assert gains[2] == 1  # a word without vectors keeps its share
+    assert math.isclose(gains[[1, 4, 3]] @ weights[:3] / weights[:3].sum(), 1, rel_tol=1e-5)
+    assert math.isclose(gains[[5, 0]] @ weights[3:] / weights[3:].sum(), 1, rel_tol=1e-5)
+    model = Model.start(np.ones(CLASSES))
+    classes = np.arange(CLASSES)
+    assert math.isclose(np.exp(model.log_probabilities(np.repeat(prediction[:1], CLASSES, axis=0), classes)).sum(), 1, rel_tol=1e-5)
+
+
 def components_by_brute_force(texts, words, percent):
     sets = {}
     for i, text in texts.items():
