@@ -40,6 +40,10 @@ AROUND = 512
 IDENTIFIERS = 4096
 # A string counts as random from this share of the compressed size of a random one with its length and alphabet.
 NOVELTY = 0.8
+# Loads a primer about ten times faster than the highest level and finds the same matches in strings this short.
+_COMPRESSION = zstandard.ZstdCompressionParameters(
+    strategy=zstandard.STRATEGY_LAZY2, min_match=4, window_log=18, hash_log=16, chain_log=16, search_log=6,
+    write_content_size=False, write_checksum=False)
 _ALPHABETS = (digits, digits + "abcdef", digits + "ABCDEF", ascii_lowercase, ascii_uppercase, ascii_uppercase + "234567",
               ascii_letters, ascii_letters + digits, ascii_letters + digits + "+/_=-")
 
@@ -80,7 +84,7 @@ def _near_sensitive_words(text: str | None) -> list[tuple[int, int]]:
 
 def _compressed_size(value: str, primer: bytes) -> int:
     primed = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False, write_checksum=False)
+    compressor = zstandard.ZstdCompressor(compression_params=_COMPRESSION, dict_data=primed)
     return len(compressor.compress(value.encode())) - len(compressor.compress(b""))
 
 

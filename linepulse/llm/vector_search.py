@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of a tile at most, on average; small tables get smaller tiles, so all cores have work.
-CANDIDATE_TILE = 1 << 16
-QUERY_TILE = 1 << 13
+# Bytes of a tile's components at most, on average, whatever the length of the vectors.  Tiles of queries and of
+# candidates are equally large, which moves the fewest rows.
+TILE_BYTES = 1 << 25
+# Rows of a tile at least, where smaller tiles would only give all cores work.
 LEAST_TILE = 1 << 11
 # Sums below this are exact as doubles.
 EXACT = 2.0 ** 53
@@ -43,9 +44,10 @@ def _best_of_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         if q.shape[1] * np.abs(q.astype(float)).max(initial=0) * np.abs(c.astype(float)).max(initial=0) < EXACT:
             q, c = q.astype(float), c.astype(float)
         lowest = -np.inf if q.dtype == float else np.iinfo(np.int64).min
-        for start in range(0, len(q), 256):
-            of = query_ids[start:start + 256]
-            scores = q[start:start + 256] @ c.T
+        step = max(1, TILE_BYTES // (8 * len(ids)))
+        for start in range(0, len(q), step):
+            of = query_ids[start:start + step]
+            scores = q[start:start + step] @ c.T
             scores[of[:, None] == ids[None, :]] = lowest
             rows = np.arange(len(of))
             for _ in range(min(k, len(ids))):
@@ -69,9 +71,10 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
     """
     queries = queries.dropDuplicates(["vec_id"])
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    n_queries, n = queries.count(), candidates.count()
-    query_tiles = max(1, -(-n_queries // QUERY_TILE))
-    tiles = max(1, -(-n // CANDIDATE_TILE), min(2 * cores // query_tiles, n // LEAST_TILE))
+    asked_size, offered_size = (rows.agg(F.count("*").alias("rows"), F.coalesce(F.sum(8 * F.size("vector")), F.lit(0)).alias("bytes"))
+                                .first() for rows in (queries, candidates))
+    query_tiles = max(1, -(-asked_size.bytes // TILE_BYTES))
+    tiles = max(1, -(-offered_size.bytes // TILE_BYTES), min(2 * cores // query_tiles, offered_size.rows // LEAST_TILE))
 
     def dealt(rows: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int) -> DataFrame:
         return rows.select("*", F.size("vector").alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(own_tiles)).alias(own),

@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from linepulse.llm import packing, queries
+from linepulse.llm import packing, queries, vector_search
 from linepulse.llm.packing import cut, pack_documents
 from linepulse.llm.source_mixing import mix_sources
 from linepulse.llm.vector_search import top_inner_products, whole_vectors
@@ -145,3 +145,11 @@ def test_search_takes_ties_and_odd_vectors(spark):
     assert [(r.query_id, r.vec_id) for r in got] == [(0, 31), (0, 1), (0, 2), (4, 31), (4, 0), (4, 1), (31, 0), (31, 1), (31, 2)]
     assert top_inner_products(vectors.limit(0), vectors).count() == 0
     assert top_inner_products(vectors, vectors.limit(0)).count() == 0
+
+
+def test_tiles_of_any_number_give_the_same_neighbours(spark, sf0001, monkeypatch):
+    vectors = whole_vectors(read_table(spark, sf0001, "embeddings")).persist()
+    asked = vectors.where("vec_id % 50 = 0")
+    whole = sorted(top_inner_products(asked, vectors).collect())
+    monkeypatch.setattr(vector_search, "TILE_BYTES", vectors.count() * 8 * len(vectors.first().vector) // 7)
+    assert sorted(top_inner_products(asked, vectors).collect()) == whole

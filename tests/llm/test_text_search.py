@@ -98,6 +98,14 @@ def test_secrets_before_their_word_and_over_many_lines():
     assert novel(f"-----BEGIN PRIVATE KEY-----\n{key}\n-----END -----") == lines
 
 
+def test_long_key_files_take_little_time():
+    lines = [random_string(string.ascii_letters + string.digits, i) for i in range(64, 564)]  # made-up key
+    common = " ".join(f"session_manager_{i}" for i in range(4096)).encode()
+    start = time.process_time()
+    assert len(novel("private key\n" + "\n".join(lines), common)) == len(lines)
+    assert time.process_time() - start < 2
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
