@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.config import DEFAULT_DEBUT, DEFAULT_FIN
+from linepulse.config import DEFAULT_DEBUT, DEFAULT_FIN, ensure_checkpoint_dir, store_root
 from linepulse.functions.cleaning import in_period, trim_spaces
 from linepulse.operators.ranking import dominant_value
+from linepulse.operators.sequences import frequent_sequences
 from linepulse.sources.tables import Tables
 
 LOCATION_COLUMNS = ("msisdn", "ca_cr_commune", "slot", "day")
@@ -72,6 +75,23 @@ def area_presence_daily(spark: SparkSession, source_dir: str, debut: str = DEFAU
         F.count("msisdn").alias("lines"), F.sum("n").alias("sightings"))
 
 
+def usual_area_routes(spark: SparkSession, source_dir: str, debut: str = "20240101", fin: str = DEFAULT_FIN,
+                      least_lines: int = 5, least_percent: float = 1) -> DataFrame:
+    """Sequences of areas that many lines visit in the same order, for network and transport planning.
+
+    A route is followed by at least ``least_lines`` lines and ``least_percent`` of all lines seen in the period.  A line
+    may have been elsewhere in between.  Day comes before night; sightings of one day and slot have no order.
+    """
+    ensure_checkpoint_dir(spark, store_root(spark, source_dir))
+    seen = (Tables(spark, source_dir).get("locations", *LOCATION_COLUMNS)
+            .where(in_period("day", debut, fin) & F.col("slot").isin("day", "night"))
+            .select(trim_spaces("msisdn").alias("key"), trim_spaces("ca_cr_commune").alias("item"), F.struct("day", "slot").alias("moment"))
+            .where("key IS NOT NULL AND item IS NOT NULL"))
+    lines = seen.select("key").distinct().count()
+    routes = frequent_sequences(seen, max(least_lines, math.ceil(least_percent * lines / 100)))
+    return routes.select(F.col("sequence").alias("route"), F.col("keys").alias("lines"))
+
+
 _DOMINANT_SQL = """
 WITH c AS (SELECT trim(msisdn, ' ') AS msisdn, trim(ca_cr_commune, ' ') AS area, COUNT(*) AS cnt
            FROM locations WHERE slot = '{slot}' AND day BETWEEN '20240401' AND '20240630' GROUP BY 1, 2),
