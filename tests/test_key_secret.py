@@ -10,6 +10,7 @@ from tests.conftest import rows_of
 
 JOBS = [
     care.care_caller_profile,
+    care.care_key_map,
 ]
 
 
