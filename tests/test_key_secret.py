@@ -11,6 +11,7 @@ from tests.conftest import rows_of
 JOBS = [
     care.care_caller_profile,
     care.care_key_map,
+    care.care_enriched,
 ]
 
 
