@@ -12,6 +12,7 @@ JOBS = [
     care.care_caller_profile,
     care.care_key_map,
     care.care_enriched,
+    care.care_masked,
 ]
 
 
