@@ -13,6 +13,7 @@ JOBS = [
     care.care_key_map,
     care.care_enriched,
     care.care_masked,
+    care.care_nightly_run,
 ]
 
 
