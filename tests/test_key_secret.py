@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linepulse.config import DEFAULT_KEY_SECRET, STORE_CONF, key_secret
-from linepulse.plans import care
+from linepulse.plans import batch, care
 from tests.conftest import rows_of
 
 JOBS = [
@@ -14,6 +14,7 @@ JOBS = [
     care.care_enriched,
     care.care_masked,
     care.care_nightly_run,
+    batch.catalog_batch_run,
 ]
 
 
