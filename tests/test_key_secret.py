@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linepulse.config import DEFAULT_KEY_SECRET, STORE_CONF, key_secret
-from linepulse.plans import batch, care
+from linepulse.plans import batch, care, cohorts
 from tests.conftest import rows_of
 
 JOBS = [
@@ -15,6 +15,7 @@ JOBS = [
     care.care_masked,
     care.care_nightly_run,
     batch.catalog_batch_run,
+    cohorts.cohort_sample,
 ]
 
 
