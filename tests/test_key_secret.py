@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linepulse.config import DEFAULT_KEY_SECRET, STORE_CONF, key_secret
-from linepulse.plans import batch, care, cohorts
+from linepulse.plans import batch, care, cohorts, privacy
 from tests.conftest import rows_of
 
 JOBS = [
@@ -16,6 +16,7 @@ JOBS = [
     care.care_nightly_run,
     batch.catalog_batch_run,
     cohorts.cohort_sample,
+    privacy.extract_reidentification_risk,
 ]
 
 
