@@ -17,6 +17,7 @@ JOBS = [
     batch.catalog_batch_run,
     cohorts.cohort_sample,
     privacy.extract_reidentification_risk,
+    care.key_map_incremental,
 ]
 
 
