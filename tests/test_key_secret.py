@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linepulse.config import DEFAULT_KEY_SECRET, STORE_CONF, key_secret
-from linepulse.plans import batch, care, cohorts, privacy
+from linepulse.plans import batch, care, cohorts, export, privacy
 from tests.conftest import rows_of
 
 JOBS = [
@@ -18,6 +18,7 @@ JOBS = [
     cohorts.cohort_sample,
     privacy.extract_reidentification_risk,
     care.key_map_incremental,
+    export.recharge_profile,
 ]
 
 
