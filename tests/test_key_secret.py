@@ -19,6 +19,7 @@ JOBS = [
     privacy.extract_reidentification_risk,
     care.key_map_incremental,
     export.recharge_profile,
+    export.subscriber_key_map,
 ]
 
 
