@@ -20,6 +20,7 @@ JOBS = [
     care.key_map_incremental,
     export.recharge_profile,
     export.subscriber_key_map,
+    export.subscriber_export,
 ]
 
 
