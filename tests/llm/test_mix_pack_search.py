@@ -121,7 +121,7 @@ def test_cut_covers_every_length():
 
 
 def brute_force(queries_, vectors, k):
-    return {q: sorted(((-sum(a * b for a, b in zip(v, w)), i) for i, w in vectors if i != q and len(w) == len(v)))[:k]
+    return {q: sorted(((-sum(a * b for a, b in zip(v, w)), i) for i, w in vectors if i != q))[:k]
             for q, v in queries_}
 
 
@@ -142,11 +142,22 @@ def test_search_takes_ties_and_odd_vectors(spark):
                                                  (30, [1.0, 2.0, 3.0]), (31, [1e7, 1e7]), (4, [1.0, 0.5])]
     vectors = whole_vectors(spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id long, embedding array<double>, score string"))
     got = top_inner_products(vectors.where("vec_id in (0, 4, 30, 31)"), vectors, 3).orderBy("query_id", "rank").collect()
-    assert [(r.query_id, r.vec_id) for r in got] == [(0, 31), (0, 1), (0, 2), (4, 31), (4, 0), (4, 1), (31, 0), (31, 1), (31, 2)]
+    assert [(r.query_id, r.vec_id) for r in got] == [
+        (0, 31), (0, 30), (0, 1), (4, 31), (4, 30), (4, 0), (30, 31), (30, 0), (30, 1), (31, 30), (31, 0), (31, 1)]
     assert top_inner_products(vectors.limit(0), vectors).count() == 0
     assert top_inner_products(vectors, vectors.limit(0)).count() == 0
 
 
+def test_vectors_of_all_lengths_are_candidates(spark):
+    draw = random.Random(2)
+    rows = [(i, [draw.randrange(-99, 99) for _ in range(i % 5)]) for i in range(200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = defaultdict(list)
+    for row in top_inner_products(vectors.where("vec_id % 7 = 0"), vectors).orderBy("query_id", "rank").collect():
+        got[row.query_id].append((-row.score, row.vec_id))
+    assert got == brute_force([r for r in rows if r[0] % 7 == 0], rows, 5)
+
+
 def test_tiles_of_any_number_give_the_same_neighbours(spark, sf0001, monkeypatch):
     vectors = whole_vectors(read_table(spark, sf0001, "embeddings")).persist()
     asked = vectors.where("vec_id % 50 = 0")
