@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from linepulse.operators.graph import component_sizes, connected_components, pagerank
 from linepulse.plans import cohorts, graphs, learning, traffic, recharges
 from linepulse.sources.store import Store
-from tests.conftest import duck, rows_of
+from tests.conftest import duck, plan_text, rows_of
 
 
 def union_find_groups(pairs):
@@ -154,3 +156,18 @@ def test_approx_top_destinations_and_quantiles(spark, sf001):
             lo = sum(1 for v in values if v < est)
             hi = sum(1 for v in values if v <= est)
             assert lo - 0.01 * n <= frac * n <= hi + 0.01 * n
+
+
+def test_pagerank_moves_no_edges_between_iterations(spark, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    keep = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df: plans.append(plan_text(df, "simple")) or keep(df))
+    edges = spark.createDataFrame([(str(i), str(i * i % 17)) for i in range(40)], "src string, dst string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pagerank(edges, tol=1e-2).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    steps = [plan for plan in plans if "max(CASE WHEN own#" in plan]
+    assert steps and all(len(re.findall(r"hashpartitioning\(s#.*ENSURE_REQUIREMENTS", plan)) == 1 for plan in steps)
