@@ -44,3 +44,10 @@ def test_secret_is_random_and_kept_with_the_store(cluster, scratch_dir):
 def test_jobs_run_again_with_the_same_keys(cluster, sf0001, job):
     first = sorted(rows_of(job(cluster, sf0001)), key=str)
     assert first and sorted(rows_of(job(cluster, sf0001)), key=str) == first
+
+
+@pytest.mark.parametrize("job", [care.care_key_map], ids=lambda job: job.__name__)
+def test_first_runs_give_the_same_keys_in_every_store(cluster, sf0001, scratch_dir, job):
+    first = sorted(rows_of(job(cluster, sf0001)), key=str)
+    cluster.conf.set(STORE_CONF, f"{scratch_dir}/other")
+    assert sorted(rows_of(job(cluster, sf0001)), key=str) == first
