@@ -46,7 +46,8 @@ def test_jobs_run_again_with_the_same_keys(cluster, sf0001, job):
     assert first and sorted(rows_of(job(cluster, sf0001)), key=str) == first
 
 
-@pytest.mark.parametrize("job", [care.care_key_map, care.key_map_incremental, export.subscriber_key_map], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [care.care_key_map, care.key_map_incremental, export.subscriber_key_map,
+                                 export.recharge_profile], ids=lambda job: job.__name__)
 def test_first_runs_give_the_same_keys_in_every_store(cluster, sf0001, scratch_dir, job):
     first = sorted(rows_of(job(cluster, sf0001)), key=str)
     cluster.conf.set(STORE_CONF, f"{scratch_dir}/other")
