@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from linepulse.llm import queries, suffix_dedup
 from linepulse.llm.suffix_dedup import LENGTH, sort_suffixes, trie_order, without_repeats
@@ -93,3 +95,16 @@ def test_query_digests_what_is_kept(spark, sf0001):
         spans, kept = want[row.doc_id]
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(texts[row.doc_id]), len(texts[row.doc_id]) - len(kept), len(spans))
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_workers_hold_little_more_than_their_texts():
+    draw = random.Random(8)
+    texts = [draw.randbytes(10_000) for _ in range(600)]
+    spans = pa.array([[{"start": 50, "end": 300}]] * 600, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(600)), pa.array(texts, pa.binary()), spans], ["id", "text", "spans"])
+    for work, most in ((suffix_dedup.place_rows, 30e6), (suffix_dedup.cut_out, 4e6)):
+        tracemalloc.start()
+        rows = sum(found.num_rows for found in work(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows >= 600 and peak < most, (work.__name__, rows, peak)
