@@ -102,6 +102,14 @@ def test_words_give_the_tokens_of_whole_texts(monkeypatch):
     assert tokens.size <= 5000 and max(map(len, tokens)) <= packing.KEPT_LENGTH
 
 
+def test_words_are_kept_when_they_come_back():
+    tokens = packing.WordTokens(Tokenizer.from_file(queries.tokenizer_path()).to_str())
+    once = " ".join(f"{i}x{i}" for i in range(1000))
+    first = tokens.of(once)
+    assert len(tokens) < 100
+    assert tokens.of(once) == first and len(tokens) == 1000
+
+
 def test_packing_is_a_round_trip_with_little_padding(spark, sf001, odd_documents, no_documents):
     ids, pieces, sequences = check_packing(spark, read_table(spark, sf001, "documents"))
     for doc_id, parts in pieces.items():
