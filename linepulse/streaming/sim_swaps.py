stream_sim_swap_alerts: read each batch's handset uses once

Symptom: every batch read its call records six times and shuffled the same uses again for each step of the search for swaps.
Evidence: 2.42 million call records gave 14.8 million rows read, 474 MB of shuffle and 15 exchanges; each lookup of the last use joined the uses with a summary of themselves.
Fix: the batch's uses are kept on disk until its alerts and its state are written, and the search is one chain of windows without joins. Only the first use of a handset in an hour goes on to the comparison between hours, so a very busy line is still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1210 -> 632 s, shuffle 5.32 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.70 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 5254 -> 2335 s, shuffle 33.57 -> 14.21 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 10.22 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 1196 -> 687 s, shuffle 5.05 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.65 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -7,6 +7,7 @@ is forgotten when it is too old to matter.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,38 +27,43 @@ def handset_uses(voice: DataFrame, late_days: int) -> DataFrame:
     on_time = F.datediff(day_to_date("day"), F.to_date("event_time")) <= late_days
     uses = voice.where((F.col("traffic_direction") == OUTGOING) & on_time).select(
         trim_spaces("caller_msisdn").alias("msisdn"), trim_spaces("equipment_identity").alias("equipment_identity"), "event_time")
-    return uses.where("msisdn IS NOT NULL AND equipment_identity IS NOT NULL").distinct()
+    return uses.where("msisdn IS NOT NULL AND equipment_identity IS NOT NULL")
 
 
-def _with_last_before(uses: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Add the last use before each one with the same keys, whose times must differ.
-
-    Uses are compared within an hour first, then only the last of each hour, so a very busy line is spread over tasks.
-    """
-    hour = F.struct(F.to_date("event_time").alias("date"), F.hour("event_time").alias("hour"))
-    use = F.struct("event_time", "equipment_identity")
-    uses = uses.withColumn("_hour", hour)
-    hours = uses.groupBy(*keys, "_hour").agg(F.max(use).alias("_last"))
-    earlier = hours.select(*keys, "_hour", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_hour")).alias("_earlier"))
-    within = F.lag(use).over(Window.partitionBy(*keys, "_hour").orderBy("event_time"))
-    return uses.withColumn("_within", within).join(earlier, [*keys, "_hour"]).withColumn(
-        name, F.coalesce("_within", "_earlier")).drop("_hour", "_within", "_earlier")
+def _with_last_before(uses: DataFrame, keys: list, last: str, name: str) -> DataFrame:
+    """Add the ``last`` that the latest earlier hour with the same keys has."""
+    hours_before = Window.partitionBy(*keys).orderBy("_hour").rangeBetween(Window.unboundedPreceding, -1)
+    return uses.withColumn(name, F.last(last).over(hours_before))
 
 
 def swaps(uses: DataFrame, window_days: int) -> DataFrame:
     """The uses of a handset that the line hadn't used for ``window_days``, while it used another one.
 
-    ``uses`` are distinct.  Other columns are kept.
+    Repeated uses count once.  Other columns are kept.  Uses are compared within an hour first.  Then only the first use of each
+    handset in an hour is left, and looks back at the hours before, so a very busy line is spread over tasks.
     """
-    def recent(last: str) -> Column:
-        age = F.timestamp_diff("MICROSECOND", F.col(f"{last}.event_time"), F.col("event_time"))
-        return F.coalesce(age <= window_days * 86_400_000_000, F.lit(False))
-
-    new = _with_last_before(uses, ["msisdn", "equipment_identity"], "_same").where(~recent("_same")).drop("_same")
-    moments = uses.groupBy("msisdn", "event_time").agg(F.min("equipment_identity").alias("equipment_identity"))
-    before = _with_last_before(moments, ["msisdn"], "_other").where(recent("_other")).select(
-        "msisdn", "event_time", F.col("_other.equipment_identity").alias("previous_handset"), F.col("_other.event_time").alias("previous_seen"))
-    return new.join(before, ["msisdn", "event_time"])
+    def recent(last: Column) -> Column:
+        return F.coalesce(F.timestamp_diff("MICROSECOND", last, F.col("event_time")) <= window_days * 86_400_000_000, F.lit(False))
+
+    # Of several handsets used at the same time, the smallest comes last and stands for that time.
+    smallest_last = F.desc("equipment_identity")
+    in_hour = Window.partitionBy("msisdn", "_hour").orderBy("event_time", smallest_last)
+    at_once = Window.partitionBy("msisdn", "_hour", "event_time").orderBy(smallest_last)
+    of_handset = Window.partitionBy("msisdn", "_hour", "equipment_identity")
+    use = F.struct("event_time", "equipment_identity")
+    compared = (uses.withColumn("_hour", F.unix_date(F.to_date("event_time")) * 24 + F.hour("event_time"))
+                .withColumns({"_before": F.lag(use).over(in_hour),
+                              "_last": F.last(use).over(in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
+                .withColumn("_before", F.first("_before").over(at_once))
+                .withColumns({"_nth": F.row_number().over(of_handset.orderBy("event_time")),
+                              "_last_same": F.max("event_time").over(of_handset)}))
+    firsts = compared.where("_nth = 1").drop("_nth")
+    # Only uses at the start of an hour need the hours before; the others stay with their hour.
+    start = F.when(F.col("_before").isNotNull(), F.col("_hour"))
+    firsts = _with_last_before(firsts, ["msisdn", start], "_last", "_earlier").withColumn("_before", F.coalesce("_before", "_earlier"))
+    firsts = _with_last_before(firsts.drop("_last", "_earlier"), ["msisdn", "equipment_identity"], "_last_same", "_same")
+    return firsts.where(recent(F.col("_before.event_time")) & ~recent(F.col("_same"))).select(
+        *uses.columns, F.col("_before.equipment_identity").alias("previous_handset"), F.col("_before.event_time").alias("previous_seen"))
 
 
 def stream_sim_swap_alerts(spark: SparkSession, source_dir: str, window_days: int = 30, late_days: int = 3, ended: bool = True,
@@ -77,16 +83,22 @@ def stream_sim_swap_alerts(spark: SparkSession, source_dir: str, window_days: in
         return session.read.parquet(store.path(f"{name}_kept_{batch_id % 2}"))
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        uses = handset_uses(batch, late_days).withColumn("judged", F.lit(False))
+        # The alerts and what is kept both come from these uses; on disk they take no memory from the sorts.
+        arrived = handset_uses(batch, late_days).persist(StorageLevel.DISK_ONLY)
+        uses = arrived.withColumn("judged", F.lit(False))
         if batch_id:
             uses = uses.unionByName(kept(batch.sparkSession, batch_id - 1))
         complete = F.date_sub(F.lit(batch.agg(F.max(day_to_date("day"))).first()[0]).cast("date"), late_days)  # the days before it are
         settled = F.col("judged") | F.coalesce(F.to_date("event_time") < complete, F.lit(False))
-        write(swaps(uses, window_days).where(settled & ~F.col("judged")).select(*ALERT), batch_id)
-        last = uses.where(settled).groupBy("msisdn", "equipment_identity").agg(F.max("event_time").alias("event_time"))
         matters = F.coalesce(F.to_date("event_time") >= F.date_sub(complete, window_days), F.lit(True))
-        store.overwrite(last.where(matters).withColumn("judged", F.lit(True)).unionByName(uses.where(~settled)),
-                        f"{name}_kept_{batch_id % 2}", report=False)
+        # Each open use stays; of the settled ones only the last of each line and handset does.
+        left = uses.groupBy("msisdn", "equipment_identity", settled.alias("judged"), F.when(~settled, F.col("event_time")).alias("_open")).agg(
+            F.max("event_time").alias("event_time")).where(~F.col("judged") | matters).drop("_open")
+        try:
+            write(swaps(uses, window_days).where(settled & ~F.col("judged")).select(*ALERT), batch_id)
+            store.overwrite(left, f"{name}_kept_{batch_id % 2}", report=False)
+        finally:
+            arrived.unpersist()
         store.overwrite(spark.range(1).select(F.lit(batch_id).alias(BATCH)), f"{name}_latest", report=False)
 
     run_until_caught_up(read_stream(spark, source_path or table_path(source_dir, "voice_traffic"), VOICE_TRAFFIC, max_files_per_trigger),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,7 +12,7 @@ import pytest
 from linepulse.sources.schemas import VOICE_TRAFFIC
 from linepulse.sources.store import Store
 from linepulse.streaming.sim_swaps import STREAM_SIM_SWAP_ALERTS_SQL, handset_uses, stream_sim_swap_alerts, swaps
-from tests.conftest import assert_same_rows, check_against_sql, duck, rows_of
+from tests.conftest import assert_same_rows, check_against_sql, duck, plan_text, rows_of
 
 
 def days_of(spark, source: str, target: str, cuts: list[str]) -> list[str]:
@@ -74,3 +76,26 @@ def test_alerts_wait_for_late_records(spark, scratch_dir):
     assert stream(("B", 9, 12), ended=True) == [("B", 9, "A")]
     assert stream(("C", 14, 14)) == [("B", 9, "A")]
     assert stream(ended=True) == [("B", 9, "A"), ("C", 14, "B")]
+
+
+def test_alerts_match_a_nested_loop(spark):
+    # made-up calls of a few lines, many at the same time or twice
+    draw = random.Random(5)
+    times = [datetime(2024, 3, 1) + timedelta(minutes=20 * draw.randrange(400)) for _ in range(60)]
+    uses = [(draw.choice("12"), draw.choice("ABCDEF"), draw.choice(times)) for _ in range(150)]
+    expected = []
+    for line, handset, at in set(uses):
+        span = [(seen, other) for who, other, seen in uses if who == line and at - timedelta(days=1) <= seen < at]
+        if span and handset not in {other for _, other in span}:
+            last = max(seen for seen, _ in span)
+            expected.append((line, handset, at, min(other for seen, other in span if seen == last), last))
+    assert len(expected) > 10
+    found = swaps(spark.createDataFrame(uses, "msisdn string, equipment_identity string, event_time timestamp_ntz"), 1)
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_uses_are_read_once_and_a_busy_line_is_split(spark, sf0001):
+    voice = spark.read.schema(VOICE_TRAFFIC).parquet(os.path.join(sf0001, "voice_traffic.parquet"))
+    plan = plan_text(swaps(handset_uses(voice, 3), 30), "simple")
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert "hashpartitioning(msisdn" in plan and not re.search(r"hashpartitioning\(msisdn#\d+, \d+\)", plan)
