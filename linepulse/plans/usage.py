calls_with_valid_plan: build the plan history once and join it flat

Symptom: the job shuffled the snapshots twice over, and packed each line's intervals into lists only to search them again for every call.
Evidence: 2.42 million calls and 0.68 million snapshots gave 295 MB of shuffle and 7 exchanges; 38 MB of it built the whole history just to learn in which months intervals begin.
Fix: those months come from the snapshots' day column, and calls join the intervals of their month directly, on the condition that the interval is valid on the day. Both sides of the join are plain shuffles, so Spark can also split a very busy line there.
Effect: at 1 GB of input CPU 746 -> 599 s, shuffle 2.90 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.55 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 338 -> 344 MB; at 6 GB of input CPU 2895 -> 2273 s, shuffle 17.27 -> 15.05 GB, spill 2.71 -> 0.59 GB, read 3.57 -> 3.28 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 715 -> 532 s, shuffle 2.82 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.52 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 471 -> 472 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.cleaning import is_outgoing_voice, trim_spaces
@@ -17,35 +17,37 @@ DAILY_CALLERS = "daily_callers"
 SKETCH_SIZE = 15
 
 
-def with_valid_interval(events: DataFrame, key: str, day: str, intervals: DataFrame, values) -> DataFrame:
+def with_valid_interval(events: DataFrame, key: str, day: str, intervals: DataFrame, values, starts: DataFrame | None = None) -> DataFrame:
     """Add to each event the ``valid_from`` and ``values`` of the last interval that began by its day, or nulls.
 
     Events and intervals meet by key and month, so a busy key's events, and the intervals of a key
-    with very many, are spread over tasks.  A month lists the intervals that begin in it and the one that
-    is still valid from before.
+    with very many, are spread over tasks.  An interval is listed in each month from its start to that of the next one.
+    ``starts`` has one column with the days on which intervals can begin; without it they are read from the intervals.
     """
-    months = sorted(row[0] for row in intervals.select(F.substring("valid_from", 1, 6)).distinct().collect())
-    all_months = F.lit(months).cast("array<string>")
-    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-    until = F.coalesce(F.substring(following, 1, 6), F.lit(months[-1] if months else None))
-    listed = intervals.withColumn("_until", until).select(
-        F.col(key).alias("_key"), F.struct("valid_from", *values).alias("_interval"),
-        F.explode(F.filter(all_months, lambda m: (m >= F.substring("valid_from", 1, 6)) & (m <= F.col("_until")))).alias("_month"))
-    listed = listed.groupBy("_key", "_month").agg(F.sort_array(F.collect_list("_interval")).alias("_intervals"))
-    month = F.try_element_at(F.filter(all_months, lambda m: m <= F.substring(day, 1, 6)), F.lit(-1))
-    begun = F.filter("_intervals", lambda i: i["valid_from"] <= F.col(day))
-    joined = events.withColumn("_in", month).join(listed, (F.col(key) == F.col("_key")) & (F.col("_in") == F.col("_month")), "left")
-    return joined.withColumn("_valid", F.try_element_at(begun, F.lit(-1))).select(
-        *events.columns, *(F.col(f"_valid.{c}").alias(c) for c in ("valid_from", *values)))
+    starts = intervals.select("valid_from") if starts is None else starts
+    months = sorted(row[0] for row in starts.select(F.substring(starts.columns[0], 1, 6)).distinct().dropna().collect())
+
+    def month(of) -> Column:
+        return F.size(F.filter(F.lit(months).cast("array<string>"), lambda m: m <= F.substring(of, 1, 6)))
+
+    next_from = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from", *values))
+    listed = intervals.withColumn("_until", next_from).select(
+        F.col(key).alias("_key"), "_until", F.struct("valid_from", *values).alias("_valid"),
+        F.explode(F.sequence(month("valid_from"), F.when(F.col("_until").isNull(), len(months)).otherwise(month("_until")))).alias("_month"))
+    valid = (F.col("_valid.valid_from") <= F.col(day)) & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
+    joined = events.withColumn("_in", month(day)).join(
+        listed, (F.col(key) == F.col("_key")) & (F.col("_in") == F.col("_month")) & valid, "left")
+    return joined.select(*events.columns, *(F.col(f"_valid.{c}").alias(c) for c in ("valid_from", *values)))
 
 
 def calls_with_valid_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every call record with the plan and segments that were valid for its caller on the day of the call."""
     tables = Tables(spark, source_dir)
-    history = build_snapshot_history(tables.get("client_snapshots", "msisdn", "day", *HISTORY_VALUES))
+    snapshots = tables.get("client_snapshots", "msisdn", "day", *HISTORY_VALUES)
+    history = build_snapshot_history(snapshots)
     calls = tables.get("voice_traffic", *VOICE_TRAFFIC.names)
     keyed = calls.select("*", trim_spaces("caller_msisdn").alias("msisdn"), F.date_format("event_time", "yyyyMMdd").alias("_day"))
-    return with_valid_interval(keyed, "msisdn", "_day", history, HISTORY_VALUES).drop("msisdn", "_day")
+    return with_valid_interval(keyed, "msisdn", "_day", history, HISTORY_VALUES, snapshots.select("day")).drop("msisdn", "_day")
 
 
 CALLS_WITH_VALID_PLAN_SQL = """

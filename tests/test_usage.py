@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from linepulse.plans import usage
 from linepulse.sources.store import Store
@@ -31,6 +32,25 @@ def test_intervals_match_a_nested_loop(spark):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_known_starts_spare_a_run_over_the_intervals(spark):
+    columns = "key string, valid_from string, plan string"
+    events = spark.createDataFrame([("a", "20240210"), ("a", "20240401"), (None, "20240401")], "key string, day string")
+    starts = spark.createDataFrame([("20240131",), ("20240229",), (None,)], "day string")
+    unread = spark.createDataFrame([("a", "20240131", "x")], columns).withColumn("valid_from", F.raise_error(F.lit("read")).cast("string"))
+    usage.with_valid_interval(events, "key", "day", unread, ["plan"], starts)
+    # Of intervals that begin on the same day the greatest counts, and those without a start never do.
+    intervals = spark.createDataFrame([("a", "20240131", "x"), ("a", "20240229", "z"), ("a", "20240229", "y"), ("a", None, "w")], columns)
+    for given in (starts, None):
+        found = usage.with_valid_interval(events, "key", "day", intervals, ["plan"], given)
+        assert_same_rows(rows_of(found), [("a", "20240210", "20240131", "x"), ("a", "20240401", "20240229", "z"), (None, "20240401", None, None)])
+
+
+def test_no_starts_leave_all_events(spark):
+    none = spark.createDataFrame([], "key string, valid_from string, plan string")
+    found = usage.with_valid_interval(spark.createDataFrame([("a", "20240210")], "key string, day string"), "key", "day", none, ["plan"])
+    assert rows_of(found) == [("a", "20240210", None, None)]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_reach_is_close_to_exact_counts(spark, request, scratch_dir, folder):
     source = request.getfixturevalue(folder)
