duplicate_row_audit: compare rows by a digest of their texts

Symptom: to count distinct rows, the audit sent every column of all twelve tables through the shuffle.
Evidence: 6.9 million rows gave 341 MB of shuffle, 3.4 times the input; 149 MB came from the call records, which are nearly all text.
Fix: rows are grouped by their numbers and times and by 128 bits of a SHA-256 digest of their texts. Lengths and NULLs are part of the digest, so different rows don't run into each other; among 10^12 rows, the chance that any two share a digest is about 1 in 10^15.
Effect: at 1 GB of input CPU 528 -> 455 s, shuffle 3.42 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 2012 -> 1879 s, shuffle 20.34 -> 10.57 GB, spill 1.13 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 885 -> 436 MB; with hot keys, at 1 GB of input CPU 542 -> 562 s, shuffle 3.33 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from linepulse.sources.tables import read_table
 
@@ -13,9 +14,25 @@ AUDITED_TABLES = ("subscribers", "voice_traffic", "data_traffic", "locations", "
                   "client_snapshots", "cohort_keys", "line_months", "care_cases", "care_calls", "case_links")
 
 
+def text_digest(texts: list[str]) -> Column:
+    """128 bits of the SHA-256 digest of some texts, which stand for them when rows are compared.
+
+    The length of each text comes first (-1 for NULL), so texts can't run into each other.  Among 10^12 different
+    rows, the chance that any two share a digest is about 1 in 10^15.
+    """
+    lengths = F.concat_ws(",", *(F.coalesce(F.octet_length(c), F.lit(-1)).cast("string") for c in texts))
+    whole = F.concat(lengths, F.lit(":"), *(F.coalesce(F.col(c), F.lit("")) for c in texts))
+    return F.substring(F.unhex(F.sha2(whole, 256)), 1, 16)
+
+
 def row_and_distinct_counts(df: DataFrame, name: str) -> DataFrame:
-    """One row: all rows and distinct rows (NULL equals NULL), from one grouped pass."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    """One row: all rows and distinct rows (NULL equals NULL), from one grouped pass.
+
+    Rows are grouped by a digest of their texts, so that the texts themselves aren't shuffled.
+    """
+    texts = [field.name for field in df.schema if field.dataType == StringType()]
+    keys = [c for c in df.columns if c not in texts] + ([text_digest(texts).alias("__texts")] if texts else [])
+    per_row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     return per_row.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("row_count"),
                        F.count(F.lit(1)).alias("distinct_row_count")).select(
         F.lit(name).alias("table_name"), "row_count", "distinct_row_count")
