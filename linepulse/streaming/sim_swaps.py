stream_sim_swap_alerts: tasks sort the uses in one order only

Symptom: since the search for swaps is one chain, its largest task took more memory than with the joins it replaced.
Evidence: over 24 million call records, a fifth of them from one line, a task took 503 MB at most, 470 with the joins; it held the uses sorted by time and by handset at once.
Fix: the windows by handset come first and have a shuffle of their own, so each task sorts once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1210 -> 632 s, shuffle 5.32 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.70 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 5254 -> 2335 s, shuffle 33.57 -> 14.21 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 10.22 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 1196 -> 687 s, shuffle 5.05 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.65 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -51,12 +51,13 @@ def swaps(uses: DataFrame, window_days: int) -> DataFrame:
     at_once = Window.partitionBy("msisdn", "_hour", "event_time").orderBy(smallest_last)
     of_handset = Window.partitionBy("msisdn", "_hour", "equipment_identity")
     use = F.struct("event_time", "equipment_identity")
+    # Uses are dealt by handset first and by line then, so each task sorts them in one order only.
     compared = (uses.withColumn("_hour", F.unix_date(F.to_date("event_time")) * 24 + F.hour("event_time"))
+                .withColumns({"_nth": F.row_number().over(of_handset.orderBy("event_time")),
+                              "_last_same": F.max("event_time").over(of_handset)})
                 .withColumns({"_before": F.lag(use).over(in_hour),
                               "_last": F.last(use).over(in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
-                .withColumn("_before", F.first("_before").over(at_once))
-                .withColumns({"_nth": F.row_number().over(of_handset.orderBy("event_time")),
-                              "_last_same": F.max("event_time").over(of_handset)}))
+                .withColumn("_before", F.first("_before").over(at_once)))
     firsts = compared.where("_nth = 1").drop("_nth")
     # Only uses at the start of an hour need the hours before; the others stay with their hour.
     start = F.when(F.col("_before").isNotNull(), F.col("_hour"))
